@@ -52,22 +52,22 @@ def price_series(v: Column) -> Column:
     return F.try_variant_get(v, SERIES_PATH, BAR_TYPE)
 
 
-def price_bar_texts(bodies: DataFrame) -> DataFrame:
+def price_bar_texts(bodies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per payload and series key: processing_date, request_key,
-    symbol, date_key and the five fields as text."""
+    the ``carry`` columns, symbol, date_key and the five fields as text."""
     exploded = bodies.select(
-        "processing_date", "request_key", price_symbol(F.col("v")).alias("symbol"),
+        "processing_date", "request_key", *carry, price_symbol(F.col("v")).alias("symbol"),
         F.explode(price_series(F.col("v"))).alias("date_key", "bar"))
     return exploded.select(
-        "processing_date", "request_key", "symbol", "date_key",
+        "processing_date", "request_key", *carry, "symbol", "date_key",
         *[F.col("bar").getField(f).alias(f) for f in BAR_FIELDS])
 
 
-def typed_bars(bar_texts: DataFrame) -> DataFrame:
+def typed_bars(bar_texts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Casts bar texts: date must be a real yyyy-MM-dd key, prices doubles and
     volume a whole number; text that doesn't parse is null."""
     return bar_texts.select(
-        "processing_date", "symbol",
+        "processing_date", *carry, "symbol",
         strict_date("date_key").alias("date"),
         to_double(F.col("`1. open`")).alias("open"),
         to_double(F.col("`2. high`")).alias("high"),
@@ -77,9 +77,9 @@ def typed_bars(bar_texts: DataFrame) -> DataFrame:
     )
 
 
-def flatten_prices(bodies: DataFrame) -> DataFrame:
+def flatten_prices(bodies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One typed bar per payload and day (before validation)."""
-    return typed_bars(price_bar_texts(bodies))
+    return typed_bars(price_bar_texts(bodies, carry), carry)
 
 
 # ------------------------------------------------------------------ forms
@@ -100,7 +100,8 @@ def _recent_type(names: tuple[str, ...]) -> str:
     return "struct<" + ", ".join(f"`{n}`: array<string>" for n in names) + ">"
 
 
-def flatten_recent_filings(bodies: DataFrame, names: tuple[str, ...] = FORM_ARRAYS) -> DataFrame:
+def flatten_recent_filings(bodies: DataFrame, names: tuple[str, ...] = FORM_ARRAYS,
+                           carry: tuple[str, ...] = ()) -> DataFrame:
     """Zips the parallel arrays of filings.recent by position: one row per
     payload and position up to the longest array.  A short array gives null
     past its end and a missing array counts as empty; payloads without
@@ -112,15 +113,15 @@ def flatten_recent_filings(bodies: DataFrame, names: tuple[str, ...] = FORM_ARRA
         F.coalesce(F.col("recent").getField(n), F.array().cast("array<string>")).alias(n)
         for n in names
     ]
-    zipped = bodies.select("processing_date", "request_key", cik.alias("cik"),
+    zipped = bodies.select("processing_date", "request_key", *carry, cik.alias("cik"),
                            recent.alias("recent")).where(F.col("recent").isNotNull())
-    rows = zipped.select("processing_date", "request_key", "cik",
+    rows = zipped.select("processing_date", "request_key", *carry, "cik",
                          F.inline(F.arrays_zip(*arrays)))
     out = []
     for n in names:
         c = F.col(f"`{n}`")
         out.append((c.try_cast("bigint") if n in WHOLE_NUMBER_ARRAYS else c).alias(n))
-    return rows.select("processing_date", "request_key", "cik", *out)
+    return rows.select("processing_date", "request_key", *carry, "cik", *out)
 
 
 def company_profile(bodies: DataFrame) -> DataFrame:

@@ -170,43 +170,134 @@ def bronze_bodies(wh: Warehouse, source: str, dates: list[_dt.date]) -> DataFram
         "request_key", "processing_date", "fetched_at", "payload", parsed("payload").alias("v"))
 
 
+STATS_SCHEMA = ("processing_date date, source string, status string, valid_rows long, "
+                "rejected_rows long")
+
+
+def silver_for_dates(spark: SparkSession, wh: Warehouse, tables: SourceTables,
+                     dates: list[_dt.date]) -> list[tuple]:
+    """Silver of the three sources for ``dates``, one write per table; the
+    per-date counts and status of every source.  A failing source is
+    logged and reported missing without stopping the others."""
+    rows = []
+    for source in SILVER:
+        try:
+            bodies = valid_bodies(tables.payloads(source), source).where(
+                F.col("processing_date").isin(dates))
+            loaded = {r[0] for r in bodies.select("processing_date").distinct().collect()}
+            counts = write_silver(wh, silver_rows(bodies, source), source, sorted(loaded))
+        except Exception as exc:
+            _log(spark, f"silver of {source} failed: {exc!r}")
+            loaded, counts = set(), {}
+        for d in dates:
+            valid, rejected = counts.get(d, (0, 0))
+            rows.append((d, source, "loaded" if d in loaded else "missing", valid, rejected))
+    return rows
+
+
+def _log(spark: SparkSession, message: str) -> None:
+    spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("ledgerline").warn(message)
+
+
+def payload_dates(tables: SourceTables) -> list[_dt.date]:
+    return sorted({r[0] for s in PAYLOAD_SOURCES for r in
+                   tables.payloads(s).select("processing_date").distinct().collect()})
+
+
 def silver_all_sources(spark: SparkSession, tables_dir: str, root: str | None = None,
                        processing_date: str | None = None) -> DataFrame:
     """Run the three silver jobs and report valid and rejected row counts per
     date and source; a source with no valid payload for a date is
-    'missing' and never stops the others.  ``processing_date``, when given,
-    must be a real yyyy-MM-dd date and limits the run to that date."""
+    'missing'.  ``processing_date``, when given, must be a real yyyy-MM-dd
+    date (checked before any read) and limits the run to that date."""
     only = check_processing_date(processing_date) if processing_date is not None else None
     wh = Warehouse.of(spark, root)
     tables = SourceTables(spark, tables_dir)
-    all_dates = sorted({r[0] for s in PAYLOAD_SOURCES for r in
-                        tables.payloads(s).select("processing_date").distinct().collect()})
-    if only is not None:
-        all_dates = [d for d in all_dates if d == only]
-    rows = []
-    for source in SILVER:
-        counts = silver_counts_for(spark, wh, tables, source, all_dates)
-        for d in all_dates:
-            valid, rejected = counts.get(d, (0, 0))
-            status = "loaded" if (valid + rejected) > 0 or d in counts.get("_bronze", ()) else "missing"
-            rows.append((d, source, status, valid, rejected))
-    return spark.createDataFrame(
-        rows, "processing_date date, source string, status string, valid_rows long, rejected_rows long")
+    dates = [d for d in payload_dates(tables) if only is None or d == only]
+    return spark.createDataFrame(silver_for_dates(spark, wh, tables, dates), STATS_SCHEMA)
 
 
-def silver_counts_for(spark: SparkSession, wh: Warehouse, tables: SourceTables, source: str,
-                      dates: list[_dt.date]) -> dict:
-    """Silver of one source for ``dates``; returns counts per date and the
-    dates that had a valid bronze payload under key ``'_bronze'``."""
-    try:
-        bodies = valid_bodies(tables.payloads(source), source).where(
-            F.col("processing_date").isin(dates))
-        bronze_dates = {r[0] for r in bodies.select("processing_date").distinct().collect()}
-        counts = write_silver(wh, silver_rows(bodies, source), source,
-                              sorted(bronze_dates))
-        counts["_bronze"] = bronze_dates
-        return counts
-    except Exception as exc:  # a failing source is reported missing
-        spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("ledgerline").warn(
-            f"silver of {source} failed: {exc!r}")
-        return {}
+def silver_backfill_resume(spark: SparkSession, tables_dir: str,
+                           root: str | None = None) -> DataFrame:
+    """Backfill silver date by date in ascending order, resumable.
+
+    A date is marked done only after all its silver and dead-letter writes
+    and its counts are stored; a restart skips done dates and redoes any
+    other date whole.  Every write replaces the date's partitions, so a
+    redone date never duplicates dead-letter rows."""
+    wh = Warehouse.of(spark, root)
+    tables = SourceTables(spark, tables_dir)
+    base = ("silver_backfill",)
+    done = {n.split("=", 1)[1] for n in wh.list_dirs(*base, "_done")}
+    dates = payload_dates(tables)
+    for d in dates:
+        if d.isoformat() in done:
+            continue
+        stats = silver_for_dates(spark, wh, tables, [d])
+        spark.createDataFrame(stats, STATS_SCHEMA).drop("processing_date").write.mode(
+            "overwrite").format(wh.fmt).save(wh.path(*base, "_stats", f"processing_date={d.isoformat()}"))
+        spark.createDataFrame([(d,)], "done date").write.mode("overwrite").format(wh.fmt).save(
+            wh.path(*base, "_done", f"processing_date={d.isoformat()}"))
+    stats = spark.read.format(wh.fmt).load(wh.path(*base, "_stats"))
+    return stats.withColumn("processing_date", F.col("processing_date").cast("date")).where(
+        F.col("processing_date").isin(dates)).select(
+        "processing_date", "source", "status", "valid_rows", "rejected_rows")
+
+
+# ------------------------------------------------------------ maintenance
+
+def compact_silver(wh: Warehouse, source: str) -> DataFrame | None:
+    """Rewrite every date partition of a stored silver table into evenly
+    sized files: adaptive rebalancing splits each date into partitions of
+    the advisory size.  The rows are first copied to the checkpoint folder,
+    since a table cannot be overwritten while it is being read.  Returns
+    row counts per date before and after."""
+    stored = wh.read_dated(silver_parts(source))
+    if stored is None:
+        return None
+    before = {r[0]: r[1] for r in stored.groupBy("processing_date").count().collect()}
+    copy = stored.checkpoint(eager=True)
+    wh.write_dated(copy, silver_parts(source))
+    after = wh.read_dated(silver_parts(source)).groupBy("processing_date").count().collect()
+    rows = [(SILVER[source].table, d, n) for d, n in after]
+    for d, n in after:
+        if before.get(d) != n:
+            raise RuntimeError(f"compaction changed {source} {d}: {before.get(d)} -> {n} rows")
+    return wh.spark.createDataFrame(rows, "table_name string, processing_date date, rows long")
+
+
+def compact_silver_tables(spark: SparkSession, tables_dir: str,
+                          root: str | None = None) -> DataFrame:
+    """Run the silver jobs, then compact each silver table's date partitions;
+    one row per table and date with its unchanged row count."""
+    wh = Warehouse.of(spark, root)
+    tables = SourceTables(spark, tables_dir)
+    silver_for_dates(spark, wh, tables, payload_dates(tables))
+    parts = [df for df in (compact_silver(wh, s) for s in SILVER) if df is not None]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def register_silver_snapshot(wh: Warehouse, source: str, d: _dt.date, name: str) -> DataFrame:
+    """Point a session view name at one date of a stored silver table;
+    registering it again re-points the name."""
+    stored = wh.read_dated(silver_parts(source))
+    cols = [F.col(f"`{c}`") for c in SILVER[source].columns]
+    view = stored.where(F.col("processing_date") == F.lit(d)).select(*cols)
+    view.createOrReplaceTempView(name)
+    return wh.spark.table(name)
+
+
+SNAPSHOT_VIEW = "silver_facts_snapshot"
+
+
+def silver_snapshot_view(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The latest date's valid silver facts under the session view
+    ``silver_facts_snapshot``."""
+    wh = Warehouse.of(spark, root)
+    tables = SourceTables(spark, tables_dir)
+    latest = tables.fact_payloads.agg(F.max("processing_date")).collect()[0][0]
+    silver_for_dates(spark, wh, tables, [latest])
+    return register_silver_snapshot(wh, "company_facts", latest, SNAPSHOT_VIEW)

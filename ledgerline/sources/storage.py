@@ -15,6 +15,8 @@ replaces only that day's state.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,19 @@ class Warehouse:
     def of(spark: SparkSession, root: str | None = None, fmt: str = "parquet") -> "Warehouse":
         return Warehouse(spark, (root or default_warehouse_root(spark)).rstrip("/"), fmt)
 
+    @staticmethod
+    def for_tables(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   fmt: str = "parquet") -> "Warehouse":
+        """The warehouse of one input folder: ``root`` when given, else a
+        folder under the default root named after the input folder, so runs
+        over different inputs never mix their outputs."""
+        if root:
+            return Warehouse.of(spark, root, fmt)
+        name = tables_dir.rstrip("/")
+        digest = hashlib.sha1(name.encode()).hexdigest()[:10]
+        slug = re.sub(r"[^A-Za-z0-9_.-]", "_", name.rsplit("/", 1)[-1]) or "tables"
+        return Warehouse.of(spark, f"{default_warehouse_root(spark)}/{slug}-{digest}", fmt)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
@@ -92,3 +107,22 @@ class Warehouse:
         if partition_col:
             w = w.partitionBy(partition_col)
         w.save(self.path(*parts))
+
+
+def merge_by_key(wh: Warehouse, parts: tuple[str, ...], updates: DataFrame, keys: list[str],
+                 part_col: str) -> None:
+    """Upsert rows into a partitioned table: rows of ``updates`` replace the
+    stored rows with the same key, and only partitions holding an update are
+    rewritten.  The merged partitions are checkpointed before the overwrite,
+    since a table cannot be overwritten while it is being read.  Applying the
+    same updates twice gives the same table."""
+    cols = updates.columns
+    if not wh.exists(*parts):
+        merged = updates
+    else:
+        stored = wh.spark.read.format(wh.fmt).schema(updates.schema).load(wh.path(*parts))
+        touched = updates.select(part_col).distinct()
+        kept = (stored.select(*cols).join(touched, part_col, "left_semi")
+                .join(updates.select(*keys), keys, "left_anti"))
+        merged = updates.unionByName(kept).checkpoint(eager=True)
+    wh.write_dated(merged, parts, date_col=part_col)
