@@ -155,16 +155,37 @@ def dense_ids(df: DataFrame, order_cols: list[str], start: int, id_col: str,
 
 @dataclass
 class LoadResult:
+    """Outputs of one load.  ``state`` is the whole new state;
+    ``open_after`` the open versions after the load and ``closed_now`` the
+    versions this load closed, for layouts that keep closed history apart."""
+
     state: DataFrame
     inserted: DataFrame
     rejected: DataFrame
     changes: DataFrame
     decided: DataFrame
+    open_after: DataFrame
+    closed_now: DataFrame
+    stats: dict
 
     def release(self) -> None:
         """Drop the cached decisions once the outputs are written."""
         self.decided.unpersist()
 
+    def counts(self) -> dict[str, int]:
+        """Versions inserted and closed, open versions before, rejected keys."""
+        return self.stats
+
+
+def decision_counts(decided: DataFrame) -> dict[str, int]:
+    row = decided.agg(
+        F.count_if((F.col("kind") == "snap") & (F.col("action") == "INSERT")).alias("inserted"),
+        F.count_if((F.col("kind") == "open") & F.col("action").isNotNull()).alias("closed"),
+        F.count_if(F.col("kind") == "open").alias("open_before"),
+        F.count_if((F.col("kind") == "snap") & F.col("reject_reason").isNotNull())
+        .alias("rejected")).collect()[0]
+    return row.asDict()
+
 
 def state_bounds(state: DataFrame, spec: DimensionSpec) -> tuple[int, _dt.date | None]:
     row = state.agg(F.max(spec.id_col).alias("m"), F.max("valid_from_date").alias("f")).collect()[0]
@@ -172,30 +193,38 @@ def state_bounds(state: DataFrame, spec: DimensionSpec) -> tuple[int, _dt.date |
 
 
 def apply_snapshot(state: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
-                   as_of: _dt.date, clock: _dt.datetime) -> LoadResult:
+                   as_of: _dt.date, clock: _dt.datetime,
+                   bounds: tuple[int, _dt.date | None] | None = None,
+                   check_empty: bool = True) -> LoadResult:
     """Apply one date's snapshot to the state; returns the whole new state,
-    the inserted versions, the rejected keys and the change set."""
-    max_id, latest_from = state_bounds(state, spec)
+    the inserted versions, the rejected keys and the change set.
+
+    ``bounds`` (largest id, latest valid_from_date) may be passed when the
+    caller already knows them, sparing a scan of the state."""
+    max_id, latest_from = bounds if bounds is not None else state_bounds(state, spec)
     if latest_from is not None and as_of < latest_from:
         raise ValueError(f"as_of {as_of} is before the latest state date {latest_from}")
     batch = "_batch"
     snap = snapshot.select(F.lit(as_of).alias(batch), *spec.keys, *spec.tracked)
-    if snap.isEmpty():
+    if check_empty and snap.isEmpty():
         raise ValueError(f"empty {spec.name} snapshot for {as_of}")
     reduced = reduce_snapshot(snap, spec, batch)
     opened = state.where(F.col("is_current")).select(F.lit(as_of).alias(batch), *spec.columns)
     decided = decide(opened, reduced, spec, batch).persist()
     closed_history = state.where(~F.col("is_current")).select(*spec.columns)
-    kept_or_closed = decided.where(F.col("kind") == "open").select(
-        F.col("version.*"), "action")
+    open_rows = decided.where(F.col("kind") == "open").select(F.col("version.*"), "action")
     closing = F.col("action").isNotNull()
-    open_rows = kept_or_closed.select(*[
-        (F.when(closing, F.lit(as_of)).otherwise(F.col(c)) if c == "valid_to_date" else
-         F.when(closing, F.lit(False)).otherwise(F.col(c)) if c == "is_current" else
-         F.col(c)).alias(c) for c in spec.columns])
+    closed_now = open_rows.where(closing).select(*[
+        (F.lit(as_of).alias(c) if c == "valid_to_date" else
+         F.lit(False).alias(c) if c == "is_current" else F.col(c)) for c in spec.columns])
+    kept_open = open_rows.where(~closing).select(*spec.columns)
     new_versions = decided.where(F.col("action") == "INSERT").select(
         *spec.keys, *[F.col("attrs").getField(c).alias(c) for c in spec.tracked])
-    numbered = dense_ids(new_versions, list(spec.keys), max_id, spec.id_col)
+    stats = decision_counts(decided)
+    if stats["inserted"]:
+        numbered = dense_ids(new_versions, list(spec.keys), max_id, spec.id_col)
+    else:
+        numbered = new_versions.select("*", F.lit(None).cast("bigint").alias(spec.id_col))
     fill = {
         "created_at": F.lit(clock).cast("timestamp"),
         "valid_from_date": F.lit(as_of),
@@ -203,11 +232,13 @@ def apply_snapshot(state: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
         "is_current": F.lit(True),
     }
     inserted = numbered.select(*[fill.get(c, F.col(c)).alias(c) for c in spec.columns])
-    new_state = closed_history.unionByName(open_rows).unionByName(inserted)
+    open_after = kept_open.unionByName(inserted)
+    new_state = closed_history.unionByName(closed_now).unionByName(open_after)
     rejected = decided.where((F.col("kind") == "snap") & F.col("reject_reason").isNotNull()).select(
         F.col(batch).alias("processing_date"), *spec.keys, "reject_reason")
     changes = change_set(decided, spec, batch)
-    return LoadResult(new_state, inserted, rejected, changes, decided)
+    return LoadResult(new_state, inserted, rejected, changes, decided, open_after, closed_now,
+                      stats)
 
 
 def change_set(decided: DataFrame, spec: DimensionSpec, batch_col: str) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import OPEN_END, amendment_flag, digits_to_long
 from ledgerline.operators.gate import NullGate
 from ledgerline.operators.scd2 import (
-    COMPANY, DIMENSIONS, FILING, TICKER, DimensionSpec, apply_snapshot, decide,
-    reduce_snapshot)
+    COMPANY, DIMENSIONS, FILING, DimensionSpec, apply_snapshot, decide, reduce_snapshot,
+    state_bounds)
 from ledgerline.plans.ingest import staged_listings
 from ledgerline.plans.silver import source_silver_rows
 from ledgerline.sources.storage import Warehouse
@@ -107,7 +107,7 @@ def load_dimension(spark: SparkSession, tables_dir: str, name: str,
     state = state if state is not None else tables.table(HISTORY_TABLE[name])
     snapshot = rows.where(F.col("processing_date") == F.lit(as_of))
     result = apply_snapshot(state, snapshot, spec, as_of, clock or default_clock(as_of))
-    wh = Warehouse.of(spark, root)
+    wh = Warehouse.for_tables(spark, tables_dir, root)
     try:
         path = write_state(wh, spec, result.state, as_of)
         result.rejected.write.mode("overwrite").format(wh.fmt).save(
@@ -205,69 +205,123 @@ def dimension_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def replay_dimensions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the three dimensions by applying every date's snapshots in
-    order, each load starting from the previous date's state.  Each date's
-    states are written, then a done marker; a restart resumes after the last
-    date fully written."""
-    wh = Warehouse.of(spark, root)
+    order, each load starting from the previous date's state.
+
+    Snapshots of all dates are staged once per dimension, partitioned by
+    date, and each day's load reads its own partition.  A dimension's state
+    is kept as the starting history's closed versions, one immutable
+    ``segment=closed`` part per day with the versions that day closed, and a
+    ``segment=open`` part with the open versions after that day: a load reads
+    and writes only open versions and the day's snapshot, never the
+    accumulated history, and a day whose snapshot is empty writes nothing.
+    The day's statistics are written last and mark the day done; a restart
+    resumes after the last day marked done and redoes a half-written day
+    whole (its parts are overwritten)."""
+    wh = Warehouse.for_tables(spark, tables_dir, root)
     tables = SourceTables(spark, tables_dir)
     dates = sorted({r[0] for t in ("submission_payloads", "fact_payloads", "price_payloads")
                     for r in tables.table(t).select("processing_date").distinct().collect()}
                    | {r[0] for r in tables.ticker_directory.select("snapshot_date").distinct().collect()})
-    replay = ("replay",)
-    stats_path = wh.path(*replay, "stats")
-    done = _done_dates(wh, replay)
-    snapshots = {n: SNAPSHOT_ROWS[n](tables) for n in DIMENSIONS}
-    prev_state = {n: tables.table(HISTORY_TABLE[n]).select(*DIMENSIONS[n].columns)
-                  for n in DIMENSIONS}
+    base = ("replay",)
+    done = {r["processing_date"]: r for r in _stored_stats(wh, base)}
+    snapshot_sizes = {}
+    for n in DIMENSIONS:
+        parts = (*base, "_snapshots", n)
+        if not wh.exists(*parts, "_SUCCESS"):
+            wh.write_dated(SNAPSHOT_ROWS[n](tables), parts)
+        snapshot_sizes[n] = {r[0]: r[1] for r in wh.read_dated(parts).groupBy(
+            "processing_date").count().collect()}
+    history = {n: tables.table(HISTORY_TABLE[n]).select(*DIMENSIONS[n].columns) for n in DIMENSIONS}
+    bounds = {n: state_bounds(history[n], DIMENSIONS[n]) for n in DIMENSIONS}
+    open_day: dict[str, _dt.date | None] = {n: None for n in DIMENSIONS}
+    open_count = {n: history[n].where(F.col("is_current")).count() for n in DIMENSIONS}
+
+    def open_state(n: str) -> DataFrame:
+        if open_day[n] is None:
+            return history[n].where(F.col("is_current"))
+        return _read_segment(wh, (*base, n), open_day[n], "open", DIMENSIONS[n])
+
     for d in dates:
-        if d in done:
-            prev_state = {n: spark.read.format(wh.fmt).load(
-                wh.path(*replay, n, f"as_of={d.isoformat()}")) for n in DIMENSIONS}
+        day_stats = done.get(d)
+        if day_stats is not None and all(n in day_stats for n in DIMENSIONS):
+            for n in DIMENSIONS:
+                s = day_stats[n]
+                if s["loaded"]:
+                    open_day[n] = d
+                    bounds[n] = (bounds[n][0] + s["inserted"], d if s["inserted"] else bounds[n][1])
+                open_count[n] = s["open_after"]
             continue
         stats = []
         for n, spec in DIMENSIONS.items():
-            state = prev_state[n]
-            snapshot = snapshots[n].where(F.col("processing_date") == F.lit(d))
-            path = wh.path(*replay, n, f"as_of={d.isoformat()}")
-            if snapshot.isEmpty():
-                state.write.mode("overwrite").format(wh.fmt).save(path)
-                open_after = spark.read.format(wh.fmt).load(path).where("is_current").count()
-                stats.append((n, d, 0, 0, open_after, 0))
-            else:
-                result = apply_snapshot(state, snapshot, spec, d, default_clock(d))
-                try:
-                    counts = result.decided.agg(
-                        F.count_if((F.col("kind") == "snap") & (F.col("action") == "INSERT")).alias("i"),
-                        F.count_if((F.col("kind") == "open") & F.col("action").isNotNull()).alias("c"),
-                        F.count_if(F.col("kind") == "open").alias("o"),
-                        F.count_if((F.col("kind") == "snap") & F.col("reject_reason").isNotNull())
-                        .alias("r")).collect()[0]
-                    result.state.select(*spec.columns).write.mode("overwrite").format(wh.fmt).save(path)
-                finally:
-                    result.release()
-                stats.append((n, d, counts["i"], counts["c"], counts["o"] - counts["c"] + counts["i"],
-                              counts["r"]))
-            prev_state[n] = spark.read.format(wh.fmt).load(path)
-        spark.createDataFrame(stats, _STATS_SCHEMA).write.mode("overwrite").format(wh.fmt).save(
-            f"{stats_path}/as_of={d.isoformat()}")
-        _mark_done(wh, replay, d)
-    return spark.read.format(wh.fmt).schema(_STATS_SCHEMA).load(stats_path).where(
-        F.col("processing_date").isin(dates)).select(
+            if snapshot_sizes[n].get(d, 0) == 0:
+                stats.append((n, d, 0, 0, open_count[n], 0, False))
+                continue
+            snapshot = wh.read_dated((*base, "_snapshots", n)).where(
+                F.col("processing_date") == F.lit(d))
+            result = apply_snapshot(open_state(n), snapshot, spec, d, default_clock(d),
+                                    bounds=bounds[n], check_empty=False)
+            try:
+                c = result.counts()
+                segments = result.closed_now.select("*", F.lit("closed").alias("segment")).unionByName(
+                    result.open_after.select("*", F.lit("open").alias("segment")))
+                segments.write.mode("overwrite").partitionBy("segment").format(wh.fmt).save(
+                    wh.path(*base, n, f"as_of={d.isoformat()}"))
+            finally:
+                result.release()
+            bounds[n] = (bounds[n][0] + c["inserted"], d if c["inserted"] else bounds[n][1])
+            open_count[n] = c["open_before"] - c["closed"] + c["inserted"]
+            open_day[n] = d
+            stats.append((n, d, c["inserted"], c["closed"], open_count[n], c["rejected"], True))
+        spark.createDataFrame(stats, _STATS_SCHEMA).drop("processing_date").write.mode(
+            "overwrite").format(wh.fmt).save(wh.path(*base, "_stats", f"processing_date={d.isoformat()}"))
+    stats_df = wh.read_dated((*base, "_stats"))
+    return stats_df.where(F.col("processing_date").isin(dates)).select(
         "dimension", "processing_date", "inserted", "closed", "open_after", "rejected")
 
 
-_STATS_SCHEMA = ("dimension string, processing_date date, inserted long, closed long, "
-                 "open_after long, rejected long")
+def _stored_stats(wh: Warehouse, base: tuple[str, ...]) -> list[dict]:
+    """Per finished day, the statistics of each dimension's load."""
+    stats = wh.read_dated((*base, "_stats"))
+    if stats is None or "loaded" not in stats.columns:
+        return []
+    days: dict = {}
+    for r in stats.where(F.col("loaded").isNotNull()).collect():
+        days.setdefault(r["processing_date"], {"processing_date": r["processing_date"]})[
+            r["dimension"]] = r.asDict()
+    return list(days.values())
+
+
+def replayed_state(spark: SparkSession, tables_dir: str, name: str, as_of: _dt.date,
+                   root: str | None = None) -> DataFrame:
+    """The whole state of one dimension after the replayed loads up to
+    ``as_of``: the starting history's closed versions, every closed part up
+    to that day, and the open part of the last day loaded."""
+    wh = Warehouse.for_tables(spark, tables_dir, root)
+    spec = DIMENSIONS[name]
+    history = SourceTables(spark, tables_dir).table(HISTORY_TABLE[name]).select(*spec.columns)
+    days = sorted(_dt.date.fromisoformat(x.split("=", 1)[1])
+                  for x in wh.list_dirs("replay", name) if x.startswith("as_of="))
+    days = [x for x in days if x <= as_of]
+    if not days:
+        return history
+    parts = spark.read.format(wh.fmt).option("basePath", wh.path("replay", name)).load(
+        wh.path("replay", name)).withColumn("as_of", F.col("as_of").cast("date"))
+    closed = parts.where((F.col("segment") == "closed") & (F.col("as_of") <= F.lit(as_of)))
+    opened = parts.where((F.col("segment") == "open") & (F.col("as_of") == F.lit(days[-1])))
+    return (history.where(~F.col("is_current")).unionByName(closed.select(*spec.columns))
+            .unionByName(opened.select(*spec.columns)))
+
+
+def _read_segment(wh: Warehouse, parts: tuple[str, ...], d: _dt.date, segment: str,
+                  spec: DimensionSpec) -> DataFrame:
+    return wh.spark.read.format(wh.fmt).load(
+        wh.path(*parts, f"as_of={d.isoformat()}", f"segment={segment}")).select(*spec.columns)
 
 
-def _done_dates(wh: Warehouse, parts: tuple[str, ...]) -> set[_dt.date]:
-    names = wh.list_dirs(*parts, "_done")
-    return {_dt.date.fromisoformat(n.split("=", 1)[1]) for n in names if n.startswith("as_of=")}
+_STATS_SCHEMA = ("dimension string, processing_date date, inserted long, closed long, "
+                 "open_after long, rejected long, loaded boolean")
 
 
-def _mark_done(wh: Warehouse, parts: tuple[str, ...], d: _dt.date) -> None:
-    wh.spark.createDataFrame([(d,)], "as_of date").write.mode("overwrite").format(wh.fmt).save(
-        wh.path(*parts, "_done", f"as_of={d.isoformat()}"))
 
 
 # ------------------------------------------------------------------- audits

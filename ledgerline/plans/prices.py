@@ -29,7 +29,7 @@ def daily_bars(spark: SparkSession, tables_dir: str, root: str | None = None) ->
     partitioned by trading day and only days whose bars changed are
     rewritten."""
     bars = consolidated_bars(SourceTables(spark, tables_dir))
-    return store_consolidated(Warehouse.of(spark, root), bars)
+    return store_consolidated(Warehouse.for_tables(spark, tables_dir, root), bars)
 
 
 def store_consolidated(wh: Warehouse, bars: DataFrame) -> DataFrame:

@@ -59,8 +59,11 @@ def structure_ok(source: str, payload: Column, variant: Column) -> Column:
 def shape_checked(payloads: DataFrame, source: str) -> DataFrame:
     """Adds ``source``, the parsed body ``v``, ``is_valid`` and
     ``reason_error`` to every payload row (no row is dropped)."""
-    v = parsed("payload")
-    out = payloads.withColumn("v", v)
+    # The parsed body comes out of a one-row generator: the optimizer cannot
+    # copy a generator's output into later filters and projections, so each
+    # body is parsed exactly once however often ``v`` is used downstream.
+    out = payloads.select(*PAYLOAD_COLUMNS, F.inline(F.array(F.struct(
+        parsed("payload").alias("v")))))
     ok = structure_ok(source, F.col("payload"), F.col("v"))
     return out.select(
         F.lit(source).alias("source"),
