@@ -417,3 +417,89 @@ def dimension_integrity_report(spark: SparkSession, tables_dir: str) -> DataFram
     tables = SourceTables(spark, tables_dir)
     parts = [integrity_counts(tables.table(HISTORY_TABLE[n]), spec) for n, spec in DIMENSIONS.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables registered under their names; the
+# tests compare each query with its statement.
+
+CURRENT_DIMENSION_ROWS_SQL = """
+SELECT 'company' AS dimension, dwh_id_company AS dwh_id, cik, company_name AS natural_key,
+       valid_from_date, valid_to_date FROM company_history WHERE is_current
+UNION ALL
+SELECT 'ticker', dwh_id_ticker, cik, ticker, valid_from_date, valid_to_date
+FROM listing_history WHERE is_current
+UNION ALL
+SELECT 'filing', dwh_id_filing, cik, accession_number, valid_from_date, valid_to_date
+FROM filing_history WHERE is_current
+"""
+
+DIMENSION_AS_OF_SQL = """
+WITH c AS (SELECT cik, company_name FROM company_history
+           WHERE valid_from_date <= DATE '2026-06-30' AND DATE '2026-06-30' < valid_to_date),
+     l AS (SELECT cik, ticker, exchange FROM listing_history
+           WHERE valid_from_date <= DATE '2026-06-30' AND DATE '2026-06-30' < valid_to_date)
+SELECT c.cik, c.company_name, l.ticker, l.exchange FROM c LEFT JOIN l ON c.cik = l.cik
+"""
+
+DUPLICATE_VERSIONS_SQL = """
+SELECT cik, accession_number, form_type, primary_document, is_xbrl, is_inlinexbrl,
+       is_amendment, valid_from_date, valid_to_date, is_current, count(*) AS copies
+FROM filing_history
+GROUP BY cik, accession_number, form_type, primary_document, is_xbrl, is_inlinexbrl,
+         is_amendment, valid_from_date, valid_to_date, is_current
+HAVING count(*) > 1
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT cik, accession_number, count(*) AS versions,
+       count(*) FILTER (WHERE is_current) AS open_versions
+FROM filing_history GROUP BY cik, accession_number HAVING count(*) > 1
+"""
+
+DIMENSION_INTEGRITY_REPORT_SQL = """
+WITH dims AS (
+    SELECT 'company' AS dimension, dwh_id_company AS id, cik, NULL::VARCHAR AS k2,
+           valid_from_date AS f, valid_to_date AS t, is_current AS c FROM company_history
+    UNION ALL SELECT 'ticker', dwh_id_ticker, cik, ticker, valid_from_date, valid_to_date,
+           is_current FROM listing_history
+    UNION ALL SELECT 'filing', dwh_id_filing, cik, accession_number, valid_from_date,
+           valid_to_date, is_current FROM filing_history),
+numbered AS (SELECT *, row_number() OVER () AS rn FROM dims),
+names AS (SELECT * FROM (VALUES ('company'), ('ticker'), ('filing')) v(dimension)),
+several AS (SELECT dimension, count(*) AS n FROM (
+    SELECT dimension, cik, k2 FROM dims GROUP BY dimension, cik, k2
+    HAVING count(*) FILTER (WHERE c) > 1) GROUP BY dimension),
+overlap AS (SELECT a.dimension, count(*) AS n FROM numbered a JOIN numbered b
+    ON a.dimension = b.dimension AND a.cik IS NOT DISTINCT FROM b.cik
+   AND a.k2 IS NOT DISTINCT FROM b.k2 AND a.rn < b.rn
+   AND a.t > a.f AND b.t > b.f AND greatest(a.f, b.f) < least(a.t, b.t)
+    GROUP BY a.dimension),
+empty AS (SELECT dimension, count(*) FILTER (WHERE t <= f) AS n FROM dims GROUP BY dimension),
+open_end AS (SELECT dimension, count(*) FILTER (
+    WHERE (c AND t <> DATE '9999-12-31') OR (NOT c AND t = DATE '9999-12-31')) AS n
+    FROM dims GROUP BY dimension),
+dup AS (SELECT dimension, count(*) AS n FROM (
+    SELECT dimension, id FROM dims GROUP BY dimension, id HAVING count(*) > 1)
+    GROUP BY dimension)
+SELECT names.dimension, 'several_open' AS "check", CAST(coalesce(several.n, 0) AS BIGINT) AS violations
+FROM names LEFT JOIN several USING (dimension)
+UNION ALL SELECT names.dimension, 'overlap', CAST(coalesce(overlap.n, 0) AS BIGINT)
+FROM names LEFT JOIN overlap USING (dimension)
+UNION ALL SELECT names.dimension, 'empty_interval', CAST(coalesce(empty.n, 0) AS BIGINT)
+FROM names LEFT JOIN empty USING (dimension)
+UNION ALL SELECT names.dimension, 'open_not_open_ended', CAST(coalesce(open_end.n, 0) AS BIGINT)
+FROM names LEFT JOIN open_end USING (dimension)
+UNION ALL SELECT names.dimension, 'duplicate_id', CAST(coalesce(dup.n, 0) AS BIGINT)
+FROM names LEFT JOIN dup USING (dimension)
+"""
+
+INSERT_DIMENSION_ROWS_SQL = """
+WITH m AS (SELECT coalesce(max(dwh_id_company), 0) AS m FROM company_history)
+SELECT dwh_id_company, created_at, cik, company_name, valid_from_date, valid_to_date, is_current
+FROM company_history
+UNION ALL SELECT m + 1, TIMESTAMPTZ '2026-10-01 00:00:00+00', 3999999,
+       'Manual Entry Holdings Inc', DATE '2026-10-01', DATE '9999-12-31', true FROM m
+UNION ALL SELECT m + 2, TIMESTAMPTZ '2026-10-01 00:00:00+00', 2990017,
+       'Manual Override Corp', DATE '2026-10-01', DATE '9999-12-31', true FROM m
+"""

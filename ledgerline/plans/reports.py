@@ -67,7 +67,8 @@ def directory_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = lines.groupBy("snapshot_date", "cik", "ticker").agg(best).select(
         "snapshot_date", "cik", "ticker", "b.name", "b.exchange")
     # One row per snapshot day: the mapping to the following day is tiny.
-    days = sorted(r[0] for r in lines.select("snapshot_date").distinct().collect())
+    days = sorted(r[0] for r in SourceTables(spark, tables_dir).ticker_directory.select(
+        "snapshot_date").distinct().collect())
     follow = spark.createDataFrame(list(zip(days, days[1:])), "snapshot_date date, next_date date")
     cur = listings.join(F.broadcast(follow.select(F.col("next_date").alias("snapshot_date"))),
                         "snapshot_date", "left_semi").withColumn("has_new", F.lit(True))
@@ -273,3 +274,175 @@ def approx_top_request_keys(spark: SparkSession, tables_dir: str,
     totals = counts.groupBy("source").agg(F.sum("fetches").alias("n"))
     return counts.join(totals, "source").where(F.col("fetches") >= F.lit(support) * F.col("n")).select(
         "source", "request_key", "fetches", (F.col("fetches") / F.col("n")).alias("share"))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables registered under their names; the
+# tests compare each query with its statement.
+
+ROW_COUNTS_SQL = """
+SELECT 'ticker_directory' AS table_name, count(*) AS rows FROM ticker_directory
+UNION ALL SELECT 'watchlist', count(*) FROM watchlist
+UNION ALL SELECT 'submission_payloads', count(*) FROM submission_payloads
+UNION ALL SELECT 'fact_payloads', count(*) FROM fact_payloads
+UNION ALL SELECT 'price_payloads', count(*) FROM price_payloads
+UNION ALL SELECT 'company_history', count(*) FROM company_history
+UNION ALL SELECT 'listing_history', count(*) FROM listing_history
+UNION ALL SELECT 'filing_history', count(*) FROM filing_history
+"""
+
+_PAYLOADS_SQL = """
+    SELECT 'company_forms' AS source, request_key, processing_date, fetched_at, payload
+    FROM submission_payloads
+    UNION ALL SELECT 'company_facts', request_key, processing_date, fetched_at, payload
+    FROM fact_payloads
+    UNION ALL SELECT 'alpha_vantage', request_key, processing_date, fetched_at, payload
+    FROM price_payloads
+"""
+
+_STRUCTURE_OK_SQL = """
+    coalesce(CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN
+        CASE source
+            WHEN 'company_forms' THEN json_type(payload, '$.filings') = 'OBJECT'
+            WHEN 'company_facts' THEN json_type(payload, '$.facts') = 'OBJECT'
+            ELSE json_type(payload, '$."Meta Data"') = 'OBJECT'
+                 AND json_type(payload, '$."Time Series (Daily)"') = 'OBJECT'
+        END END, false)
+"""
+
+BRONZE_VOLUME_REPORT_SQL = f"""
+WITH p AS ({_PAYLOADS_SQL})
+SELECT source, processing_date, count(*) AS fetch_rows,
+       count(DISTINCT request_key) AS distinct_keys,
+       CAST(sum(strlen(payload)) AS BIGINT) AS payload_bytes,
+       CAST(max(strlen(payload)) AS BIGINT) AS max_payload_bytes
+FROM p GROUP BY source, processing_date
+"""
+
+SHAPE_CHECK_PAYLOADS_SQL = f"""
+WITH p AS ({_PAYLOADS_SQL}), c AS (SELECT *, {_STRUCTURE_OK_SQL} AS ok FROM p)
+SELECT source, request_key, processing_date, fetched_at, ok AS is_valid,
+       CASE WHEN NOT ok THEN 'INVALID_JSON_STRUCTURE' END AS reason_error
+FROM c
+"""
+
+INGEST_OUTCOMES_SQL = f"""
+WITH p AS ({_PAYLOADS_SQL}),
+latest AS (
+    SELECT * FROM p
+    QUALIFY row_number() OVER (PARTITION BY source, processing_date, request_key
+                               ORDER BY fetched_at DESC, payload DESC) = 1),
+c AS (SELECT *, {_STRUCTURE_OK_SQL} AS ok FROM latest)
+SELECT source, processing_date, request_key, fetched_at,
+       CASE WHEN ok THEN 'bronze' ELSE 'dlq' END AS destination,
+       CASE WHEN NOT ok THEN 'INVALID_JSON_STRUCTURE' END AS reason_error
+FROM c
+"""
+
+
+def ingest_source_sql(source: str) -> str:
+    """Reference SQL of one source's landing report."""
+    return f"SELECT * FROM ({INGEST_OUTCOMES_SQL}) WHERE source = '{source}'"
+
+
+INGEST_DLQ_SUMMARY_SQL = f"""
+SELECT processing_date, source, reason_error, count(*) AS rejected_payloads,
+       count(DISTINCT request_key) AS distinct_keys
+FROM ({INGEST_OUTCOMES_SQL}) WHERE destination = 'dlq'
+GROUP BY processing_date, source, reason_error
+"""
+
+APPROX_TOP_REQUEST_KEYS_SQL = f"""
+WITH p AS ({_PAYLOADS_SQL}),
+c AS (SELECT source, request_key, count(*) AS fetches FROM p GROUP BY source, request_key),
+t AS (SELECT source, sum(fetches) AS n FROM c GROUP BY source)
+SELECT source, request_key, fetches, fetches / n AS share
+FROM c JOIN t USING (source) WHERE fetches >= 0.01 * n
+"""
+
+BRONZE_FETCH_HISTORY_SQL = f"""
+SELECT DISTINCT source, request_key, processing_date, fetched_at,
+       strftime(timezone('Europe/Warsaw', fetched_at), '%Y%m%d_%H%M%S') AS fetch_label, payload
+FROM ({_PAYLOADS_SQL})
+"""
+
+FLATTEN_TICKER_DIRECTORY_SQL = """
+SELECT snapshot_date,
+       data[list_position(fields, 'cik')] AS cik,
+       data[list_position(fields, 'name')] AS name,
+       data[list_position(fields, 'ticker')] AS ticker,
+       data[list_position(fields, 'exchange')] AS exchange
+FROM ticker_directory
+"""
+
+INGEST_TICKER_DIRECTORY_SQL = f"""
+WITH lines AS ({FLATTEN_TICKER_DIRECTORY_SQL})
+SELECT snapshot_date,
+       CASE WHEN length(cik) >= 10 THEN cik ELSE lpad(cik, 10, '0') END AS cik,
+       name, ticker, exchange
+FROM lines
+WHERE (CASE WHEN length(cik) >= 10 THEN cik ELSE lpad(cik, 10, '0') END)
+      IN (SELECT cik FROM watchlist)
+"""
+
+WATCHLIST_SYMBOLS_SQL = f"""
+SELECT DISTINCT snapshot_date, ticker FROM ({INGEST_TICKER_DIRECTORY_SQL})
+WHERE ticker IS NOT NULL
+"""
+
+NON_NULL_COUNTS_SQL = f"""
+SELECT snapshot_date, count(*) AS rows, count(cik) AS cik, count(name) AS name,
+       count(ticker) AS ticker, count(exchange) AS exchange
+FROM ({INGEST_TICKER_DIRECTORY_SQL}) GROUP BY snapshot_date
+"""
+
+TICKERS_PER_COMPANY_RANKED_SQL = f"""
+WITH c AS (
+    SELECT snapshot_date, name, count(DISTINCT ticker) AS tickers
+    FROM ({FLATTEN_TICKER_DIRECTORY_SQL}) WHERE name IS NOT NULL
+    GROUP BY snapshot_date, name)
+SELECT snapshot_date, name, tickers,
+       row_number() OVER (PARTITION BY snapshot_date ORDER BY tickers DESC, name) AS position
+FROM c
+"""
+
+FIRST_WATCHLIST_COMPANIES_SQL = """
+SELECT cik, min(added_on) AS added_on FROM watchlist WHERE cik IS NOT NULL
+GROUP BY cik ORDER BY cik LIMIT 50
+"""
+
+DIRECTORY_CHANGES_SQL = f"""
+WITH lines AS (
+    SELECT snapshot_date,
+           CASE WHEN length(cik) >= 10 THEN cik ELSE lpad(cik, 10, '0') END AS cik,
+           name, ticker, exchange
+    FROM ({FLATTEN_TICKER_DIRECTORY_SQL}) WHERE cik IS NOT NULL AND ticker IS NOT NULL),
+l AS (
+    SELECT * FROM lines
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, cik, ticker
+                               ORDER BY name DESC NULLS LAST, exchange DESC NULLS LAST) = 1),
+days AS (
+    SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS prev_date
+    FROM (SELECT DISTINCT snapshot_date FROM ticker_directory)),
+cur AS (SELECT l.* FROM l JOIN days USING (snapshot_date) WHERE days.prev_date IS NOT NULL),
+old AS (SELECT days.snapshot_date, l.cik, l.ticker, l.name AS old_name,
+               l.exchange AS old_exchange
+        FROM l JOIN days ON l.snapshot_date = days.prev_date),
+j AS (
+    SELECT coalesce(c.snapshot_date, o.snapshot_date) AS snapshot_date,
+           coalesce(c.cik, o.cik) AS cik, coalesce(c.ticker, o.ticker) AS ticker,
+           c.name, c.exchange, o.old_name, o.old_exchange,
+           c.cik IS NOT NULL AS has_new, o.cik IS NOT NULL AS has_old
+    FROM cur c FULL JOIN old o
+      ON c.snapshot_date = o.snapshot_date AND c.cik = o.cik AND c.ticker = o.ticker)
+SELECT snapshot_date, 'added' AS change, cik, ticker, NULL::VARCHAR AS old_value,
+       NULL::VARCHAR AS new_value FROM j WHERE has_new AND NOT has_old
+UNION ALL
+SELECT snapshot_date, 'removed', cik, ticker, NULL, NULL FROM j WHERE has_old AND NOT has_new
+UNION ALL
+SELECT snapshot_date, 'exchange_changed', cik, ticker, old_exchange, exchange FROM j
+WHERE has_new AND has_old AND exchange IS DISTINCT FROM old_exchange
+UNION ALL
+SELECT snapshot_date, 'name_changed', cik, ticker, old_name, name FROM j
+WHERE has_new AND has_old AND name IS DISTINCT FROM old_name
+"""
