@@ -52,6 +52,22 @@ FILING = DimensionSpec("filing", "dwh_id_filing", ("cik", "accession_number"),
 
 DIMENSIONS = {d.name: d for d in (COMPANY, TICKER, FILING)}
 
+COLUMN_TYPES = {"dwh_id_company": "bigint", "dwh_id_ticker": "bigint", "dwh_id_filing": "bigint",
+                "created_at": "timestamp", "cik": "bigint", "company_name": "string",
+                "ticker": "string", "exchange": "string", "accession_number": "string",
+                "form_type": "string", "primary_document": "string", "is_xbrl": "bigint",
+                "is_inlinexbrl": "bigint", "is_amendment": "bigint", "valid_from_date": "date",
+                "valid_to_date": "date", "is_current": "boolean"}
+
+
+def dimension_schema(spec: DimensionSpec) -> str:
+    return ", ".join(f"{c} {COLUMN_TYPES[c]}" for c in spec.columns)
+
+
+def empty_dimension(spark, spec: DimensionSpec) -> DataFrame:
+    """A new, empty dimension state with the declared column types."""
+    return spark.createDataFrame([], dimension_schema(spec))
+
 NULL_KEY = "NULL_KEY"
 CONFLICTING = "CONFLICTING_ATTRIBUTES"
 

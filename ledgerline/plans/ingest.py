@@ -15,7 +15,8 @@ from pyspark import StorageLevel
 
 from ledgerline.functions.columns import pad_cik
 from ledgerline.operators.flatten import flatten_ticker_lines
-from ledgerline.sources.payloads import tagged_fetches
+from ledgerline.sources.fetch import FETCH_FAILED, fetch_payloads
+from ledgerline.sources.payloads import PAYLOAD_COLUMNS, shape_checked, tagged_fetches
 from ledgerline.sources.storage import Warehouse
 from ledgerline.sources.tables import PAYLOAD_SOURCES, TICKER_SOURCE, SourceTables
 
@@ -34,7 +35,33 @@ def ingest_dlq_parts(source: str) -> tuple[str, ...]:
 def land_payloads(wh: Warehouse, payloads: DataFrame, source: str) -> DataFrame:
     """Shape-check the latest fetch per key and date, write bronze and the
     dead-letter table, and return the per-fetch report."""
-    tagged = tagged_fetches(payloads, source).drop("v").persist(StorageLevel.MEMORY_AND_DISK)
+    return land_tagged(wh, tagged_fetches(payloads, source).drop("v"), source)
+
+
+def ingest_fetched(spark: SparkSession, keys: DataFrame, transport, source: str,
+                   processing_date, root: str, tasks: int = 8,
+                   requests_per_second: float | None = None) -> DataFrame:
+    """Fetch every key through ``transport`` and land the responses of
+    ``processing_date``: valid bodies to bronze, malformed ones to the
+    dead-letter table with INVALID_JSON_STRUCTURE and failed requests with
+    FETCH_FAILED.  The responses are checkpointed first, so no request is
+    ever repeated by a retried stage."""
+    fetched = fetch_payloads(keys, transport, processing_date, tasks,
+                             requests_per_second).checkpoint(eager=True)
+    checked = shape_checked(fetched.select(*PAYLOAD_COLUMNS), source).drop("v")
+    errors = fetched.select("request_key", "fetch_error")
+    tagged = checked.join(errors, "request_key").select(
+        "source", *PAYLOAD_COLUMNS,
+        (F.col("is_valid") & F.col("fetch_error").isNull()).alias("is_valid"),
+        F.when(F.col("fetch_error").isNotNull(), F.lit(FETCH_FAILED))
+        .otherwise(F.col("reason_error")).alias("reason_error"))
+    return land_tagged(Warehouse.of(spark, root), tagged, source)
+
+
+def land_tagged(wh: Warehouse, tagged: DataFrame, source: str) -> DataFrame:
+    """Write shape-checked fetches (one per key and date) to bronze and the
+    dead-letter table and return the report of what was stored."""
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         per_date = (tagged.groupBy("processing_date")
                     .agg(F.count_if(F.col("is_valid")).alias("landed"),

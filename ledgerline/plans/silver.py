@@ -21,7 +21,7 @@ from ledgerline.functions.columns import check_processing_date
 from ledgerline.operators.flatten import fact_observations, flatten_prices, flatten_recent_filings
 from ledgerline.operators.gate import FACT_GATE, FORM_GATE, PRICE_GATE, NullGate
 from ledgerline.sources.payloads import parsed, valid_bodies
-from ledgerline.sources.storage import Warehouse
+from ledgerline.sources.storage import Warehouse, register_snapshot_view
 from ledgerline.sources.tables import PAYLOAD_SOURCES, SourceTables
 
 
@@ -281,13 +281,8 @@ def compact_silver_tables(spark: SparkSession, tables_dir: str,
 
 
 def register_silver_snapshot(wh: Warehouse, source: str, d: _dt.date, name: str) -> DataFrame:
-    """Point a session view name at one date of a stored silver table;
-    registering it again re-points the name."""
-    stored = wh.read_dated(silver_parts(source))
-    cols = [F.col(f"`{c}`") for c in SILVER[source].columns]
-    view = stored.where(F.col("processing_date") == F.lit(d)).select(*cols)
-    view.createOrReplaceTempView(name)
-    return wh.spark.table(name)
+    """Point a session view name at one date of a stored silver table."""
+    return register_snapshot_view(wh, silver_parts(source), d, name, list(SILVER[source].columns))
 
 
 SNAPSHOT_VIEW = "silver_facts_snapshot"

@@ -104,3 +104,12 @@ def valid_bodies(payloads: DataFrame, source: str) -> DataFrame:
     shape check, with their parsed body ``v``."""
     return tagged_fetches(payloads, source).where("is_valid").select(
         *PAYLOAD_COLUMNS, "v")
+
+
+def union_payloads(*frames: DataFrame) -> DataFrame:
+    """Combine payload batches (for example per-company responses) into one
+    batch by column name."""
+    out = frames[0].select(*PAYLOAD_COLUMNS)
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*PAYLOAD_COLUMNS))
+    return out

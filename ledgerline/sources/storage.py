@@ -126,3 +126,24 @@ def merge_by_key(wh: Warehouse, parts: tuple[str, ...], updates: DataFrame, keys
                 .join(updates.select(*keys), keys, "left_anti"))
         merged = updates.unionByName(kept).checkpoint(eager=True)
     wh.write_dated(merged, parts, date_col=part_col)
+
+
+def read_snapshot(wh: Warehouse, parts: tuple[str, ...], d: _dt.date,
+                  date_col: str = "processing_date") -> DataFrame | None:
+    """One date of a dated table; the date filter prunes to its partition."""
+    table = wh.read_dated(parts, date_col=date_col)
+    return None if table is None else table.where(F.col(date_col) == F.lit(d))
+
+
+def register_snapshot_view(wh: Warehouse, parts: tuple[str, ...], d: _dt.date, name: str,
+                           columns: list[str] | None = None,
+                           date_col: str = "processing_date") -> DataFrame:
+    """Point a session view name at one date of a dated table; registering
+    the name again re-points it."""
+    snapshot = read_snapshot(wh, parts, d, date_col)
+    if snapshot is None:
+        raise FileNotFoundError(wh.path(*parts))
+    if columns:
+        snapshot = snapshot.select(*[F.col(f"`{c}`") for c in columns])
+    snapshot.createOrReplaceTempView(name)
+    return wh.spark.table(name)
