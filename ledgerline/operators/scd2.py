@@ -199,7 +199,8 @@ def decision_counts(decided: DataFrame) -> dict[str, int]:
         F.count_if((F.col("kind") == "open") & F.col("action").isNotNull()).alias("closed"),
         F.count_if(F.col("kind") == "open").alias("open_before"),
         F.count_if((F.col("kind") == "snap") & F.col("reject_reason").isNotNull())
-        .alias("rejected")).collect()[0]
+        .alias("rejected"),
+        F.count_if(F.col("kind") == "snap").alias("snapshot_keys")).collect()[0]
     return row.asDict()
 
 
@@ -222,8 +223,6 @@ def apply_snapshot(state: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
         raise ValueError(f"as_of {as_of} is before the latest state date {latest_from}")
     batch = "_batch"
     snap = snapshot.select(F.lit(as_of).alias(batch), *spec.keys, *spec.tracked)
-    if check_empty and snap.isEmpty():
-        raise ValueError(f"empty {spec.name} snapshot for {as_of}")
     reduced = reduce_snapshot(snap, spec, batch)
     opened = state.where(F.col("is_current")).select(F.lit(as_of).alias(batch), *spec.columns)
     decided = decide(opened, reduced, spec, batch).persist()
@@ -237,6 +236,9 @@ def apply_snapshot(state: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
     new_versions = decided.where(F.col("action") == "INSERT").select(
         *spec.keys, *[F.col("attrs").getField(c).alias(c) for c in spec.tracked])
     stats = decision_counts(decided)
+    if check_empty and stats["snapshot_keys"] == 0:
+        decided.unpersist()
+        raise ValueError(f"empty {spec.name} snapshot for {as_of}")
     if stats["inserted"]:
         numbered = dense_ids(new_versions, list(spec.keys), max_id, spec.id_col)
     else:

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import OPEN_END, amendment_flag, digits_to_long
 from ledgerline.operators.gate import NullGate
 from ledgerline.operators.scd2 import (
-    COMPANY, DIMENSIONS, FILING, DimensionSpec, apply_snapshot, decide, reduce_snapshot,
-    state_bounds)
+    COMPANY, DIMENSIONS, FILING, DimensionSpec, apply_snapshot, reduce_snapshot, state_bounds)
+from ledgerline.plans.concurrency import run_side_by_side
 from ledgerline.plans.ingest import staged_listings
 from ledgerline.plans.silver import source_silver_rows
-from ledgerline.sources.storage import Warehouse
+from ledgerline.sources.storage import Warehouse, materialize
 from ledgerline.sources.tables import SourceTables
 
 HISTORY_TABLE = {"company": "company_history", "ticker": "listing_history",
@@ -83,6 +83,19 @@ def latest_date(df: DataFrame, col: str = "processing_date") -> _dt.date:
     return df.agg(F.max(col)).collect()[0][0]
 
 
+# The input whose dates a dimension's snapshots follow, and its date column.
+SNAPSHOT_INPUT = {"company": ("fact_payloads", "processing_date"),
+                  "ticker": ("ticker_directory", "snapshot_date"),
+                  "filing": ("submission_payloads", "processing_date")}
+
+
+def latest_input_date(tables: SourceTables, name: str) -> _dt.date:
+    """The latest processing date of a dimension's input: a one-column scan
+    of the input table, answered from Parquet statistics where possible."""
+    table, col = SNAPSHOT_INPUT[name]
+    return latest_date(tables.table(table), col)
+
+
 def default_clock(as_of: _dt.date) -> _dt.datetime:
     """Load timestamp used when none is given: midnight UTC of the load
     date, so that reruns reproduce the same rows."""
@@ -102,7 +115,7 @@ def load_dimension(spark: SparkSession, tables_dir: str, name: str,
     spec = DIMENSIONS[name]
     tables = SourceTables(spark, tables_dir)
     rows = SNAPSHOT_ROWS[name](tables)
-    as_of = as_of or latest_date(rows)
+    as_of = as_of or latest_input_date(tables, name)
     state = state if state is not None else tables.table(HISTORY_TABLE[name])
     snapshot = rows.where(F.col("processing_date") == F.lit(as_of))
     result = apply_snapshot(state, snapshot, spec, as_of, clock or default_clock(as_of))
@@ -148,7 +161,7 @@ def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored id, in (valid_from_date, cik, accession_number) order."""
     tables = SourceTables(spark, tables_dir)
     rows = filing_snapshot_rows(tables)
-    as_of = latest_date(rows)
+    as_of = latest_input_date(tables, "filing")
     result = apply_snapshot(tables.filing_history, rows.where(F.col("processing_date") == as_of),
                             FILING, as_of, default_clock(as_of))
     return result.inserted.select("cik", "accession_number", "dwh_id_filing")
@@ -179,9 +192,12 @@ def dimension_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every processing date, the company-dimension changes that date's
     snapshot would make against the stored history: INSERT, UPDATE, DELETE.
 
-    Each date is compared with the same stored state, so the open versions
-    are paired with every date (a handful of batch dates) and the whole set
-    is decided by one key-and-date-partitioned window."""
+    Each date is compared with the same stored state without copying the
+    state per date.  Snapshot keys of every date meet their key's open
+    versions in one equi join (a key has a handful of open versions), which
+    decides INSERT and UPDATE.  For DELETE, each open version meets the set
+    of dates its key appears on (at most one entry per batch date) and emits
+    one row per date it is missing from, so the work follows the output."""
     tables = SourceTables(spark, tables_dir)
     snap = company_snapshot_rows(tables)
     dates = sorted(r[0] for r in snap.select("processing_date").distinct().collect())
@@ -189,15 +205,34 @@ def dimension_change_set(spark: SparkSession, tables_dir: str) -> DataFrame:
         return spark.createDataFrame(
             [], "processing_date date, action string, cik long, company_name string, "
                 "dwh_id_company long")
-    reduced = reduce_snapshot(snap, COMPANY, "processing_date")
+    # The reduced snapshot feeds three branches: compute it once.
+    reduced = materialize(reduce_snapshot(snap, COMPANY, "processing_date"))
     opened = tables.company_history.where(F.col("is_current")).select(
-        F.explode(F.array(*[F.lit(d) for d in dates])).alias("processing_date"), *COMPANY.columns)
-    decided = decide(opened, reduced, COMPANY, "processing_date")
-    tracked = F.when(F.col("kind") == "snap", F.col("attrs.company_name")).otherwise(
-        F.col("version.company_name"))
-    return decided.where(F.col("action").isNotNull()).select(
-        "processing_date", "action", "cik", tracked.alias("company_name"),
-        F.col("version.dwh_id_company").alias("dwh_id_company"))
+        "dwh_id_company", "cik", "company_name")
+    accepted = reduced.where(F.col("reject_reason").isNull()).select(
+        "processing_date", "cik", F.col("attrs.company_name").alias("new_name"))
+    pairs = accepted.join(opened, accepted.cik.eqNullSafe(opened.cik), "left").select(
+        "processing_date", accepted.cik, "new_name", "dwh_id_company",
+        F.col("company_name").alias("old_name"))
+    unchanged = F.max(F.coalesce(F.col("old_name").eqNullSafe(F.col("new_name"))
+                                 & F.col("dwh_id_company").isNotNull(), F.lit(False)))
+    per_key = pairs.groupBy("processing_date", "cik", "new_name").agg(unchanged.alias("same"))
+    inserts = per_key.where(~F.col("same")).select(
+        "processing_date", F.lit("INSERT").alias("action"), "cik",
+        F.col("new_name").alias("company_name"), F.lit(None).cast("bigint").alias("dwh_id_company"))
+    changed = per_key.where(~F.col("same")).select("processing_date", "cik")
+    updates = pairs.where(F.col("dwh_id_company").isNotNull()).join(
+        changed, ["processing_date", "cik"], "left_semi").select(
+        "processing_date", F.lit("UPDATE").alias("action"), "cik",
+        F.col("old_name").alias("company_name"), "dwh_id_company")
+    # Dates each key appears on, rejected or not: one entry per batch date.
+    present = reduced.groupBy("cik").agg(F.collect_set("processing_date").alias("seen"))
+    all_dates = F.array(*[F.lit(d) for d in dates])
+    missing = F.array_except(all_dates, F.coalesce(F.col("seen"), F.array().cast("array<date>")))
+    deletes = opened.join(present, opened.cik.eqNullSafe(present.cik), "left").select(
+        F.explode(missing).alias("processing_date"), F.lit("DELETE").alias("action"), opened.cik,
+        "company_name", "dwh_id_company")
+    return inserts.unionByName(updates).unionByName(deletes)
 
 
 # ------------------------------------------------------------------ replay
@@ -223,13 +258,16 @@ def replay_dimensions(spark: SparkSession, tables_dir: str, root: str | None = N
                    | {r[0] for r in tables.ticker_directory.select("snapshot_date").distinct().collect()})
     base = ("replay",)
     done = {r["processing_date"]: r for r in _stored_stats(wh, base)}
-    snapshot_sizes = {}
-    for n in DIMENSIONS:
+    def stage(n: str) -> dict:
         parts = (*base, "_snapshots", n)
         if not wh.exists(*parts, "_SUCCESS"):
             wh.write_dated(SNAPSHOT_ROWS[n](tables), parts)
-        snapshot_sizes[n] = {r[0]: r[1] for r in wh.read_dated(parts).groupBy(
-            "processing_date").count().collect()}
+        return {r[0]: r[1] for r in wh.read_dated(parts).groupBy("processing_date").count().collect()}
+
+    snapshot_sizes = run_side_by_side({n: (lambda n=n: stage(n)) for n in DIMENSIONS})
+    for n, sizes in snapshot_sizes.items():
+        if isinstance(sizes, Exception):
+            raise sizes
     history = {n: tables.table(HISTORY_TABLE[n]).select(*DIMENSIONS[n].columns) for n in DIMENSIONS}
     bounds = {n: state_bounds(history[n], DIMENSIONS[n]) for n in DIMENSIONS}
     open_day: dict[str, _dt.date | None] = {n: None for n in DIMENSIONS}
@@ -250,11 +288,11 @@ def replay_dimensions(spark: SparkSession, tables_dir: str, root: str | None = N
                     bounds[n] = (bounds[n][0] + s["inserted"], d if s["inserted"] else bounds[n][1])
                 open_count[n] = s["open_after"]
             continue
-        stats = []
-        for n, spec in DIMENSIONS.items():
+
+        def load(n: str, d: _dt.date = d) -> tuple:
+            spec = DIMENSIONS[n]
             if snapshot_sizes[n].get(d, 0) == 0:
-                stats.append((n, d, 0, 0, open_count[n], 0, False))
-                continue
+                return (n, d, 0, 0, open_count[n], 0, False)
             snapshot = wh.read_dated((*base, "_snapshots", n)).where(
                 F.col("processing_date") == F.lit(d))
             result = apply_snapshot(open_state(n), snapshot, spec, d, default_clock(d),
@@ -267,10 +305,22 @@ def replay_dimensions(spark: SparkSession, tables_dir: str, root: str | None = N
                     wh.path(*base, n, f"as_of={d.isoformat()}"))
             finally:
                 result.release()
-            bounds[n] = (bounds[n][0] + c["inserted"], d if c["inserted"] else bounds[n][1])
-            open_count[n] = c["open_before"] - c["closed"] + c["inserted"]
-            open_day[n] = d
-            stats.append((n, d, c["inserted"], c["closed"], open_count[n], c["rejected"], True))
+            return (n, d, c["inserted"], c["closed"],
+                    c["open_before"] - c["closed"] + c["inserted"], c["rejected"], True)
+
+        # The three dimensions of a day are independent: load them side by side.
+        outcomes = run_side_by_side({n: (lambda n=n: load(n)) for n in DIMENSIONS})
+        stats = []
+        for n in DIMENSIONS:
+            outcome = outcomes[n]
+            if isinstance(outcome, Exception):
+                raise outcome
+            stats.append(outcome)
+            _, _, inserted, _, opened, _, loaded = outcome
+            if loaded:
+                bounds[n] = (bounds[n][0] + inserted, d if inserted else bounds[n][1])
+                open_day[n] = d
+            open_count[n] = opened
         spark.createDataFrame(stats, _STATS_SCHEMA).drop("processing_date").write.mode(
             "overwrite").format(wh.fmt).save(wh.path(*base, "_stats", f"processing_date={d.isoformat()}"))
     stats_df = wh.read_dated((*base, "_stats"))

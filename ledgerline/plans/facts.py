@@ -12,6 +12,7 @@ from ledgerline.operators.flatten import (
 from ledgerline.operators.gate import NullGate
 from ledgerline.plans.silver import source_silver_rows
 from ledgerline.sources.payloads import valid_bodies
+from ledgerline.sources.storage import materialize
 from ledgerline.sources.tables import SourceTables
 
 PERIOD_KEY = ("cik", "fact_name", "unit_name", "start", "end")
@@ -138,8 +139,11 @@ def usd_facts_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every USD observation of the period-measured concepts, with the
     concept's label."""
     bodies = fact_bodies(SourceTables(spark, tables_dir))
-    obs = fact_observations(bodies, keep_label=True).where(F.col("unit_name") == "USD")
-    kept = obs.join(_usd_duration(bodies), ["processing_date", "fact_name"], "left_semi")
+    obs = materialize(fact_observations(bodies, keep_label=True).where(F.col("unit_name") == "USD"))
+    # A concept qualifies on its USD observations alone, so the observations
+    # computed once answer both the filter and the rows.
+    duration = obs.where(F.col("start").isNotNull()).select("processing_date", "fact_name").distinct()
+    kept = obs.join(duration, ["processing_date", "fact_name"], "left_semi")
     return kept.select("processing_date", "cik", "entityName", "fact_name", "label",
                        F.col("unit_name").alias("units"), "start", "end", "val", "accn", "fy", "fp",
                        "form", "filed", "frame")

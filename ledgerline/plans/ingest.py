@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from ledgerline.functions.columns import pad_cik
+from ledgerline.plans.concurrency import run_side_by_side
 from ledgerline.operators.flatten import flatten_ticker_lines
 from ledgerline.sources.fetch import FETCH_FAILED, fetch_payloads
 from ledgerline.sources.payloads import PAYLOAD_COLUMNS, shape_checked, tagged_fetches
@@ -168,29 +169,27 @@ def ingest_ticker_directory(spark: SparkSession, tables_dir: str,
 
 
 def ingest_all_sources(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Run the four landing jobs and count, per source and date, the keys
-    landed in bronze and those dead-lettered.  A failing source is reported
-    with no rows instead of stopping the others."""
-    parts = []
-    failures = {}
-    try:
-        staged = ingest_ticker_directory(spark, tables_dir, root)
-        parts.append(staged.groupBy("snapshot_date").agg(F.count("*").alias("landed")).select(
-            F.lit(TICKER_SOURCE).alias("source"), F.col("snapshot_date").alias("processing_date"),
-            "landed", F.lit(0).cast("bigint").alias("rejected")))
-    except Exception as exc:  # one source failing must not stop the others
-        failures[TICKER_SOURCE] = exc
+    """Run the four landing jobs side by side and count, per source and
+    date, the keys landed in bronze and those dead-lettered.  A failing
+    source is logged and reported with no rows instead of stopping the
+    others."""
+    jobs = {TICKER_SOURCE: lambda: ingest_ticker_directory(spark, tables_dir, root)}
     for source in PAYLOAD_SOURCES:
-        try:
-            report = ingest_source(spark, tables_dir, source, root)
-        except Exception as exc:
-            failures[source] = exc
-            continue
-        parts.append(report.groupBy("source", "processing_date").agg(
-            F.count_if(F.col("destination") == "bronze").alias("landed"),
-            F.count_if(F.col("destination") == "dlq").alias("rejected")))
-    for source, exc in failures.items():
-        _log(spark, f"ingest of {source} failed: {exc!r}")
+        jobs[source] = (lambda s=source: ingest_source(spark, tables_dir, s, root))
+    outcomes = run_side_by_side(jobs)
+    parts = []
+    for source, outcome in outcomes.items():
+        if isinstance(outcome, Exception):
+            _log(spark, f"ingest of {source} failed: {outcome!r}")
+        elif source == TICKER_SOURCE:
+            parts.append(outcome.groupBy("snapshot_date").agg(F.count("*").alias("landed")).select(
+                F.lit(TICKER_SOURCE).alias("source"),
+                F.col("snapshot_date").alias("processing_date"), "landed",
+                F.lit(0).cast("bigint").alias("rejected")))
+        else:
+            parts.append(outcome.groupBy("source", "processing_date").agg(
+                F.count_if(F.col("destination") == "bronze").alias("landed"),
+                F.count_if(F.col("destination") == "dlq").alias("rejected")))
     if not parts:
         return spark.createDataFrame(
             [], "source string, processing_date date, landed long, rejected long")

@@ -11,6 +11,7 @@ from ledgerline.operators.flatten import concept_unit_values, exact_decimal, fac
 from ledgerline.plans.dimensions import filing_rows_with_dates, ticker_snapshot_rows
 from ledgerline.plans.facts import fact_bodies
 from ledgerline.plans.prices import valid_price_bars
+from ledgerline.sources.storage import materialize
 from ledgerline.sources.tables import SourceTables
 
 
@@ -40,7 +41,8 @@ def filing_price_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cik", "accession_number", "form_type", F.col("filing_date").alias("filing_text")).distinct()
     filings = filings.select("*", strict_date("filing_text").alias("filing_date")).where(
         F.col("filing_date").isNotNull())
-    pairs = filings.join(latest_symbols(tables), "cik")
+    # Pairs feed the event lookup and the join back: compute them once.
+    pairs = materialize(filings.join(latest_symbols(tables), "cik"))
     bars = consolidate_bars(valid_price_bars(tables)).select("symbol", "date", "close")
     bars = bars.select("symbol", "date", "close", F.lag("close").over(
         Window.partitionBy("symbol").orderBy("date")).alias("prev_close"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import strict_date
 from ledgerline.operators import bars as B
-from ledgerline.operators.flatten import price_bar_texts, price_series, price_symbol
+from ledgerline.operators.flatten import price_series, price_symbol
 from ledgerline.operators.gate import PRICE_GATE, NullGate
 from ledgerline.plans.silver import source_silver_rows
 from ledgerline.sources.payloads import valid_bodies
-from ledgerline.sources.storage import Warehouse
+from ledgerline.sources.storage import Warehouse, materialize
 from ledgerline.sources.tables import SourceTables
 
 
@@ -99,15 +99,23 @@ def _valid_price_bodies(tables: SourceTables) -> DataFrame:
     return valid_bodies(tables.payloads("alpha_vantage"), "alpha_vantage")
 
 
+def _payload_series(tables: SourceTables) -> DataFrame:
+    """Per valid price payload: its symbol and its series keys, computed
+    once for the grid reports that read them in several branches."""
+    bodies = _valid_price_bodies(tables)
+    return materialize(bodies.select(
+        "processing_date", "request_key", price_symbol(F.col("v")).alias("symbol"),
+        F.map_keys(price_series(F.col("v"))).alias("keys")))
+
+
 def price_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch, every symbol of a valid payload against every real bar
     date found in that batch."""
-    bodies = _valid_price_bodies(SourceTables(spark, tables_dir))
-    symbols = bodies.select("processing_date", price_symbol(F.col("v")).alias("symbol")).where(
+    series = _payload_series(SourceTables(spark, tables_dir))
+    symbols = series.select("processing_date", "symbol").where(
         F.col("symbol").isNotNull()).distinct()
-    dates = bodies.select("processing_date", F.explode(F.map_keys(price_series(F.col("v"))))
-                          .alias("k")).select("processing_date", strict_date("k").alias("date")).where(
-        F.col("date").isNotNull()).distinct()
+    dates = series.select("processing_date", F.explode("keys").alias("k")).select(
+        "processing_date", strict_date("k").alias("date")).where(F.col("date").isNotNull()).distinct()
     return symbols.join(dates, "processing_date").select("processing_date", "symbol", "date")
 
 
@@ -115,10 +123,9 @@ def dense_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver price rows plus, per batch, an all-null rejected bar for every
     symbol lacking a date key that another payload of the batch has."""
     tables = SourceTables(spark, tables_dir)
-    bodies = _valid_price_bodies(tables)
-    texts = price_bar_texts(bodies)
-    present = texts.select("processing_date", "symbol", "date_key").distinct()
-    symbols = bodies.select("processing_date", price_symbol(F.col("v")).alias("symbol")).distinct()
+    series = _payload_series(tables)
+    present = series.select("processing_date", "symbol", F.explode("keys").alias("date_key")).distinct()
+    symbols = series.select("processing_date", "symbol").distinct()
     keys = present.select("processing_date", "date_key").distinct()
     grid = symbols.join(keys, "processing_date")
     missing = grid.join(present, [grid.processing_date == present.processing_date,

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import check_processing_date
+from ledgerline.plans.concurrency import run_side_by_side
 from ledgerline.operators.flatten import fact_observations, flatten_prices, flatten_recent_filings
 from ledgerline.operators.gate import FACT_GATE, FORM_GATE, PRICE_GATE, NullGate
 from ledgerline.sources.payloads import parsed, valid_bodies
@@ -176,19 +177,25 @@ STATS_SCHEMA = ("processing_date date, source string, status string, valid_rows
 
 def silver_for_dates(spark: SparkSession, wh: Warehouse, tables: SourceTables,
                      dates: list[_dt.date]) -> list[tuple]:
-    """Silver of the three sources for ``dates``, one write per table; the
-    per-date counts and status of every source.  A failing source is
-    logged and reported missing without stopping the others."""
+    """Silver of the three sources for ``dates``, run side by side with one
+    write per table; the per-date counts and status of every source.  A
+    failing source is logged and reported missing without stopping the
+    others."""
+    def run(source: str) -> tuple[set, dict]:
+        bodies = valid_bodies(tables.payloads(source), source).where(
+            F.col("processing_date").isin(dates))
+        loaded = {r[0] for r in bodies.select("processing_date").distinct().collect()}
+        return loaded, write_silver(wh, silver_rows(bodies, source), source, sorted(loaded))
+
+    outcomes = run_side_by_side({s: (lambda s=s: run(s)) for s in SILVER})
     rows = []
     for source in SILVER:
-        try:
-            bodies = valid_bodies(tables.payloads(source), source).where(
-                F.col("processing_date").isin(dates))
-            loaded = {r[0] for r in bodies.select("processing_date").distinct().collect()}
-            counts = write_silver(wh, silver_rows(bodies, source), source, sorted(loaded))
-        except Exception as exc:
-            _log(spark, f"silver of {source} failed: {exc!r}")
+        outcome = outcomes[source]
+        if isinstance(outcome, Exception):
+            _log(spark, f"silver of {source} failed: {outcome!r}")
             loaded, counts = set(), {}
+        else:
+            loaded, counts = outcome
         for d in dates:
             valid, rejected = counts.get(d, (0, 0))
             rows.append((d, source, "loaded" if d in loaded else "missing", valid, rejected))
