@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import OPEN_END
+from ledgerline.operators.ranking import number_within
 
 
 @dataclass(frozen=True)
@@ -141,32 +142,8 @@ def decide(open_versions: DataFrame, reduced: DataFrame, spec: DimensionSpec,
 def dense_ids(df: DataFrame, order_cols: list[str], start: int, id_col: str,
               num_partitions: int | None = None) -> DataFrame:
     """Number rows start+1, start+2, ... in ascending ``order_cols`` without
-    a single-partition window: range-partition by the order, rank within
-    each partition, checkpoint (so the ranges cannot move between jobs),
-    count per partition and add each partition's offset.  The ids depend only
-    on the order, never on where the range bounds fell."""
-    n = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    # Within a partition monotonically_increasing_id counts rows in order;
-    # its upper bits hold the partition index.
-    mid = F.monotonically_increasing_id()
-    ranked = ranged.select("*", mid.alias("_mid")).checkpoint(eager=True)
-    low_bits = (1 << 33) - 1
-    ranked = ranked.select(
-        "*", F.shiftright("_mid", 33).cast("int").alias("_pid"),
-        (F.col("_mid").bitwiseAND(F.lit(low_bits)) + 1).alias("_rank")).drop("_mid")
-    counts = sorted((r["_pid"], r["n"]) for r in ranked.groupBy("_pid").agg(
-        F.count("*").alias("n")).collect())
-    offsets, running = [], start
-    for p, c in counts:
-        offsets.append((p, running))
-        running += c
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0, start)], "_pid int, _offset long")
-    # One row per partition: the offsets table is bounded by the partition count.
-    out = ranked.join(F.broadcast(offset_df), "_pid")
-    return out.withColumn(id_col, (F.col("_offset") + F.col("_rank")).cast("bigint")).drop(
-        "_pid", "_rank", "_offset")
+    a single-partition window (see ``ledgerline.operators.ranking``)."""
+    return number_within(df, [], list(order_cols), id_col, start, num_partitions)
 
 
 @dataclass

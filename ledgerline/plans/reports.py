@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import fetch_label, pad_cik, strict_date
 from ledgerline.operators.flatten import (
     flatten_recent_filings, flatten_ticker_lines, price_series, price_symbol)
 from ledgerline.operators.gate import NullGate
+from ledgerline.operators.ranking import number_within
 from ledgerline.plans.dimensions import filing_rows_with_dates
 from ledgerline.plans.facts import form_bodies
 from ledgerline.plans.ingest import staged_listings
@@ -31,10 +32,10 @@ def tickers_per_company_ranked(spark: SparkSession, tables_dir: str) -> DataFram
     lines = flatten_ticker_lines(SourceTables(spark, tables_dir).ticker_directory)
     counts = lines.where(F.col("name").isNotNull()).groupBy("snapshot_date", "name").agg(
         F.count_distinct("ticker").alias("tickers"))
-    # Ranking spans one snapshot's names: the window holds one row per name.
-    pos = F.row_number().over(Window.partitionBy("snapshot_date").orderBy(
-        F.desc("tickers"), F.col("name").cast("binary")))
-    return counts.select("snapshot_date", "name", "tickers", pos.cast("bigint").alias("position"))
+    # A snapshot holds every listed name, so it is numbered across partitions
+    # rather than inside one window task.  Strings order by code point.
+    return number_within(counts, ["snapshot_date"], [F.desc("tickers"), F.col("name")],
+                         "position").select("snapshot_date", "name", "tickers", "position")
 
 
 def first_watchlist_companies(spark: SparkSession, tables_dir: str, n: int = 50) -> DataFrame:
