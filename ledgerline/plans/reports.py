@@ -15,7 +15,7 @@ from ledgerline.plans.facts import form_bodies
 from ledgerline.plans.ingest import staged_listings
 from ledgerline.plans.silver import source_silver_rows
 from ledgerline.sources.payloads import PAYLOAD_COLUMNS, shape_checked, tagged_fetches, valid_bodies
-from ledgerline.sources.storage import Warehouse
+from ledgerline.sources.storage import Warehouse, materialize
 from ledgerline.sources.tables import INPUT_TABLES, PAYLOAD_SOURCES, SourceTables
 
 
@@ -141,24 +141,35 @@ def fetch_history_rows(tables: SourceTables) -> DataFrame:
         fetch_label("fetched_at").alias("fetch_label"), "payload")
 
 
+FETCH_HISTORY_KEY = ["source", "request_key", "processing_date", "fetched_at", "payload_sha256"]
+
+
 def bronze_fetch_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Append every fetch not yet kept to the append-only fetch history and
-    return the history.  Fetches already stored are anti-joined away, so
-    appending the same rows again changes nothing and earlier files are
-    never rewritten."""
+    return the history.
+
+    The history is partitioned by source and processing date and keeps a
+    SHA-256 digest of each payload; fetches already stored are found by an
+    anti join on the key columns and the digest, which reads no payload text
+    from the stored side and, by dynamic partition pruning, only the dates
+    being appended.  Appending the same rows again adds nothing and earlier
+    files are never rewritten."""
     wh = Warehouse.for_tables(spark, tables_dir, root)
-    parts = ("bronze", "_fetch_history")
-    rows = fetch_history_rows(SourceTables(spark, tables_dir))
-    key = ["source", "request_key", "processing_date", "fetched_at", "payload"]
+    parts = ("bronze", "fetch_history")
+    rows = fetch_history_rows(SourceTables(spark, tables_dir)).withColumn(
+        "payload_sha256", F.sha2(F.col("payload"), 256))
     if wh.exists(*parts):
-        stored = spark.read.format(wh.fmt).load(wh.path(*parts))
-        new = rows.join(stored.select(*key), [rows[c].eqNullSafe(stored[c]) for c in key],
-                        "left_anti")
-        new = new.checkpoint(eager=True)
+        stored = wh.read_dated(parts).select(*FETCH_HISTORY_KEY)
+        new = rows.join(stored, FETCH_HISTORY_KEY, "left_anti")
+        # The append reads the table it extends: cut the lineage first.
+        new = materialize(new)
     else:
         new = rows
-    new.write.mode("append").partitionBy("source").format(wh.fmt).save(wh.path(*parts))
-    return spark.read.format(wh.fmt).load(wh.path(*parts)).select(
+    (new.select("request_key", "fetched_at", "fetch_label", "payload", "payload_sha256",
+                "source", "processing_date")
+        .write.mode("append").partitionBy("source", "processing_date").format(wh.fmt)
+        .save(wh.path(*parts)))
+    return wh.read_dated(parts).select(
         "source", "request_key", "processing_date", "fetched_at", "fetch_label", "payload")
 
 
