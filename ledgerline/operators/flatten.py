@@ -142,7 +142,6 @@ def company_profile(bodies: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ facts
 
-OBS_FIELDS = ("start", "end", "val", "accn", "fy", "fp", "form", "filed", "frame")
 OBS_TYPE = ("array<struct<start: string, `end`: string, val: variant, accn: string, fy: int, "
             "fp: string, form: string, filed: string, frame: string>>")
 CONCEPT_TYPE = f"map<string, struct<label: string, units: map<string, {OBS_TYPE}>>>"

@@ -416,10 +416,6 @@ def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("is_current")).alias("open_versions")).where("versions > 1")
 
 
-INTEGRITY_CHECKS = ("several_open", "overlap", "empty_interval", "open_not_open_ended",
-                    "duplicate_id")
-
-
 def integrity_counts(history: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Violations of the five type-2 invariants in one stored dimension."""
     keys = list(spec.keys)

@@ -52,9 +52,6 @@ SILVER = {
          "accn", "fy", "fp", "form", "filed", "frame")),
 }
 
-SOURCE_OF_TABLE = {spec.table: source for source, spec in SILVER.items()}
-
-
 def silver_rows(bodies: DataFrame, source: str) -> DataFrame:
     """Flatten and gate parsed bronze bodies: the silver columns plus
     ``error_reason`` (null for valid rows)."""
@@ -163,7 +160,8 @@ def silver_facts(spark: SparkSession, tables_dir: str, root: str | None = None)
 # ----------------------------------------------------------- all sources
 
 def bronze_bodies(wh: Warehouse, source: str, dates: list[_dt.date]) -> DataFrame | None:
-    """The stored bronze batches of ``dates`` with parsed bodies."""
+    """The stored bronze batches of ``dates`` with parsed bodies; the date
+    filter prunes the scan to those partitions."""
     bronze = wh.read_dated(("bronze", source))
     if bronze is None:
         return None
@@ -171,6 +169,21 @@ def bronze_bodies(wh: Warehouse, source: str, dates: list[_dt.date]) -> DataFram
         "request_key", "processing_date", "fetched_at", "payload", parsed("payload").alias("v"))
 
 
+def silver_from_bronze(spark: SparkSession, root: str, source: str,
+                       processing_date: str) -> dict[_dt.date, tuple[int, int]]:
+    """The silver job of one source and date reading the stored bronze batch
+    written by the landing job, as a scheduled run does.  The date must be a
+    real yyyy-MM-dd date and is checked before anything is read.  Returns
+    the valid and rejected row counts; a date without bronze is reported as
+    (0, 0) and writes nothing."""
+    d = check_processing_date(processing_date)
+    wh = Warehouse.of(spark, root)
+    bodies = bronze_bodies(wh, source, [d])
+    if bodies is None:
+        return {d: (0, 0)}
+    return write_silver(wh, silver_rows(bodies, source), source, [d])
+
+
 STATS_SCHEMA = ("processing_date date, source string, status string, valid_rows long, "
                 "rejected_rows long")
 

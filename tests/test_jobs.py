@@ -173,3 +173,15 @@ def test_invalid_date_strings_are_really_invalid(spark, tiny):
         if ok:
             with pytest.raises(ValueError):
                 dt.date.fromisoformat(r.value)
+
+
+def test_silver_from_stored_bronze_equals_direct_silver(spark, tiny, root):
+    report = ingest.ingest_company_facts(spark, tiny, root)
+    day = max(r.processing_date for r in report.collect())
+    counts = silver.silver_from_bronze(spark, root, "company_facts", day.isoformat())
+    direct = silver.silver_facts(spark, tiny, root + "-direct").where(
+        f"processing_date = DATE'{day.isoformat()}'").collect()
+    valid = sum(r.error_reason is None for r in direct)
+    assert counts[day] == (valid, len(direct) - valid)
+    with pytest.raises(ValueError):
+        silver.silver_from_bronze(spark, root, "company_facts", "2026-10-32")
