@@ -182,9 +182,14 @@ def ingest_all_sources(spark: SparkSession, tables_dir: str, root: str | None =
         if isinstance(outcome, Exception):
             _log(spark, f"ingest of {source} failed: {outcome!r}")
         elif source == TICKER_SOURCE:
-            parts.append(outcome.groupBy("snapshot_date").agg(F.count("*").alias("landed")).select(
+            # Every snapshot date is reported, also one without watched lines.
+            snapshots = SourceTables(spark, tables_dir).ticker_directory.select(
+                "snapshot_date").distinct()
+            landed = outcome.groupBy("snapshot_date").agg(F.count("*").alias("landed"))
+            parts.append(snapshots.join(landed, "snapshot_date", "left").select(
                 F.lit(TICKER_SOURCE).alias("source"),
-                F.col("snapshot_date").alias("processing_date"), "landed",
+                F.col("snapshot_date").alias("processing_date"),
+                F.coalesce(F.col("landed"), F.lit(0)).cast("bigint").alias("landed"),
                 F.lit(0).cast("bigint").alias("rejected")))
         else:
             parts.append(outcome.groupBy("source", "processing_date").agg(

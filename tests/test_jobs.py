@@ -185,3 +185,20 @@ def test_silver_from_stored_bronze_equals_direct_silver(spark, tiny, root):
     assert counts[day] == (valid, len(direct) - valid)
     with pytest.raises(ValueError):
         silver.silver_from_bronze(spark, root, "company_facts", "2026-10-32")
+
+
+def test_ingest_all_sources_counts_every_fetched_key(spark, tables_dir, root):
+    rows = ingest.ingest_all_sources(spark, tables_dir, root).collect()
+    got = {(r.source, r.processing_date): (r.landed, r.rejected) for r in rows}
+    assert len(got) == len(rows)
+    for source, (table, members) in REQUIRED.items():
+        latest = _latest(_payload_rows(tables_dir, table))
+        per_date = {}
+        for (d, _), (_, p) in latest.items():
+            ok = _valid(p, members) is not None
+            landed, rejected = per_date.get(d, (0, 0))
+            per_date[d] = (landed + ok, rejected + (not ok))
+        assert {d: v for (s, d), v in got.items() if s == source} == per_date
+    directory = pq.read_table(os.path.join(tables_dir, "ticker_directory.parquet")).to_pylist()
+    ticker_dates = {r["snapshot_date"] for r in directory}
+    assert {d for (s, d) in got if s == "company_tickers"} == ticker_dates
