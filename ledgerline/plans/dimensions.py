@@ -133,8 +133,11 @@ def write_state(wh: Warehouse, spec: DimensionSpec, state: DataFrame, as_of: _dt
     path = wh.path(*state_parts(spec.name), f"as_of={as_of.isoformat()}")
     if spec.cluster_by:
         # Range-clustered by cik so readers skip files by min/max statistics.
+        # The range also covers the rest of the key, so an issuer holding a
+        # large share of the rows spreads over several files.
         n = max(1, wh.spark.sparkContext.defaultParallelism)
-        state = state.repartitionByRange(n, spec.cluster_by).sortWithinPartitions(spec.cluster_by)
+        order = [spec.cluster_by, *[k for k in spec.keys if k != spec.cluster_by]]
+        state = state.repartitionByRange(n, *order).sortWithinPartitions(*order)
     else:
         state = state.hint("rebalance")
     state.select(*spec.columns).write.mode("overwrite").format(wh.fmt).save(path)
