@@ -202,3 +202,31 @@ def test_ingest_all_sources_counts_every_fetched_key(spark, tables_dir, root):
     directory = pq.read_table(os.path.join(tables_dir, "ticker_directory.parquet")).to_pylist()
     ticker_dates = {r["snapshot_date"] for r in directory}
     assert {d for (s, d) in got if s == "company_tickers"} == ticker_dates
+
+
+def test_streams_resume_from_checkpoint_with_new_files(spark, tiny, tmp_path):
+    """Payload tables stored as folders: the streams see the first files,
+    stop, then pick up appended files on restart; the final tables equal
+    the batch results over all rows."""
+    folder = tmp_path / "tables"
+    for table in ("price_payloads", "submission_payloads"):
+        rows = pq.read_table(os.path.join(tiny, f"{table}.parquet"))
+        (folder / f"{table}.parquet").mkdir(parents=True)
+        half = rows.num_rows // 2
+        pq.write_table(rows.slice(0, half), folder / f"{table}.parquet" / "part-0.parquet")
+    root = str(tmp_path / "wh")
+    streams.stream_price_bars(spark, str(folder), root).collect()
+    streams.stream_filings_upsert(spark, str(folder), root).collect()
+    for table in ("price_payloads", "submission_payloads"):
+        rows = pq.read_table(os.path.join(tiny, f"{table}.parquet"))
+        half = rows.num_rows // 2
+        pq.write_table(rows.slice(half), folder / f"{table}.parquet" / "part-1.parquet")
+    bars = {(r.symbol, r.date): tuple(r)[2:7] for r in prices.daily_bars_view(spark, tiny).collect()}
+    streamed = {(r.symbol, r.date): tuple(r)[2:7]
+                for r in streams.stream_price_bars(spark, str(folder), root).collect()}
+    assert streamed == bars
+    filings = {(r.cik, r.accession_number) for r in
+               streams.stream_filings_upsert(spark, tiny, str(tmp_path / "wh-one")).collect()}
+    resumed = [(r.cik, r.accession_number) for r in
+               streams.stream_filings_upsert(spark, str(folder), root).collect()]
+    assert len(resumed) == len(set(resumed)) and set(resumed) == filings
