@@ -42,8 +42,8 @@ def is_object(variant: Column, *members: str) -> Column:
 def ends_as_object(payload: Column) -> Column:
     """The text closes its root object: nothing but JSON whitespace follows
     the final brace.  The parser stops after the root value, so trailing junk
-    is caught here."""
-    return payload.rlike("\\}[ \\t\\r\\n]*$")
+    is caught here; trimming from the right reads only the tail."""
+    return F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
 
 
 def structure_ok(source: str, payload: Column, variant: Column) -> Column:
