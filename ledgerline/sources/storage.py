@@ -5,7 +5,7 @@ date column, ``<root>/<layer>/<source>/<date column>=<d>/``.  A run replaces
 exactly the dates it processed with a dynamic partition overwrite, in one
 distributed write per table rather than one job per date.  Dates that a run
 processed but that got no rows are replaced by an empty partition where the
-table's contract says "replace even when empty" (dead-letter tables).
+table must be replaced even when empty (the dead-letter tables).
 
 Dimension states are versioned: each load writes ``as_of=<d>/`` next to the
 state it read, so a load never overwrites its own input and a rerun of a day

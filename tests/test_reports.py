@@ -1,12 +1,12 @@
 """Fact, filing, price-grid and market reports against the plain-Python
-statements in python_reference."""
+statements in plain_python."""
 
 import os
 from collections import Counter, defaultdict
 
 import pytest
 
-import python_reference as ref
+import plain_python as ref
 from ledgerline.plans import dimensions, facts, market, prices, reports
 
 
