@@ -404,6 +404,29 @@ def dimension_as_of(spark: SparkSession, tables_dir: str,
     return companies.join(listings, "cik", "left").select("cik", "company_name", "ticker", "exchange")
 
 
+def history_changes(history: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Per key, every stored version after the key's first with the tracked
+    attributes that differ (null-safely) from the version before it, in
+    (valid_from_date, id) order.  Each window group is one key's versions."""
+    keys = list(spec.keys)
+    w = Window.partitionBy(*keys).orderBy("valid_from_date", spec.id_col)
+    previous = F.lag(F.struct(spec.id_col, *spec.tracked)).over(w)
+    rows = history.select(*keys, spec.id_col, "valid_from_date", *spec.tracked,
+                          previous.alias("prev"))
+    changed = F.filter(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"prev.{c}")), F.lit(c))
+                                 for c in spec.tracked]), lambda x: x.isNotNull())
+    return rows.where(F.col("prev").isNotNull()).select(
+        *keys, spec.id_col, "valid_from_date",
+        F.col(f"prev.{spec.id_col}").alias("previous_id"), changed.alias("changed_attributes"))
+
+
+def filing_history_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of restated filings: every stored filing version after its
+    key's first, with the attributes that changed from the version before
+    (an empty list marks a version that repeats its predecessor)."""
+    return history_changes(SourceTables(spark, tables_dir).filing_history, FILING)
+
+
 def duplicate_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filing versions stored more than once (equal in everything but the id)."""
     cols = [c for c in FILING.columns if c != FILING.id_col]

@@ -142,3 +142,18 @@ def test_loads_keep_type2_invariants(spark, snapshots):
         again = _load(spark, state, pairs, day + dt.timedelta(days=10)) if i == len(snapshots) - 1 else None
         if again is not None:
             assert _rows(again) == _rows(state)
+
+
+def test_history_changes_lists_changed_attributes(spark):
+    from ledgerline.operators.scd2 import FILING, dimension_schema
+    from ledgerline.plans.dimensions import history_changes
+    d = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(4)]
+    rows = [(1, 7, "A-1", "10-K", "a.htm", 1, 1, 0, d[0], d[1], False),
+            (5, 7, "A-1", "10-K/A", "a.htm", 1, 1, 1, d[1], d[2], False),
+            (3, 7, "A-1", "10-K/A", None, 1, 1, 1, d[2], d[3], False),
+            (9, 7, "A-1", "10-K/A", None, 1, 1, 1, d[3], OPEN_END, True),
+            (2, 8, "B-1", "8-K", "b.htm", 0, 0, 0, d[0], OPEN_END, True)]
+    history = spark.createDataFrame(rows, dimension_schema(FILING))
+    got = sorted((r.dwh_id_filing, r.previous_id, tuple(r.changed_attributes))
+                 for r in history_changes(history, FILING).collect())
+    assert got == [(3, 5, ("primary_document",)), (5, 1, ("form_type", "is_amendment")), (9, 3, ())]
