@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_CHECKPOINT_LOCK = threading.Lock()
 
 
 def local_session(app_name: str = "ledgerline", cores: int | str = "*",
@@ -45,20 +47,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     local mode, where one machine is the whole cluster, a fresh folder is
     taken when the setting is absent and recorded in the session.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs")
-    folder = tempfile.mkdtemp(prefix="ledgerline-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
-    return folder
+    with _CHECKPOINT_LOCK:  # jobs may ask from several threads at once
+        configured = spark.conf.get(CHECKPOINT_CONF, None)
+        if not configured:
+            configured = spark.sparkContext.getCheckpointDir()
+        if configured:
+            if spark.sparkContext.getCheckpointDir() is None:
+                spark.sparkContext.setCheckpointDir(configured)
+            return configured.rstrip("/")
+        if not _is_local(spark):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs")
+        folder = tempfile.mkdtemp(prefix="ledgerline-")
+        spark.conf.set(CHECKPOINT_CONF, folder)
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+        return folder
 
 
 def default_warehouse_root(spark: SparkSession) -> str:
