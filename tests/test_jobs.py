@@ -230,3 +230,24 @@ def test_streams_resume_from_checkpoint_with_new_files(spark, tiny, tmp_path):
     resumed = [(r.cik, r.accession_number) for r in
                streams.stream_filings_upsert(spark, str(folder), root).collect()]
     assert len(resumed) == len(set(resumed)) and set(resumed) == filings
+
+
+def test_backfill_redoes_a_day_written_without_its_marker(spark, tiny, root):
+    from ledgerline.sources.storage import Warehouse
+    from ledgerline.sources.tables import SourceTables
+    tables = SourceTables(spark, tiny)
+    dates = silver.payload_dates(tables)
+    wh = Warehouse.of(spark, root)
+    # A stopped run: the first day's silver and dead letters are written,
+    # its statistics and done marker are not.
+    silver.silver_for_dates(spark, wh, tables, dates[:1])
+    resumed = sorted(map(tuple, silver.silver_backfill_resume(spark, tiny, root).collect()), key=repr)
+    single = sorted(map(tuple, silver.silver_all_sources(spark, tiny, root + "-single").collect()),
+                    key=repr)
+    assert resumed == single
+    # The redone day holds its dead letters once: stored rows per day equal
+    # the reported rejects.
+    dlq = wh.read_dated(silver.transform_dlq_parts("company_facts"))
+    per_day = Counter(r.processing_date for r in dlq.collect())
+    counts = {r[0]: r[4] for r in resumed if r[1] == "company_facts"}
+    assert {d: per_day.get(d, 0) for d in counts} == counts
