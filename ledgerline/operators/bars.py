@@ -82,3 +82,25 @@ def weekly_bars(bars: DataFrame) -> DataFrame:
         F.min_by("open", "date").alias("open"), F.max("high").alias("high"),
         F.min("low").alias("low"), F.max_by("close", "date").alias("close"),
         F.sum("volume").alias("volume"), F.count("*").alias("bars"))
+
+
+def close_as_of(events: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each distinct (symbol, t) of ``events``: the date and close of the
+    symbol's last bar on or before t (null when there is none).
+
+    Events and bars are unioned and sorted per symbol; a running "last bar
+    seen" carries each bar forward to the events after it.  The events are
+    made distinct first, so a window group holds one symbol's bars and
+    distinct event days, however many rows share a day."""
+    marks = bars.select("symbol", F.col("date").alias("t"), F.lit(0).alias("kind"),
+                        F.struct("date", "close").alias("bar"))
+    asks = events.select("symbol", "t").distinct().select(
+        "symbol", "t", F.lit(1).alias("kind"),
+        F.lit(None).cast("struct<date: date, close: double>").alias("bar"))
+    # Bars sort before events of the same day, so a bar on day t counts.
+    seen = (Window.partitionBy("symbol").orderBy("t", "kind")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = marks.unionByName(asks).select(
+        "symbol", "t", "kind", F.last("bar", ignorenulls=True).over(seen).alias("asof"))
+    return carried.where(F.col("kind") == 1).select(
+        "symbol", "t", F.col("asof.date").alias("bar_date"), F.col("asof.close").alias("close"))

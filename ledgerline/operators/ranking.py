@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -26,7 +28,7 @@ def number_within(df: DataFrame, group_cols: list[str], order: list[Column | str
     n = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ranked = ranged.select("*", F.monotonically_increasing_id().alias("_mid")).checkpoint(eager=True)
+    ranked = materialize(ranged.select("*", F.monotonically_increasing_id().alias("_mid")))
     ranked = ranked.select("*", F.shiftright("_mid", 33).cast("int").alias("_pid"),
                            F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)).alias("_local")).drop("_mid")
     runs = ranked.groupBy("_pid", *group_cols).agg(

@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 
 from ledgerline.functions.columns import pad_cik
 from ledgerline.plans.concurrency import run_side_by_side
+from ledgerline.session import materialize
 from ledgerline.operators.flatten import flatten_ticker_lines
 from ledgerline.sources.fetch import FETCH_FAILED, fetch_payloads
 from ledgerline.sources.payloads import PAYLOAD_COLUMNS, shape_checked, tagged_fetches
@@ -47,8 +48,8 @@ def ingest_fetched(spark: SparkSession, keys: DataFrame, transport, source: str,
     dead-letter table with INVALID_JSON_STRUCTURE and failed requests with
     FETCH_FAILED.  The responses are checkpointed first, so no request is
     ever repeated by a retried stage."""
-    fetched = fetch_payloads(keys, transport, processing_date, tasks,
-                             requests_per_second).checkpoint(eager=True)
+    fetched = materialize(fetch_payloads(keys, transport, processing_date, tasks,
+                                         requests_per_second))
     checked = shape_checked(fetched.select(*PAYLOAD_COLUMNS), source).drop("v")
     errors = fetched.select("request_key", "fetch_error")
     tagged = checked.join(errors, "request_key").select(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import strict_date
-from ledgerline.operators.bars import consolidate_bars
+from ledgerline.operators.bars import close_as_of, consolidate_bars
 from ledgerline.operators.flatten import concept_unit_values, exact_decimal, fact_root
 from ledgerline.plans.dimensions import filing_rows_with_dates, ticker_snapshot_rows
-from ledgerline.plans.facts import fact_bodies
+from ledgerline.plans.facts import fact_bodies, latest_valid_facts
 from ledgerline.plans.prices import valid_price_bars
 from ledgerline.sources.storage import materialize
 from ledgerline.sources.tables import SourceTables
@@ -90,3 +90,29 @@ def market_value_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return listed.join(bars, "symbol").select(
         "cik", "symbol", "date", "shares", "close",
         (F.col("shares").cast("double") * F.col("close")).alias("market_value"))
+
+
+def price_fact_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each period-measured fact of the latest batch beside the market over
+    the same period: for every listed symbol of the company, the close of
+    the last trading day on or before the period start and on or before the
+    period end, and the return between them."""
+    tables = SourceTables(spark, tables_dir)
+    facts = latest_valid_facts(tables).select(
+        "cik", "fact_name", "unit_name", "start", "end", "val", "accn",
+        strict_date("start").alias("start_day"), strict_date("end").alias("end_day")).where(
+        F.col("start_day").isNotNull() & F.col("end_day").isNotNull())
+    periods = materialize(facts.join(latest_symbols(tables), "cik"))
+    bars = consolidate_bars(valid_price_bars(tables)).select("symbol", "date", "close")
+    days = periods.select("symbol", F.col("start_day").alias("t")).unionByName(
+        periods.select("symbol", F.col("end_day").alias("t")))
+    asof = close_as_of(days, bars)
+    at_start = asof.select("symbol", F.col("t").alias("start_day"),
+                           F.col("close").alias("start_close"))
+    at_end = asof.select("symbol", F.col("t").alias("end_day"), F.col("close").alias("end_close"))
+    joined = (periods.join(at_start, ["symbol", "start_day"], "left")
+              .join(at_end, ["symbol", "end_day"], "left"))
+    return joined.select(
+        "cik", "fact_name", "unit_name", "start", "end", "val", "accn", "symbol", "start_close",
+        "end_close", F.when(F.col("start_close") != 0, F.col("end_close") / F.col("start_close") - 1)
+        .alias("period_return"))

@@ -49,7 +49,7 @@ def store_consolidated(wh: Warehouse, bars: DataFrame) -> DataFrame:
         merged = bars.join(changed_days, "date", "left_semi").select(*cols).unionByName(
             keep.select(*cols))
         # The rewrite reads the table it replaces: cut the lineage first.
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
     wh.write_dated(merged, parts, date_col="date")
     return wh.read_dated(parts, date_col="date").select(*cols)
 

@@ -22,6 +22,7 @@ from ledgerline.plans.concurrency import run_side_by_side
 from ledgerline.operators.flatten import fact_observations, flatten_prices, flatten_recent_filings
 from ledgerline.operators.gate import FACT_GATE, FORM_GATE, PRICE_GATE, NullGate
 from ledgerline.sources.payloads import parsed, valid_bodies
+from ledgerline.session import materialize
 from ledgerline.sources.storage import Warehouse, register_snapshot_view
 from ledgerline.sources.tables import PAYLOAD_SOURCES, SourceTables
 
@@ -276,7 +277,7 @@ def compact_silver(wh: Warehouse, source: str) -> DataFrame | None:
     if stored is None:
         return None
     before = {r[0]: r[1] for r in stored.groupBy("processing_date").count().collect()}
-    copy = stored.checkpoint(eager=True)
+    copy = materialize(stored)
     wh.write_dated(copy, silver_parts(source))
     after = wh.read_dated(silver_parts(source)).groupBy("processing_date").count().collect()
     rows = [(SILVER[source].table, d, n) for d, n in after]

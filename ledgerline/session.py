@@ -6,7 +6,8 @@ import os
 import tempfile
 import threading
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 _CHECKPOINT_LOCK = threading.Lock()
@@ -68,3 +69,22 @@ def default_warehouse_root(spark: SparkSession) -> str:
     """Where jobs write bronze, silver, dead-letter and dimension tables when
     no explicit root is given: ``<checkpoint root>/warehouse``."""
     return f"{checkpoint_root(spark)}/warehouse"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once and cut its lineage with a reliable checkpoint
+    into ``spark.checkpoint.dir``.
+
+    Used where a plan reads a frame in several branches (branches share work
+    only when their subtrees are identical), where a job rewrites a table it
+    reads, and where recomputation must not repeat side effects.  A
+    checkpoint alone runs the plan twice (once to count, once to write the
+    checkpoint files), so the rows are cached for the duration of the
+    checkpoint; afterwards they live in the checkpoint folder, which survives
+    the loss of an executor, unlike a cache."""
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.session import default_warehouse_root
+from ledgerline.session import default_warehouse_root, materialize
 
 
 @dataclass(frozen=True)
@@ -109,17 +109,6 @@ class Warehouse:
         w.save(self.path(*parts))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once for a plan that reads it in several branches.
-
-    Branches of one plan only share work when their subtrees are identical;
-    filters pushed into one branch make them differ, and every branch would
-    re-scan and re-parse the inputs.  A reliable checkpoint into
-    ``spark.checkpoint.dir`` computes the frame once and cuts the lineage,
-    and survives the loss of an executor, unlike a cache."""
-    return df.checkpoint(eager=True)
-
-
 def merge_by_key(wh: Warehouse, parts: tuple[str, ...], updates: DataFrame, keys: list[str],
                  part_col: str) -> None:
     """Upsert rows into a partitioned table: rows of ``updates`` replace the
@@ -135,7 +124,7 @@ def merge_by_key(wh: Warehouse, parts: tuple[str, ...], updates: DataFrame, keys
         touched = updates.select(part_col).distinct()
         kept = (stored.select(*cols).join(touched, part_col, "left_semi")
                 .join(updates.select(*keys), keys, "left_anti"))
-        merged = updates.unionByName(kept).checkpoint(eager=True)
+        merged = materialize(updates.unionByName(kept))
     wh.write_dated(merged, parts, date_col=part_col)
 
 

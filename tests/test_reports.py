@@ -371,3 +371,31 @@ def test_assign_surrogate_ids_are_dense_above_stored(spark, tables_dir):
                  for r in dimensions.assign_surrogate_ids(spark, tables_dir).collect())
     assert [i for _, _, i in got] == list(range(stored + 1, stored + 1 + len(got)))
 
+
+
+def test_price_fact_alignment(spark, tables_dir):
+    bars = ref.daily_bars(tables_dir)
+    by_symbol = defaultdict(list)
+    for (s, d), r in sorted(bars.items()):
+        by_symbol[s].append((d, r["close"]))
+
+    def close_on_or_before(symbol, day):
+        last = None
+        for d, c in by_symbol.get(symbol, []):
+            if d <= day:
+                last = c
+        return last
+
+    expected = Counter()
+    for r in _latest_valid_facts(tables_dir):
+        start, end = ref.iso(r["start"]), ref.iso(r["end"])
+        if start is None or end is None:
+            continue
+        for cik, symbol in _latest_symbols(tables_dir):
+            if cik != r["cik"]:
+                continue
+            a, b = close_on_or_before(symbol, start), close_on_or_before(symbol, end)
+            ret = None if a in (None, 0) or b is None else b / a - 1
+            expected[(cik, r["fact_name"], r["unit_name"], r["start"], r["end"], r["val"], r["accn"],
+                      symbol, a, b, ret)] += 1
+    assert _bag(market.price_fact_alignment(spark, tables_dir)) == expected
