@@ -6,7 +6,6 @@ import os
 import tempfile
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -77,14 +76,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Used where a plan reads a frame in several branches (branches share work
     only when their subtrees are identical), where a job rewrites a table it
-    reads, and where recomputation must not repeat side effects.  A
-    checkpoint alone runs the plan twice (once to count, once to write the
-    checkpoint files), so the rows are cached for the duration of the
-    checkpoint; afterwards they live in the checkpoint folder, which survives
-    the loss of an executor, unlike a cache."""
+    reads, and where recomputation must not repeat side effects such as
+    requests.  The checkpoint files survive the loss of an executor, unlike
+    a cache."""
     checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
