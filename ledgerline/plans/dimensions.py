@@ -574,3 +574,22 @@ UNION ALL SELECT m + 1, TIMESTAMPTZ '2026-10-01 00:00:00+00', 3999999,
 UNION ALL SELECT m + 2, TIMESTAMPTZ '2026-10-01 00:00:00+00', 2990017,
        'Manual Override Corp', DATE '2026-10-01', DATE '9999-12-31', true FROM m
 """
+
+FILING_HISTORY_CHANGES_SQL = """
+WITH h AS (
+    SELECT *,
+           lag(dwh_id_filing) OVER w AS previous_id, lag(form_type) OVER w AS p_form_type,
+           lag(primary_document) OVER w AS p_primary_document, lag(is_xbrl) OVER w AS p_is_xbrl,
+           lag(is_inlinexbrl) OVER w AS p_is_inlinexbrl, lag(is_amendment) OVER w AS p_is_amendment
+    FROM filing_history
+    WINDOW w AS (PARTITION BY cik, accession_number ORDER BY valid_from_date, dwh_id_filing))
+SELECT cik, accession_number, dwh_id_filing, valid_from_date, previous_id,
+       list_filter([
+           CASE WHEN form_type IS DISTINCT FROM p_form_type THEN 'form_type' END,
+           CASE WHEN primary_document IS DISTINCT FROM p_primary_document THEN 'primary_document' END,
+           CASE WHEN is_xbrl IS DISTINCT FROM p_is_xbrl THEN 'is_xbrl' END,
+           CASE WHEN is_inlinexbrl IS DISTINCT FROM p_is_inlinexbrl THEN 'is_inlinexbrl' END,
+           CASE WHEN is_amendment IS DISTINCT FROM p_is_amendment THEN 'is_amendment' END],
+           lambda x: x IS NOT NULL) AS changed_attributes
+FROM h WHERE previous_id IS NOT NULL
+"""

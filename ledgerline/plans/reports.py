@@ -458,3 +458,45 @@ UNION ALL
 SELECT snapshot_date, 'name_changed', cik, ticker, old_name, name FROM j
 WHERE has_new AND has_old AND name IS DISTINCT FROM old_name
 """
+
+STAGE_TICKER_SNAPSHOT_SQL = f"""
+SELECT snapshot_date AS processing_date,
+       CASE WHEN regexp_full_match(cik, '[0-9]+') THEN TRY_CAST(cik AS BIGINT) END AS cik,
+       ticker, exchange
+FROM ({INGEST_TICKER_DIRECTORY_SQL})
+"""
+
+INGEST_ALL_SOURCES_SQL = f"""
+SELECT source, processing_date,
+       count(*) FILTER (WHERE destination = 'bronze') AS landed,
+       count(*) FILTER (WHERE destination = 'dlq') AS rejected
+FROM ({INGEST_OUTCOMES_SQL}) GROUP BY source, processing_date
+UNION ALL
+SELECT 'company_tickers', d.snapshot_date, count(s.snapshot_date), CAST(0 AS BIGINT)
+FROM (SELECT DISTINCT snapshot_date FROM ticker_directory) d
+LEFT JOIN ({INGEST_TICKER_DIRECTORY_SQL}) s ON s.snapshot_date = d.snapshot_date
+GROUP BY d.snapshot_date
+"""
+
+MISSING_SOURCES_REPORT_SQL = f"""
+WITH o AS ({INGEST_OUTCOMES_SQL}),
+dates AS (SELECT DISTINCT processing_date FROM o),
+watched AS (SELECT DISTINCT cik AS request_key FROM watchlist WHERE cik IS NOT NULL),
+symbols AS (SELECT DISTINCT snapshot_date AS processing_date, ticker AS request_key
+            FROM ({INGEST_TICKER_DIRECTORY_SQL}) WHERE ticker IS NOT NULL),
+expected AS (
+    SELECT dates.processing_date, s.source, watched.request_key
+    FROM dates JOIN watched ON true
+    JOIN (VALUES ('company_forms'), ('company_facts')) s(source) ON true
+    UNION ALL
+    SELECT symbols.processing_date, 'alpha_vantage', symbols.request_key
+    FROM symbols JOIN dates USING (processing_date)),
+status AS (
+    SELECT processing_date, source, request_key, bool_or(destination = 'bronze') AS landed,
+           bool_or(destination = 'dlq') AS rejected
+    FROM o GROUP BY processing_date, source, request_key)
+SELECT e.processing_date, e.source, e.request_key,
+       CASE WHEN status.rejected THEN 'rejected' ELSE 'not_fetched' END AS status
+FROM expected e LEFT JOIN status USING (processing_date, source, request_key)
+WHERE NOT coalesce(status.landed, false)
+"""

@@ -42,10 +42,15 @@ CASES = {
                                    dimensions.DIMENSION_INTEGRITY_REPORT_SQL),
     "insert_dimension_rows": (dimensions.insert_dimension_rows,
                               dimensions.INSERT_DIMENSION_ROWS_SQL),
+    "stage_ticker_snapshot": (dimensions.stage_ticker_snapshot, reports.STAGE_TICKER_SNAPSHOT_SQL),
+    "ingest_all_sources": (ingest.ingest_all_sources, reports.INGEST_ALL_SOURCES_SQL),
+    "missing_sources_report": (reports.missing_sources_report, reports.MISSING_SOURCES_REPORT_SQL),
+    "filing_history_changes": (dimensions.filing_history_changes,
+                               dimensions.FILING_HISTORY_CHANGES_SQL),
 }
 
 WRITES = {"bronze_fetch_history", "ingest_ticker_directory", "ingest_company_forms",
-          "ingest_company_facts", "ingest_daily_prices"}
+          "ingest_company_facts", "ingest_daily_prices", "ingest_all_sources"}
 
 
 def _norm(v):
@@ -55,6 +60,8 @@ def _norm(v):
         return round(v, 12)
     if isinstance(v, Decimal):
         return v.normalize()
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
     return v
 
 
