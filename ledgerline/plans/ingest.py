@@ -9,9 +9,8 @@ written, so it always describes the stored outcome.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from ledgerline.functions.columns import pad_cik
 from ledgerline.plans.concurrency import run_side_by_side
@@ -26,12 +25,23 @@ REPORT_COLUMNS = ["source", "processing_date", "request_key", "fetched_at", "des
                   "reason_error"]
 
 
-def bronze_parts(source: str) -> tuple[str, ...]:
-    return ("bronze", source)
+def landing_parts(source: str) -> tuple[str, ...]:
+    """One landing table per source, partitioned by destination and date:
+    ``destination=bronze`` is the bronze batch (valid bodies) and
+    ``destination=dlq`` the ingestion dead-letter table."""
+    return ("landing", source)
 
 
-def ingest_dlq_parts(source: str) -> tuple[str, ...]:
-    return ("dlq", "ingestion", source)
+def bronze_path(wh: Warehouse, source: str) -> str:
+    return wh.path(*landing_parts(source), "destination=bronze")
+
+
+def ingest_dlq_path(wh: Warehouse, source: str) -> str:
+    return wh.path(*landing_parts(source), "destination=dlq")
+
+
+LANDING_SCHEMA = ("source string, request_key string, fetched_at timestamp, payload string, "
+                  "reason_error string")
 
 
 def land_payloads(wh: Warehouse, payloads: DataFrame, source: str) -> DataFrame:
@@ -61,50 +71,51 @@ def ingest_fetched(spark: SparkSession, keys: DataFrame, transport, source: str,
 
 
 def land_tagged(wh: Warehouse, tagged: DataFrame, source: str) -> DataFrame:
-    """Write shape-checked fetches (one per key and date) to bronze and the
-    dead-letter table and return the report of what was stored."""
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        per_date = (tagged.groupBy("processing_date")
-                    .agg(F.count_if(F.col("is_valid")).alias("landed"),
-                         F.count_if(~F.col("is_valid")).alias("rejected"))
-                    .collect())
-        dates = sorted(r["processing_date"] for r in per_date)
-        bronze_dates = [r["processing_date"] for r in per_date if r["landed"] > 0]
-        clean_dates = tuple(r["processing_date"] for r in per_date if r["rejected"] == 0)
-        # A date whose fetches are all rejected writes no bronze batch.
-        wh.write_dated(tagged.where("is_valid").select("request_key", "fetched_at", "payload",
-                                                       "processing_date"),
-                       bronze_parts(source))
-        wh.write_dated(tagged.where(~F.col("is_valid")).select(
-            "source", "request_key", "reason_error", F.col("payload").alias("raw_data"),
-            "fetched_at", "processing_date"),
-            ingest_dlq_parts(source), empty_dates=clean_dates)
-    finally:
-        tagged.unpersist()
-    return ingest_report(wh, source, dates, bronze_dates)
-
-
-def ingest_report(wh: Warehouse, source: str, dates: list, bronze_dates: list) -> DataFrame:
-    """The stored outcome of a landing run over ``dates``."""
-    spark = wh.spark
-    parts = []
-    bronze = wh.read_dated(bronze_parts(source))
-    if bronze is not None and bronze_dates:
-        parts.append(bronze.where(F.col("processing_date").isin(bronze_dates)).select(
-            F.lit(source).alias("source"), "processing_date", "request_key", "fetched_at",
-            F.lit("bronze").alias("destination"), F.lit(None).cast("string").alias("reason_error")))
-    dlq = wh.read_dated(ingest_dlq_parts(source))
-    if dlq is not None and dates:
-        parts.append(dlq.where(F.col("processing_date").isin(dates)).select(
-            "source", "processing_date", "request_key", "fetched_at",
-            F.lit("dlq").alias("destination"), "reason_error"))
-    if not parts:
-        return spark.createDataFrame([], _report_schema())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+    """Write shape-checked fetches (one per key and date) in one pass: valid
+    bodies to the bronze batch and the rest, with their reason, to the
+    dead-letter table, both replacing the dates they cover.  The dates each
+    destination received are observed during that same write, so no fetch
+    is cached or read twice; a processed date left without rows in a
+    destination gets an empty partition there, so nothing of an earlier run
+    of that date survives.  Returns the report of what was stored."""
+    rows = tagged.select(
+        "source", "request_key", "fetched_at", "payload", "reason_error",
+        F.when(F.col("is_valid"), F.lit("bronze")).otherwise(F.lit("dlq")).alias("destination"),
+        "processing_date")
+    seen = Observation(f"landing {source}")
+    observed = rows.observe(
+        seen,
+        F.collect_set(F.when(F.col("destination") == "bronze", F.col("processing_date")))
+        .alias("bronze"),
+        F.collect_set(F.when(F.col("destination") == "dlq", F.col("processing_date")))
+        .alias("dlq"))
+    path = wh.path(*landing_parts(source))
+    (observed.hint("rebalance", "destination", "processing_date")
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("destination", "processing_date").format(wh.fmt).save(path))
+    # One entry per batch date: the observed sets are bounded by the dates.
+    written = {k: set(v or []) for k, v in seen.get.items()}
+    dates = sorted(written["bronze"] | written["dlq"])
+    empty = wh.spark.createDataFrame([], LANDING_SCHEMA)
+    for destination, have in written.items():
+        for d in dates:
+            if d not in have:
+                empty.write.mode("overwrite").format(wh.fmt).save(
+                    f"{path}/destination={destination}/processing_date={d.isoformat()}")
+    return ingest_report(wh, source, dates)
+
+
+def ingest_report(wh: Warehouse, source: str, dates: list) -> DataFrame:
+    """The stored outcome of a landing run over ``dates``: the landing table
+    read without its payload column."""
+    if not dates:
+        return wh.spark.createDataFrame([], _report_schema())
+    stored = wh.spark.read.format(wh.fmt).schema(
+        LANDING_SCHEMA + ", destination string, processing_date date").load(
+        wh.path(*landing_parts(source)))
+    return stored.where(F.col("processing_date").isin(dates)).select(
+        F.lit(source).alias("source"), "processing_date", "request_key", "fetched_at",
+        "destination", "reason_error")
 
 
 def _report_schema() -> str:
@@ -158,7 +169,7 @@ def ingest_ticker_directory(spark: SparkSession, tables_dir: str,
     tables = SourceTables(spark, tables_dir)
     directory = tables.ticker_directory
     wh.write_dated(directory.select("fields", "data", "snapshot_date"),
-                   bronze_parts(TICKER_SOURCE), date_col="snapshot_date")
+                   ("bronze", TICKER_SOURCE), date_col="snapshot_date")
     staged = staged_listings(directory, tables.watchlist)
     dates = [r[0] for r in directory.select("snapshot_date").distinct().collect()]
     have = {r[0] for r in staged.select("snapshot_date").distinct().collect()}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import check_processing_date
 from ledgerline.plans.concurrency import run_side_by_side
+from ledgerline.plans.ingest import bronze_path
 from ledgerline.operators.flatten import fact_observations, flatten_prices, flatten_recent_filings
 from ledgerline.operators.gate import FACT_GATE, FORM_GATE, PRICE_GATE, NullGate
 from ledgerline.sources.payloads import parsed, valid_bodies
@@ -163,9 +164,11 @@ def silver_facts(spark: SparkSession, tables_dir: str, root: str | None = None)
 def bronze_bodies(wh: Warehouse, source: str, dates: list[_dt.date]) -> DataFrame | None:
     """The stored bronze batches of ``dates`` with parsed bodies; the date
     filter prunes the scan to those partitions."""
-    bronze = wh.read_dated(("bronze", source))
-    if bronze is None:
+    if not wh.exists("landing", source, "destination=bronze"):
         return None
+    bronze = wh.spark.read.format(wh.fmt).schema(
+        "request_key string, fetched_at timestamp, payload string, processing_date date").load(
+        bronze_path(wh, source))
     return bronze.where(F.col("processing_date").isin(dates)).select(
         "request_key", "processing_date", "fetched_at", "payload", parsed("payload").alias("v"))
 
