@@ -2,8 +2,8 @@
 
 For each source and processing date the latest fetch of every key is
 shape-checked once; valid bodies replace that date's bronze batch and the rest
-replace that date's dead-letter rows.  Writes are one partitioned write per
-table covering every date, and the returned report is read back from what was
+replace that date's dead-letter rows.  Both are written in one partitioned
+write covering every date, and the returned report is read back from what was
 written, so it always describes the stored outcome.
 """
 
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import pad_cik
+from ledgerline.operators.flatten import flatten_ticker_lines
 from ledgerline.plans.concurrency import run_side_by_side
 from ledgerline.session import materialize
-from ledgerline.operators.flatten import flatten_ticker_lines
 from ledgerline.sources.fetch import FETCH_FAILED, fetch_payloads
 from ledgerline.sources.payloads import PAYLOAD_COLUMNS, shape_checked, tagged_fetches
 from ledgerline.sources.storage import Warehouse

@@ -103,7 +103,7 @@ def write_silver(wh: Warehouse, tagged: DataFrame, source: str,
     return counts
 
 
-def stored_silver_rows(wh: Warehouse, source: str, counts: dict) -> DataFrame:
+def stored_silver_rows(wh: Warehouse, source: str, counts: dict) -> DataFrame | None:
     """What a silver run stored for its dates: silver rows (error_reason null)
     of dates that wrote silver, plus the dead-letter rows."""
     spec = SILVER[source]
