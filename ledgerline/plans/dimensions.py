@@ -167,7 +167,11 @@ def assign_surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = latest_input_date(tables, "filing")
     result = apply_snapshot(tables.filing_history, rows.where(F.col("processing_date") == as_of),
                             FILING, as_of, default_clock(as_of))
-    return result.inserted.select("cik", "accession_number", "dwh_id_filing")
+    try:
+        # Keep the numbered versions, then drop the cached decisions.
+        return materialize(result.inserted.select("cik", "accession_number", "dwh_id_filing"))
+    finally:
+        result.release()
 
 
 def insert_dimension_rows(spark: SparkSession, tables_dir: str,
