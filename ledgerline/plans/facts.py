@@ -11,7 +11,7 @@ from ledgerline.operators.flatten import (
     fact_root, flatten_recent_filings, taxonomy_concepts, ALL_FORM_ARRAYS)
 from ledgerline.operators.gate import NullGate
 from ledgerline.plans.silver import source_silver_rows
-from ledgerline.sources.payloads import valid_bodies
+from ledgerline.sources.payloads import VALID_BODIES_SQL, valid_bodies
 from ledgerline.sources.storage import materialize
 from ledgerline.sources.tables import SourceTables
 
@@ -190,3 +190,24 @@ def company_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Industry code and description, name, fiscal year end, first ticker
     and exchange of each valid submissions payload."""
     return company_profile(form_bodies(SourceTables(spark, tables_dir)))
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements over the input tables registered under their names; the
+# tests compare each query with its statement.
+
+def _valid_bodies_sql(source: str) -> str:
+    return f"SELECT * FROM ({VALID_BODIES_SQL}) WHERE source = '{source}'"
+
+
+COMPANY_PROFILES_SQL = f"""
+SELECT processing_date, request_key,
+       json_extract_string(payload, '$.cik') AS cik,
+       json_extract_string(payload, '$.name') AS name,
+       json_extract_string(payload, '$.sic') AS sic,
+       json_extract_string(payload, '$.sicDescription') AS sicDescription,
+       json_extract_string(payload, '$.fiscalYearEnd') AS fiscalYearEnd,
+       json_extract_string(payload, '$.tickers[0]') AS ticker,
+       json_extract_string(payload, '$.exchanges[0]') AS exchange
+FROM ({_valid_bodies_sql('company_forms')})
+"""

@@ -10,7 +10,7 @@ from ledgerline.operators import bars as B
 from ledgerline.operators.flatten import price_series, price_symbol
 from ledgerline.operators.gate import PRICE_GATE, NullGate
 from ledgerline.plans.silver import source_silver_rows
-from ledgerline.sources.payloads import valid_bodies
+from ledgerline.sources.payloads import VALID_BODIES_SQL, valid_bodies
 from ledgerline.sources.storage import Warehouse, materialize
 from ledgerline.sources.tables import SourceTables
 
@@ -151,3 +151,29 @@ def price_bar_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return picked.where(F.col("bar").isNotNull()).select(
         "processing_date", "request_key", "symbol",
         *[F.col("bar").getField(k).alias(v) for k, v in names.items()])
+
+
+# ------------------------------------------------------------ reference SQL
+# A DuckDB statement over the input tables registered under their names; the
+# tests compare the query with it.
+
+def _price_bar_on_date_sql() -> str:
+    return f"""
+WITH v AS (SELECT * FROM ({VALID_BODIES_SQL}) WHERE source = 'alpha_vantage'),
+b AS (
+    SELECT processing_date, request_key,
+           json_extract_string(payload, '$."Meta Data"."2. Symbol"') AS symbol,
+           json_extract(payload, '$."Time Series (Daily)"."' || strftime(processing_date, '%Y-%m-%d')
+                                 || '"') AS bar
+    FROM v)
+SELECT processing_date, request_key, symbol,
+       json_extract_string(bar, '$."1. open"') AS open,
+       json_extract_string(bar, '$."2. high"') AS high,
+       json_extract_string(bar, '$."3. low"') AS low,
+       json_extract_string(bar, '$."4. close"') AS close,
+       json_extract_string(bar, '$."5. volume"') AS volume
+FROM b WHERE json_type(bar) = 'OBJECT'
+"""
+
+
+PRICE_BAR_ON_DATE_SQL = _price_bar_on_date_sql()

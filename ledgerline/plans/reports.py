@@ -14,7 +14,9 @@ from ledgerline.plans.dimensions import filing_rows_with_dates
 from ledgerline.plans.facts import form_bodies
 from ledgerline.plans.ingest import staged_listings
 from ledgerline.plans.silver import source_silver_rows
-from ledgerline.sources.payloads import PAYLOAD_COLUMNS, shape_checked, tagged_fetches, valid_bodies
+from ledgerline.sources.payloads import (
+    INGEST_OUTCOMES_SQL, PAYLOAD_COLUMNS, PAYLOADS_SQL, STRUCTURE_OK_SQL, shape_checked,
+    tagged_fetches, valid_bodies)
 from ledgerline.sources.storage import Warehouse, materialize
 from ledgerline.sources.tables import INPUT_TABLES, PAYLOAD_SOURCES, SourceTables
 
@@ -303,27 +305,9 @@ UNION ALL SELECT 'listing_history', count(*) FROM listing_history
 UNION ALL SELECT 'filing_history', count(*) FROM filing_history
 """
 
-_PAYLOADS_SQL = """
-    SELECT 'company_forms' AS source, request_key, processing_date, fetched_at, payload
-    FROM submission_payloads
-    UNION ALL SELECT 'company_facts', request_key, processing_date, fetched_at, payload
-    FROM fact_payloads
-    UNION ALL SELECT 'alpha_vantage', request_key, processing_date, fetched_at, payload
-    FROM price_payloads
-"""
-
-_STRUCTURE_OK_SQL = """
-    coalesce(CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN
-        CASE source
-            WHEN 'company_forms' THEN json_type(payload, '$.filings') = 'OBJECT'
-            WHEN 'company_facts' THEN json_type(payload, '$.facts') = 'OBJECT'
-            ELSE json_type(payload, '$."Meta Data"') = 'OBJECT'
-                 AND json_type(payload, '$."Time Series (Daily)"') = 'OBJECT'
-        END END, false)
-"""
 
 BRONZE_VOLUME_REPORT_SQL = f"""
-WITH p AS ({_PAYLOADS_SQL})
+WITH p AS ({PAYLOADS_SQL})
 SELECT source, processing_date, count(*) AS fetch_rows,
        count(DISTINCT request_key) AS distinct_keys,
        CAST(sum(strlen(payload)) AS BIGINT) AS payload_bytes,
@@ -332,25 +316,12 @@ FROM p GROUP BY source, processing_date
 """
 
 SHAPE_CHECK_PAYLOADS_SQL = f"""
-WITH p AS ({_PAYLOADS_SQL}), c AS (SELECT *, {_STRUCTURE_OK_SQL} AS ok FROM p)
+WITH p AS ({PAYLOADS_SQL}), c AS (SELECT *, {STRUCTURE_OK_SQL} AS ok FROM p)
 SELECT source, request_key, processing_date, fetched_at, ok AS is_valid,
        CASE WHEN NOT ok THEN 'INVALID_JSON_STRUCTURE' END AS reason_error
 FROM c
 """
 
-INGEST_OUTCOMES_SQL = f"""
-WITH p AS ({_PAYLOADS_SQL}),
-latest AS (
-    SELECT * FROM p
-    QUALIFY row_number() OVER (PARTITION BY source, processing_date, request_key
-                               ORDER BY fetched_at DESC, payload DESC) = 1),
-c AS (SELECT *, {_STRUCTURE_OK_SQL} AS ok FROM latest)
-SELECT source, processing_date, request_key, fetched_at,
-       CASE WHEN ok THEN 'bronze' ELSE 'dlq' END AS destination,
-       CASE WHEN NOT ok THEN 'INVALID_JSON_STRUCTURE' END AS reason_error
-FROM c
-"""
-
 
 def ingest_source_sql(source: str) -> str:
     """Reference SQL of one source's landing report."""
@@ -365,7 +336,7 @@ GROUP BY processing_date, source, reason_error
 """
 
 APPROX_TOP_REQUEST_KEYS_SQL = f"""
-WITH p AS ({_PAYLOADS_SQL}),
+WITH p AS ({PAYLOADS_SQL}),
 c AS (SELECT source, request_key, count(*) AS fetches FROM p GROUP BY source, request_key),
 t AS (SELECT source, sum(fetches) AS n FROM c GROUP BY source)
 SELECT source, request_key, fetches, fetches / n AS share
@@ -375,7 +346,7 @@ FROM c JOIN t USING (source) WHERE fetches >= 0.01 * n
 BRONZE_FETCH_HISTORY_SQL = f"""
 SELECT DISTINCT source, request_key, processing_date, fetched_at,
        strftime(timezone('Europe/Warsaw', fetched_at), '%Y%m%d_%H%M%S') AS fetch_label, payload
-FROM ({_PAYLOADS_SQL})
+FROM ({PAYLOADS_SQL})
 """
 
 FLATTEN_TICKER_DIRECTORY_SQL = """
@@ -500,3 +471,4 @@ SELECT e.processing_date, e.source, e.request_key,
 FROM expected e LEFT JOIN status USING (processing_date, source, request_key)
 WHERE NOT coalesce(status.landed, false)
 """
+

@@ -113,3 +113,49 @@ def union_payloads(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f.select(*PAYLOAD_COLUMNS))
     return out
+
+
+# ------------------------------------------------------------ reference SQL
+# DuckDB statements of the payload selection above, over the payload tables
+# registered under their names; the report statements build on them.
+
+PAYLOADS_SQL = """
+    SELECT 'company_forms' AS source, request_key, processing_date, fetched_at, payload
+    FROM submission_payloads
+    UNION ALL SELECT 'company_facts', request_key, processing_date, fetched_at, payload
+    FROM fact_payloads
+    UNION ALL SELECT 'alpha_vantage', request_key, processing_date, fetched_at, payload
+    FROM price_payloads
+"""
+
+STRUCTURE_OK_SQL = """
+    coalesce(CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN
+        CASE source
+            WHEN 'company_forms' THEN json_type(payload, '$.filings') = 'OBJECT'
+            WHEN 'company_facts' THEN json_type(payload, '$.facts') = 'OBJECT'
+            ELSE json_type(payload, '$."Meta Data"') = 'OBJECT'
+                 AND json_type(payload, '$."Time Series (Daily)"') = 'OBJECT'
+        END END, false)
+"""
+
+INGEST_OUTCOMES_SQL = f"""
+WITH p AS ({PAYLOADS_SQL}),
+latest AS (
+    SELECT * FROM p
+    QUALIFY row_number() OVER (PARTITION BY source, processing_date, request_key
+                               ORDER BY fetched_at DESC, payload DESC) = 1),
+c AS (SELECT *, {STRUCTURE_OK_SQL} AS ok FROM latest)
+SELECT source, processing_date, request_key, fetched_at,
+       CASE WHEN ok THEN 'bronze' ELSE 'dlq' END AS destination,
+       CASE WHEN NOT ok THEN 'INVALID_JSON_STRUCTURE' END AS reason_error
+FROM c
+"""
+
+VALID_BODIES_SQL = f"""
+WITH p AS ({PAYLOADS_SQL}),
+latest AS (
+    SELECT * FROM p
+    QUALIFY row_number() OVER (PARTITION BY source, processing_date, request_key
+                               ORDER BY fetched_at DESC, payload DESC) = 1)
+SELECT * FROM latest WHERE {STRUCTURE_OK_SQL}
+"""

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from ledgerline.plans import dimensions, ingest, reports
+from ledgerline.plans import dimensions, facts, ingest, prices, reports
 
 CASES = {
     "row_counts": (reports.row_counts, reports.ROW_COUNTS_SQL),
@@ -47,6 +47,8 @@ CASES = {
     "missing_sources_report": (reports.missing_sources_report, reports.MISSING_SOURCES_REPORT_SQL),
     "filing_history_changes": (dimensions.filing_history_changes,
                                dimensions.FILING_HISTORY_CHANGES_SQL),
+    "company_profiles": (facts.company_profiles, facts.COMPANY_PROFILES_SQL),
+    "price_bar_on_date": (prices.price_bar_on_date, prices.PRICE_BAR_ON_DATE_SQL),
 }
 
 WRITES = {"bronze_fetch_history", "ingest_ticker_directory", "ingest_company_forms",
