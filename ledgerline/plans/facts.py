@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.columns import digits_to_long
+from ledgerline.functions.columns import digits_to_long, strict_date
 from ledgerline.operators.flatten import (
     company_profile, concept_label, concept_unit_values, exact_decimal, fact_observations,
     fact_root, flatten_recent_filings, taxonomy_concepts, ALL_FORM_ARRAYS)
@@ -211,3 +211,22 @@ SELECT processing_date, request_key,
        json_extract_string(payload, '$.exchanges[0]') AS exchange
 FROM ({_valid_bodies_sql('company_forms')})
 """
+
+
+def filing_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from period end (report date) to filing date per company and
+    form type in the latest batch's valid filings, to spot late filers.
+    Filings whose dates are not both real yyyy-MM-dd dates are left out;
+    each filing counts once however often it is listed."""
+    tables = SourceTables(spark, tables_dir)
+    forms = NullGate.valid(source_silver_rows(tables, "company_forms"))
+    latest = tables.submission_payloads.agg(F.max("processing_date")).collect()[0][0]
+    filings = forms.where(F.col("processing_date") == F.lit(latest)).select(
+        digits_to_long("cik").alias("cik"), F.col("accessionNumber").alias("accession_number"),
+        F.col("form").alias("form_type"), strict_date("filingDate").alias("filed"),
+        strict_date("reportDate").alias("period_end")).where(
+        F.col("filed").isNotNull() & F.col("period_end").isNotNull()).distinct()
+    lag = F.datediff("filed", "period_end")
+    return filings.groupBy("cik", "form_type").agg(
+        F.count("*").alias("filings"), F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"))

@@ -52,6 +52,7 @@ PURE = {
     "market_value_daily": market.market_value_daily,
     "price_fact_alignment": market.price_fact_alignment,
     "filing_history_changes": dimensions.filing_history_changes,
+    "filing_lag_report": facts.filing_lag_report,
 }
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",

@@ -399,3 +399,21 @@ def test_price_fact_alignment(spark, tables_dir):
             expected[(cik, r["fact_name"], r["unit_name"], r["start"], r["end"], r["val"], r["accn"],
                       symbol, a, b, ret)] += 1
     assert _bag(market.price_fact_alignment(spark, tables_dir)) == expected
+
+
+def test_filing_lag_report(spark, tables_dir):
+    latest = max(r["processing_date"] for r in ref.read(tables_dir, "submission_payloads"))
+    filings = {(ref.digits(r["cik"]), r["accessionNumber"], r["form"], ref.iso(r["filingDate"]),
+                ref.iso(r["reportDate"]))
+               for r in ref.form_rows(tables_dir)
+               if r["error_reason"] is None and r["processing_date"] == latest}
+    lags = defaultdict(list)
+    for cik, _, form, filed, end in filings:
+        if filed is not None and end is not None:
+            lags[(cik, form)].append((filed - end).days)
+    expected = {k: (len(v), sum(v) / len(v), max(v)) for k, v in lags.items()}
+    got = {(r.cik, r.form_type): (r.filings, r.avg_lag_days, r.max_lag_days)
+           for r in facts.filing_lag_report(spark, tables_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, (n, avg, mx) in expected.items():
+        assert got[k][0] == n and abs(got[k][1] - avg) < 1e-9 and got[k][2] == mx
