@@ -230,3 +230,19 @@ def filing_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filings.groupBy("cik", "form_type").agg(
         F.count("*").alias("filings"), F.avg(lag).alias("avg_lag_days"),
         F.max(lag).alias("max_lag_days"))
+
+
+def fact_growth_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year growth of each company's annual values per concept
+    and unit, from the annual panel: the change against the value of the
+    immediately preceding calendar year (null when that year is missing or
+    its value is zero).  Each window group is one company's series."""
+    panel = annual_fact_panel(spark, tables_dir)
+    w = Window.partitionBy("cik", "fact_name", "unit_name").orderBy("calendar_year")
+    prev = F.lag(F.struct("calendar_year", "val")).over(w)
+    rows = panel.select("cik", "fact_name", "unit_name", "calendar_year", "val", prev.alias("p"))
+    consecutive = F.col("p.calendar_year") == F.col("calendar_year") - 1
+    prev_val = F.when(consecutive, F.col("p.val"))
+    growth = F.when(prev_val != 0, F.col("val").cast("double") / prev_val.cast("double") - 1)
+    return rows.select("cik", "fact_name", "unit_name", "calendar_year", "val",
+                       prev_val.alias("previous_val"), growth.alias("growth"))

@@ -53,6 +53,7 @@ PURE = {
     "price_fact_alignment": market.price_fact_alignment,
     "filing_history_changes": dimensions.filing_history_changes,
     "filing_lag_report": facts.filing_lag_report,
+    "fact_growth_rates": facts.fact_growth_rates,
 }
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",

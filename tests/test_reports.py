@@ -417,3 +417,20 @@ def test_filing_lag_report(spark, tables_dir):
     assert got.keys() == expected.keys()
     for k, (n, avg, mx) in expected.items():
         assert got[k][0] == n and abs(got[k][1] - avg) < 1e-9 and got[k][2] == mx
+
+
+def test_fact_growth_rates(spark, tables_dir):
+    panel = {(r.cik, r.fact_name, r.unit_name, r.calendar_year): r.val
+             for r in facts.annual_fact_panel(spark, tables_dir).collect()}
+    expected = {}
+    for (cik, name, unit, year), val in panel.items():
+        prev = panel.get((cik, name, unit, year - 1))
+        growth = None if prev in (None, 0) else float(val) / float(prev) - 1
+        expected[(cik, name, unit, year)] = (val, prev, growth)
+    got = {(r.cik, r.fact_name, r.unit_name, r.calendar_year): (r.val, r.previous_val, r.growth)
+           for r in facts.fact_growth_rates(spark, tables_dir).collect()}
+    assert got.keys() == expected.keys()
+    for k, (val, prev, growth) in expected.items():
+        assert got[k][:2] == (val, prev)
+        assert (got[k][2] is None) == (growth is None)
+        assert growth is None or abs(got[k][2] - growth) < 1e-9
