@@ -21,6 +21,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerline.llm.rows import broadcast_if_small, table_of, utf8
 from ledgerline.session import checkpoint_root, materialize
@@ -145,15 +146,26 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     """``pages`` (id, uri, payload) with refers_to: null for the first record
     of each payload, that record's id for the others.
 
-    First is the smallest id, null last; of repeated ids only one row is first.
-    Only payloads that occur twice are joined back, so pages stay where they are.
+    First is the smallest id, null last; of rows that repeat it only one is
+    first.  Only payloads that occur twice are joined back, so pages stay where
+    they are.
     """
-    numbered = pages.withColumn("_row", F.monotonically_increasing_id()).withColumn("_sha", F.sha1("payload"))
-    first = (numbered.groupBy("_sha").agg(F.min(F.struct(F.col("id").isNull(), "id", "_row")).alias("_first"), F.count("*").alias("n"))
-             .where("n > 1").select(F.col("_sha").alias("_same"), "_first"))
-    return (numbered.join(broadcast_if_small(materialize(first)), F.col("_sha") == F.col("_same"), "left")
-            .withColumn("refers_to", F.when(F.col("_first._row") != F.col("_row"), F.coalesce(F.col("_first.id").cast("string"), F.lit(""))))
-            .select("id", "uri", "payload", "refers_to"))
+    hashed = pages.withColumn("_sha", F.sha1("payload"))
+    first = materialize(
+        hashed.groupBy("_sha", "id").agg(F.count("*").alias("n"))
+        .groupBy("_sha").agg(F.min(F.struct(F.col("id").isNull(), "id", "n")).alias("_first"), F.sum("n").alias("n"))
+        .where("n > 1").select(F.col("_sha").alias("_same"), "_first"))
+    names = ["id", "uri", "payload", "refers_to"]
+    own = F.col("id").eqNullSafe(F.col("_first.id"))
+    name = F.coalesce(F.col("_first.id").cast("string"), F.lit(""))
+    marked = hashed.join(broadcast_if_small(first), F.col("_sha") == F.col("_same"), "left").withColumn(
+        "refers_to", F.when(F.col("_same").isNotNull() & ~own, name))
+    if first.where("_first.n > 1").isEmpty():
+        return marked.select(names)
+    repeated = F.coalesce(own & (F.col("_first.n") > 1), F.lit(False))
+    nth = F.row_number().over(Window.partitionBy("_sha").orderBy("uri"))
+    return marked.where(~repeated).select(names).union(
+        marked.where(repeated).withColumn("refers_to", F.when(nth > 1, name)).select(names))
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
