@@ -4,18 +4,21 @@ Merging pairs in rank order gives every prefix of a word one encoding, whose
 last token is therefore unique.  An automaton over the vocabulary reports the
 tokens that end at each position; the one that is compatible with the last
 token of the prefix before it is that position's last token.  Following these
-back from the end gives the ids.
+back from the end gives the ids.  Words go in sorted order, so that one that
+begins like the word before it starts from what is known of that beginning.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +28,12 @@ from ledgerline.llm.rows import utf8
 #: The split of byte-level vocabularies: contractions, letters, numbers, other
 #: signs, each with a space before it, and white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space before a sign always starts a new piece, so texts part there first.
-PHRASE = re.compile(r" (?=\S)")
+#: A space before a sign starts a new piece, so texts part there first, unless
+#: they hold a space that white space or the end follows.
 PHRASE_GAP = re.compile(r" (?:\s|\Z)")
-CACHED_PIECES = 600_000
-CACHED_PAIRS = 2_000_000
+CACHED_PIECES = 250_000
+CACHED_PAIRS = 500_000
+TOGETHER = 2000
 
 
 def byte_letters() -> dict[str, int]:
@@ -49,12 +53,11 @@ class BytePairCodec:
         tokens = {t: bytes(letters[c] for c in t) for t in model["vocab"]}
         specials = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.bytes_of = [b""] * (max([*model["vocab"].values(), *specials.values()]) + 1)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._tokens = {tokens[t].decode("latin-1"): n for t, n in model["vocab"].items() if t not in specials}
+        self._beginnings = {t[:k] for t in self._tokens for k in range(len(t) + 1)}
+        self._steps: dict[str, tuple[str, list[tuple[int, int]]]] = {}
         for token, number in model["vocab"].items():
-            if token not in specials:
-                self._automaton.add_word(tokens[token].decode("latin-1"), number)
             self.bytes_of[number] = tokens[token]
-        self._automaton.make_automaton()
         for content, number in specials.items():
             self.bytes_of[number] = content.encode()
         self._specials = specials
@@ -97,57 +100,97 @@ class BytePairCodec:
             self._compatible[a, b] = known
         return known
 
-    def encode_piece(self, piece: str) -> list[int]:
-        text = piece.encode().decode("latin-1")
-        last, sizes, known = [-1] * (len(text) + 1), self._sizes, self._compatible
-        for end, token in self._automaton.iter(text):
-            end += 1
-            if last[end] < 0:
-                start = end - sizes[token]
-                if start:
-                    pair = last[start], token
-                    fits = known.get(pair)
-                    if not (self.compatible(*pair) if fits is None else fits):
-                        continue
-                last[end] = token
-        ids, at = [], len(text)
-        while at:
-            ids.append(last[at])
-            at -= sizes[last[at]]
-        return ids[::-1]
-
-    def _piece(self, piece: str) -> bytes:
-        known = self._pieces.get(piece)
-        if known is None:
-            known = np.array(self.encode_piece(piece), np.int32).tobytes()
-            if len(self._pieces) >= CACHED_PIECES:
-                self._pieces.clear()
-            if len(piece) < 64:
-                self._pieces[piece] = known
-        return known
-
-    def _phrase(self, phrase: str) -> bytes:
-        if phrase[1:].isalpha():  # a space or letter, then letters: one piece
-            return self._piece(phrase)
-        if phrase[1:-1].isalpha() and phrase[-1] in ",.":
-            return self._piece(phrase[:-1]) + self._piece(phrase[-1])
-        return b"".join(map(self._piece, SPLIT.findall(phrase)))
-
-    def _plain(self, text: str) -> bytes:
-        if not text:
-            return b""
-        first, *rest = text.split(" ") if PHRASE_GAP.search(text) is None else PHRASE.split(text)
-        known, phrase = self._pieces.get, self._phrase
-        return b"".join([b"".join(map(self._piece, SPLIT.findall(first))),
-                         *[known(p) or phrase(p) for p in [" " + r for r in rest]]])
+    def _step(self, read: str) -> tuple[str, list[tuple[int, int]]]:
+        """The automaton after reading ``read``: its longest ending that begins
+        a token, and the tokens that end here as (length, id), longest first."""
+        state = next(read[k:] for k in range(len(read) + 1) if read[k:] in self._beginnings)
+        ends = [(len(state) - k, self._tokens[state[k:]]) for k in range(len(state)) if state[k:] in self._tokens]
+        if len(self._steps) >= CACHED_PAIRS:
+            self._steps.clear()
+        self._steps[read] = state, ends
+        return state, ends
+
+    def _encode_sorted(self, pieces: list[str]) -> Iterator[bytes]:
+        """The ids of each piece, as packed integers."""
+        sizes, fit, steps = self._sizes, self._compatible, self._steps
+        before, last, states = "", [-1], [""]
+        for piece in pieces:
+            text = piece.encode().decode("latin-1")
+            shared = min(len(before), len(text))
+            while before[:shared] != text[:shared]:
+                shared -= 1
+            del last[shared + 1:], states[shared + 1:]
+            state = states[shared]
+            for end in range(shared + 1, len(text) + 1):
+                read = state + text[end - 1]
+                state, ends = steps.get(read) or self._step(read)
+                for size, token in ends:
+                    if size == end:
+                        break
+                    pair = last[end - size], token
+                    fits = fit.get(pair)
+                    if self.compatible(*pair) if fits is None else fits:
+                        break
+                last.append(token)
+                states.append(state)
+            ids, at = [], len(text)
+            while at:
+                ids.append(last[at])
+                at -= sizes[last[at]]
+            before = text
+            yield array("i", ids[::-1]).tobytes()
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Encode the pieces that aren't known yet."""
+        if len(self._pieces) >= CACHED_PIECES:
+            self._pieces.clear()
+        new = sorted(pieces - self._pieces.keys())
+        self._pieces.update(zip(new, self._encode_sorted(new), strict=True))
+
+    @staticmethod
+    def _split(phrase: str) -> str | list[str]:
+        """The pieces of a phrase that begins with a space, or its only one."""
+        if phrase[1:].isalpha():
+            return phrase
+        if phrase[-1] in ",." and phrase[1:-1].isalpha():
+            return [phrase[:-1], phrase[-1]]
+        return SPLIT.findall(phrase)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text; strings of added tokens get their own id."""
-        out, at = [], 0
+        parts, at = [], 0
         for match in self._special.finditer(text) if self._special else ():
-            out += [self._plain(text[at:match.start()]), np.int32(self._specials[match[0]]).tobytes()]
+            parts += [*SPLIT.findall(text[at:match.start()]), self._specials[match[0]]]
             at = match.end()
-        return np.frombuffer(b"".join([*out, self._plain(text[at:])]), np.int32)
+        parts += SPLIT.findall(text[at:])
+        self._learn({p for p in parts if isinstance(p, str)})
+        return np.frombuffer(b"".join([
+            self._pieces[p] if isinstance(p, str) else array("i", [p]).tobytes() for p in parts]), np.int32)
+
+    def encode_all(self, texts: list[str]) -> pa.ListArray:
+        """The ids of many texts.  Their phrases are numbered first, and each
+        different one is put together once."""
+        plain = [i for i, t in enumerate(texts) if "\0" not in t and not PHRASE_GAP.search(t)
+                 and not (self._special and self._special.search(t))]
+        # a zero marks the phrase that begins a text and has no space before it
+        phrases = pc.split_pattern(pa.array(["\0" + texts[i] for i in plain], pa.large_string()), " ")
+        numbered = phrases.values.dictionary_encode()
+        numbers, ends = numbered.indices.to_numpy(), phrases.offsets.to_numpy()
+        pieces = [SPLIT.findall(p[1:]) if p[:1] == "\0" else self._split(" " + p) for p in numbered.dictionary.to_pylist()]
+        self._learn({p for p in pieces if type(p) is str}.union(*[p for p in pieces if type(p) is list]))
+        known = self._pieces
+        ids = [known[p] if type(p) is str else b"".join([known[x] for x in p]) for p in pieces]
+        del pieces
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.int32)
+        found: list[np.ndarray | None] = [None] * len(texts)
+        for i, start, end in zip(plain, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            own = numbers[start:end]
+            length = sizes[own]
+            found[i] = flat[np.repeat(starts[own] - np.cumsum(length) + length, length) + np.arange(length.sum())]
+        found = [self.encode(t) if f is None else f for t, f in zip(texts, found, strict=True)]
+        offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, added tokens included."""
@@ -172,10 +215,10 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        encode = codec(definition.value).encode
-        found = [encode(t.decode("utf-8", "replace")) for t in texts.to_pylist()]
-        offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *found]))
+        encode = codec(definition.value).encode_all
+        return pa.concat_arrays([
+            encode([t.decode("utf-8", "replace") for t in texts[at:at + TOGETHER].to_pylist()])
+            for at in range(0, max(len(texts), 1), TOGETHER)])
 
     return docs.select(*[c for c in docs.columns if c != "ids"], ids(utf8("text")).alias("ids"))
 
@@ -186,7 +229,8 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def text(ids: pa.Array) -> pa.Array:
-        decode = codec(definition.value).decode
-        return pa.array([decode(i or ()) for i in ids.to_pylist()], pa.string())
+        decode, numbers = codec(definition.value).decode, ids.values.to_numpy(zero_copy_only=False)
+        ends = ids.offsets.to_numpy()
+        return pa.array([decode(numbers[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
     return encoded.select(*[c for c in encoded.columns if c != "decoded"], text("ids").alias("decoded"))
