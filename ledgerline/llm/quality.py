@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.rows import broadcast_if_small, per_text, utf8
+from ledgerline.llm.rows import broadcast_if_small, utf8
 
 ASCII = 128
 SYMBOLS = 160
@@ -44,8 +44,8 @@ def count_trigrams(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS ** 3, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                grams, n = np.unique(trigrams(text), return_counts=True)
+            for text in batch.column(0):
+                grams, n = np.unique(trigrams(text.as_py()), return_counts=True)
                 total[grams] += n
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], schema=schema)
@@ -95,13 +95,14 @@ class QualityModel:
         chars; scored where the documents are read, without a shuffle."""
         table = self._table
 
-        @F.pandas_udf("surprise double, chars long")
-        def measure(texts):
-            import pandas as pd
-
-            found = [trigrams(text) for text in texts]
-            return pd.DataFrame({"surprise": [float(table.value[g].sum(dtype=np.float64)) for g in found],
-                                 "chars": [len(g) for g in found]})
+        @F.arrow_udf("surprise double, chars long")
+        def measure(texts: pa.Array) -> pa.Array:
+            surprise, chars = [], []
+            for text in texts:
+                grams = trigrams(text.as_py())
+                surprise.append(float(table.value[grams].sum(dtype=np.float64)))
+                chars.append(len(grams))
+            return pa.StructArray.from_arrays([pa.array(surprise, pa.float64()), pa.array(chars, pa.int64())], ["surprise", "chars"])
 
         return docs.select(*keep, measure(utf8("text")).alias("_m")).select(*keep, "_m.surprise", "_m.chars")
 
