@@ -9,7 +9,6 @@ model of the strings' format.
 from __future__ import annotations
 
 import math
-from collections import deque
 
 UNSEEN = math.log(1e-5)
 
@@ -74,24 +73,20 @@ class FormatAutomaton:
                 else:
                     self.next[into][char] = [state, count]
 
+    def _open_edge(self, kept: dict[int, None]) -> tuple[int, str] | None:
+        """The first edge that leads from the kept states into the tree."""
+        return next(((s, c) for s in kept for c, step in sorted(self.next[s].items()) if step[0] not in kept), None)
+
     def _merge_states(self) -> None:
-        kept, edge = [0], deque((0, char) for char in sorted(self.next[0]))
-        settled = {0}
-        while edge:
-            source, char = edge.popleft()
-            step = self.next[source][char]
-            if step[0] in settled:
-                continue
-            for state in kept:
-                if self._agree(state, step[0]):
-                    old, step[0] = step[0], state
-                    self._fold(state, old)
-                    edge.extend((state, c) for c, s in sorted(self.next[state].items()) if s[0] not in settled)
-                    break
+        kept = {0: None}
+        while edge := self._open_edge(kept):
+            step = self.next[edge[0]][edge[1]]
+            alike = next((state for state in kept if self._agree(state, step[0])), None)
+            if alike is None:
+                kept[step[0]] = None
             else:
-                kept.append(step[0])
-                settled.add(step[0])
-                edge.extend((step[0], c) for c in sorted(self.next[step[0]]))
+                old, step[0] = step[0], alike
+                self._fold(alike, old)
         number = {state: i for i, state in enumerate(kept)}
         self.visits, self.endings = [self.visits[s] for s in kept], [self.endings[s] for s in kept]
         self.next = [{c: [number[s], n] for c, (s, n) in self.next[k].items()} for k in kept]

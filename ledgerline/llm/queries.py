@@ -76,7 +76,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     mixed = mixing.mix_sources(docs, mixing.cyclic_schedule(docs))
     return (mixed.select("doc_id", "size", "source_size", "target", "taken",
                          F.try_element_at("positions", F.lit(1)).alias("position"))
-            .repartitionByRange("position").sortWithinPartitions("position"))
+            .repartitionByRange("position", "doc_id").sortWithinPartitions("position"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

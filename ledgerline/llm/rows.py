@@ -34,7 +34,7 @@ def per_text(measure: Callable[[bytes], tuple], schema: pa.Schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [measure(text) for text in batch.column(1).to_pylist()]
+            found = [measure(text.as_py()) for text in batch.column(1)]
             columns = list(zip(*found, strict=True)) or [()] * (len(schema) - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).cast(schema[0].type)]

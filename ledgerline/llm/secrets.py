@@ -105,11 +105,10 @@ def scan_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = N
                 learned.append({"kind": kind, "start": start, "end": end})
         return [{"kind": kind, "start": a, "end": b} for a, b, kind, _ in known], learned
 
-    @F.pandas_udf(f"patterns {SPANS_SQL}, learned {SPANS_SQL}")
-    def scan(texts):
-        import pandas as pd
-
-        return pd.DataFrame([spans(t) for t in texts], columns=["patterns", "learned"])
+    @F.arrow_udf(f"patterns {SPANS_SQL}, learned {SPANS_SQL}")
+    def scan(texts: pa.Array) -> pa.Array:
+        found = [spans(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], SPANS) for i in (0, 1)], ["patterns", "learned"])
 
     names = [c for c in docs.columns if c not in ("patterns", "learned")]
     return docs.select(*names, scan(utf8("text")).alias("_found")).select(*names, "_found.patterns", "_found.learned")

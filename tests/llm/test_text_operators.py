@@ -219,3 +219,16 @@ def test_turns_survive_formatting(spark):
     assert digests[4].turns_sha256 == hashlib.sha256(b"user\n\nassistant\nb\n").hexdigest()
     assert [digests[k].in_order for k in (1, 2, 3, 4)] == [True, False, False, True]
     assert chat.format_conversations(data.limit(0)).count() == 0
+
+
+def test_automata_of_many_formats_are_complete():
+    from ledgerline.llm.automata import FormatAutomaton
+
+    rng = random.Random(1)
+    alphabets = ["0123456789abcdef", "ABCDEFGH23", "xyz=."]
+    for size in (1, 5, 300):
+        examples = ["pre" * rng.randrange(3) + "".join(rng.choice(a) for _ in range(rng.choice([4, 9, 18])))
+                    for a in alphabets for _ in range(size)]
+        automaton = FormatAutomaton(examples)
+        assert len(automaton.visits) < 60 or size == 1
+        assert all(automaton.log_likelihood(e) > automaton.log_likelihood("!" * len(e)) for e in examples)
