@@ -7,8 +7,6 @@ from ledgerline.functions.columns import (
     digits_to_long,
     fetch_label,
     first_failing,
-    is_iso_date,
-    null_rules,
     pad_cik,
     strict_date,
     to_double,
@@ -17,5 +15,5 @@ from ledgerline.functions.columns import (
 
 __all__ = [
     "OPEN_END", "amendment_flag", "check_processing_date", "digits_to_long", "fetch_label",
-    "first_failing", "is_iso_date", "null_rules", "pad_cik", "strict_date", "to_double", "to_long",
+    "first_failing", "pad_cik", "strict_date", "to_double", "to_long",
 ]

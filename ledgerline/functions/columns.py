@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 OPEN_END = _dt.date(9999, 12, 31)
 
 # The ISO calendar-date shape accepted for dates: four digits, two, two.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Time zone of the path-safe fetch labels, and their layout.
 FETCH_LABEL_ZONE = "Europe/Warsaw"
@@ -35,7 +35,7 @@ def digits_to_long(c: str | Column) -> Column:
     """Read text made only of ASCII digits as a long; anything else (signs,
     spaces, decimals, overflow) is null."""
     c = col(c)
-    return F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
 
 
 def amendment_flag(form: str | Column) -> Column:
@@ -51,12 +51,6 @@ def strict_date(c: str | Column) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")).cast("date"))
 
 
-def is_iso_date(c: str | Column) -> Column:
-    """True when the text is a real yyyy-MM-dd calendar date (null for null)."""
-    c = col(c)
-    return F.when(c.isNull(), F.lit(None)).otherwise(strict_date(c).isNotNull())
-
-
 def to_double(c: str | Column) -> Column:
     return col(c).try_cast("double")
 
@@ -80,11 +74,6 @@ def first_failing(rules: list[tuple[Column, str]]) -> Column:
     return F.coalesce(*[F.when(cond, F.lit(reason)) for cond, reason in rules])
 
 
-def null_rules(columns: list[str], template: str) -> list[tuple[Column, str]]:
-    """Null-check rules in order, the reason formatted from ``template``."""
-    return [(F.col(f"`{c}`").isNull(), template.format(c)) for c in columns]
-
-
 _ISO_ARG = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 

@@ -58,18 +58,22 @@ def fact_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.struct("filed", "accn", "val")).alias("first"),
         F.max(F.struct("filed", "accn", "val")).alias("last"),
         F.count_distinct("val").alias("distinct_values"))
+    # Subtracting two decimal(38,9) drops the ninth digit; one digit less in
+    # front keeps it, and only values that need all 29 digits go the other way.
+    last, first = F.col("last.val"), F.col("first.val")
+    change = F.coalesce(
+        last.try_cast("decimal(37,9)") - first.try_cast("decimal(37,9)"), (last - first).try_cast("decimal(38,9)"))
     return agg.where("distinct_values > 1").select(
         *PERIOD_KEY, F.col("first.val").alias("first_val"), F.col("first.accn").alias("first_accn"),
         F.col("last.val").alias("last_val"), F.col("last.accn").alias("last_accn"),
-        "distinct_values", (F.col("last.val") - F.col("first.val")).cast("decimal(38,9)")
-        .alias("change"))
+        "distinct_values", change.alias("change"))
 
 
 def annual_fact_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company x concept x calendar-year values from observations framed
     exactly 'CY' plus four digits."""
     facts = latest_valid_facts(SourceTables(spark, tables_dir)).where(
-        F.col("frame").rlike("^CY[0-9]{4}$"))
+        F.col("frame").rlike(r"^CY[0-9]{4}\z"))
     year = F.substring("frame", 3, 4).cast("int").alias("calendar_year")
     return facts.groupBy("cik", "fact_name", "unit_name", year).agg(
         F.max(F.struct("filed", "accn", "val")).alias("b")).select(

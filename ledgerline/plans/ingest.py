@@ -41,7 +41,7 @@ def ingest_dlq_path(wh: Warehouse, source: str) -> str:
 
 
 LANDING_SCHEMA = ("source string, request_key string, fetched_at timestamp, payload string, "
-                  "reason_error string")
+                  "reason_error string, raw_data string")
 
 
 def land_payloads(wh: Warehouse, payloads: DataFrame, source: str) -> DataFrame:
@@ -75,11 +75,13 @@ def land_tagged(wh: Warehouse, tagged: DataFrame, source: str) -> DataFrame:
     bodies to the bronze batch and the rest, with their reason, to the
     dead-letter table, both replacing the dates they cover.  The dates each
     destination received are observed during that same write, so no fetch
-    is cached or read twice; a processed date left without rows in a
-    destination gets an empty partition there, so nothing of an earlier run
-    of that date survives.  Returns the report of what was stored."""
+    is cached or read twice.  A destination without rows for a date gets no
+    partition; one that an earlier run of that date left there is emptied.
+    Dead letters keep the body as ``raw_data``, bronze rows as ``payload``.
+    Returns the report of what was stored."""
     rows = tagged.select(
-        "source", "request_key", "fetched_at", "payload", "reason_error",
+        "source", "request_key", "fetched_at", F.when(F.col("is_valid"), F.col("payload")).alias("payload"),
+        "reason_error", F.when(~F.col("is_valid"), F.col("payload")).alias("raw_data"),
         F.when(F.col("is_valid"), F.lit("bronze")).otherwise(F.lit("dlq")).alias("destination"),
         "processing_date")
     seen = Observation(f"landing {source}")
@@ -99,9 +101,10 @@ def land_tagged(wh: Warehouse, tagged: DataFrame, source: str) -> DataFrame:
     empty = wh.spark.createDataFrame([], LANDING_SCHEMA)
     for destination, have in written.items():
         for d in dates:
-            if d not in have:
+            partition = f"destination={destination}", f"processing_date={d.isoformat()}"
+            if d not in have and wh.exists(*landing_parts(source), *partition):
                 empty.write.mode("overwrite").format(wh.fmt).save(
-                    f"{path}/destination={destination}/processing_date={d.isoformat()}")
+                    "/".join([path, *partition]))
     return ingest_report(wh, source, dates)
 
 

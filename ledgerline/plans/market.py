@@ -64,7 +64,8 @@ def filing_price_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cik", "accession_number", "form_type", "filing_date", "symbol",
         F.col("event.date").alias("event_date"), F.col("event.prev_close").alias("prev_close"),
         F.col("event.close").alias("event_close"),
-        (F.col("event.close") / F.col("event.prev_close") - 1).alias("reaction"))
+        F.when(F.col("event.prev_close") != 0, F.col("event.close") / F.col("event.prev_close") - 1)
+        .alias("reaction"))
 
 
 SHARES_CONCEPT = ("dei", "EntityCommonStockSharesOutstanding", "shares")
@@ -84,7 +85,7 @@ def market_value_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                         exact_decimal(F.col("o.val")).alias("val")).where(
         F.col("cik").isNotNull() & F.col("end").isNotNull() & F.col("val").isNotNull())
     per_cik = shares.groupBy("cik").agg(F.max(F.struct("end", "val")).alias("b")).select(
-        "cik", F.col("b.val").cast("bigint").alias("shares"))
+        "cik", F.col("b.val").try_cast("bigint").alias("shares"))
     bars = consolidate_bars(valid_price_bars(tables)).select("symbol", "date", "close")
     listed = latest_symbols(tables).join(per_cik, "cik")
     return listed.join(bars, "symbol").select(

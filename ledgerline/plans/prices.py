@@ -43,6 +43,10 @@ def store_consolidated(wh: Warehouse, bars: DataFrame) -> DataFrame:
         merged = bars.select(*cols)
     else:
         stored = stored.select(*cols)
+        # A batch older than the one that supplied a stored bar never changes it.
+        batch = bars.select("symbol", "date", F.col("processing_date").alias("_batch"))
+        newer = stored.join(batch, ["symbol", "date"]).where("processing_date > _batch").select("symbol", "date")
+        bars = bars.join(newer, ["symbol", "date"], "left_anti").select(*cols)
         changed_days = bars.select(*cols).exceptAll(stored).select("date").distinct()
         keep = stored.join(changed_days, "date", "left_semi").join(
             bars.select("symbol", "date"), ["symbol", "date"], "left_anti")

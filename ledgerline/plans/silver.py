@@ -196,7 +196,7 @@ def silver_for_dates(spark: SparkSession, wh: Warehouse, tables: SourceTables,
                      dates: list[_dt.date]) -> list[tuple]:
     """Silver of the three sources for ``dates``, run side by side with one
     write per table; the per-date counts and status of every source.  A
-    failing source is logged and reported missing without stopping the
+    failing source is logged and reported as failed without stopping the
     others."""
     def run(source: str) -> tuple[set, dict]:
         bodies = valid_bodies(tables.payloads(source), source).where(
@@ -210,9 +210,9 @@ def silver_for_dates(spark: SparkSession, wh: Warehouse, tables: SourceTables,
         outcome = outcomes[source]
         if isinstance(outcome, Exception):
             _log(spark, f"silver of {source} failed: {outcome!r}")
-            loaded, counts = set(), {}
-        else:
-            loaded, counts = outcome
+            rows += [(d, source, "failed", 0, 0) for d in dates]
+            continue
+        loaded, counts = outcome
         for d in dates:
             valid, rejected = counts.get(d, (0, 0))
             rows.append((d, source, "loaded" if d in loaded else "missing", valid, rejected))
@@ -246,7 +246,7 @@ def silver_backfill_resume(spark: SparkSession, tables_dir: str,
     """Backfill silver date by date in ascending order, resumable.
 
     A date is marked done only after all its silver and dead-letter writes
-    and its counts are stored; a restart skips done dates and redoes any
+    and its counts are stored and no source failed; a restart skips done dates and redoes any
     other date whole.  Every write replaces the date's partitions, so a
     redone date never duplicates dead-letter rows."""
     wh = Warehouse.for_tables(spark, tables_dir, root)
@@ -260,6 +260,8 @@ def silver_backfill_resume(spark: SparkSession, tables_dir: str,
         stats = silver_for_dates(spark, wh, tables, [d])
         spark.createDataFrame(stats, STATS_SCHEMA).drop("processing_date").write.mode(
             "overwrite").format(wh.fmt).save(wh.path(*base, "_stats", f"processing_date={d.isoformat()}"))
+        if any(status == "failed" for _, _, status, *_ in stats):
+            continue
         spark.createDataFrame([(d,)], "done date").write.mode("overwrite").format(wh.fmt).save(
             wh.path(*base, "_done", f"processing_date={d.isoformat()}"))
     stats = spark.read.format(wh.fmt).load(wh.path(*base, "_stats"))

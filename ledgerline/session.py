@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import threading
 
@@ -45,7 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the setting must name shared storage and is required.  In
     local mode, where one machine is the whole cluster, a fresh folder is
-    taken when the setting is absent and recorded in the session.
+    taken when the setting is absent and used for the rest of the session.
     """
     with _CHECKPOINT_LOCK:  # jobs may ask from several threads at once
         configured = spark.conf.get(CHECKPOINT_CONF, None)
@@ -59,9 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs")
         folder = tempfile.mkdtemp(prefix="ledgerline-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
-        return folder
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir()
 
 
 def default_warehouse_root(spark: SparkSession) -> str:

@@ -102,12 +102,6 @@ class Warehouse:
         df = reader.load(path)
         return df.withColumn(date_col, F.col(date_col).cast("date"))
 
-    def append(self, df: DataFrame, parts: tuple[str, ...], partition_col: str | None = None) -> None:
-        w = df.write.mode("append").format(self.fmt)
-        if partition_col:
-            w = w.partitionBy(partition_col)
-        w.save(self.path(*parts))
-
 
 def merge_by_key(wh: Warehouse, parts: tuple[str, ...], updates: DataFrame, keys: list[str],
                  part_col: str) -> None:
