@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.rows import utf8
+from ledgerline.llm.rows import bound_batches, utf8
 
 #: The split of byte-level vocabularies: contractions, letters, numbers, other
 #: signs, each with a space before it, and white space.
@@ -31,9 +31,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space before a sign starts a new piece, so texts part there first, unless
 #: they hold a space that white space or the end follows.
 PHRASE_GAP = re.compile(r" (?:\s|\Z)")
-CACHED_PIECES = 250_000
+CACHED_PIECES = 400_000
 CACHED_PAIRS = 500_000
-TOGETHER = 2000
 
 
 def byte_letters() -> dict[str, int]:
@@ -54,8 +53,8 @@ class BytePairCodec:
         specials = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
         self.bytes_of = [b""] * (max([*model["vocab"].values(), *specials.values()]) + 1)
         self._tokens = {tokens[t].decode("latin-1"): n for t, n in model["vocab"].items() if t not in specials}
-        self._beginnings = {t[:k] for t in self._tokens for k in range(len(t) + 1)}
-        self._steps: dict[str, tuple[str, list[tuple[int, int]]]] = {}
+        self._states: dict[str, tuple | None] = {t[:k]: None for t in self._tokens for k in range(len(t) + 1)}
+        self._steps: dict[str, tuple[str, tuple[int, ...]]] = {}
         for token, number in model["vocab"].items():
             self.bytes_of[number] = tokens[token]
         for content, number in specials.items():
@@ -100,15 +99,18 @@ class BytePairCodec:
             self._compatible[a, b] = known
         return known
 
-    def _step(self, read: str) -> tuple[str, list[tuple[int, int]]]:
+    def _step(self, read: str) -> tuple[str, tuple[int, ...]]:
         """The automaton after reading ``read``: its longest ending that begins
-        a token, and the tokens that end here as (length, id), longest first."""
-        state = next(read[k:] for k in range(len(read) + 1) if read[k:] in self._beginnings)
-        ends = [(len(state) - k, self._tokens[state[k:]]) for k in range(len(state)) if state[k:] in self._tokens]
+        a token, and the tokens that end here, longest first."""
+        state = next(read[k:] for k in range(len(read) + 1) if read[k:] in self._states)
+        found = self._states[state]
+        if found is None:
+            found = self._states[state] = state, tuple(
+                self._tokens[state[k:]] for k in range(len(state)) if state[k:] in self._tokens)
         if len(self._steps) >= CACHED_PAIRS:
             self._steps.clear()
-        self._steps[read] = state, ends
-        return state, ends
+        self._steps[read] = found
+        return found
 
     def _encode_sorted(self, pieces: list[str]) -> Iterator[bytes]:
         """The ids of each piece, as packed integers."""
@@ -124,10 +126,11 @@ class BytePairCodec:
             for end in range(shared + 1, len(text) + 1):
                 read = state + text[end - 1]
                 state, ends = steps.get(read) or self._step(read)
-                for size, token in ends:
-                    if size == end:
+                for token in ends:
+                    start = end - sizes[token]
+                    if not start:
                         break
-                    pair = last[end - size], token
+                    pair = last[start], token
                     fits = fit.get(pair)
                     if self.compatible(*pair) if fits is None else fits:
                         break
@@ -204,6 +207,7 @@ def codec(definition: str) -> BytePairCodec:
 
 
 def _definition(docs: DataFrame, tokenizer: str):
+    bound_batches(docs)
     with open(tokenizer, encoding="utf-8") as file:  # a vocabulary, so of bounded size
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -216,9 +220,9 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encode = codec(definition.value).encode_all
-        return pa.concat_arrays([
-            encode([t.decode("utf-8", "replace") for t in texts[at:at + TOGETHER].to_pylist()])
-            for at in range(0, max(len(texts), 1), TOGETHER)])
+        found = encode([t.decode("utf-8", "replace") for t in texts.to_pylist()])
+        pa.default_memory_pool().release_unused()  # the process outlives the task
+        return found
 
     return docs.select(*[c for c in docs.columns if c != "ids"], ids(utf8("text")).alias("ids"))
 

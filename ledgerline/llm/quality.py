@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.rows import broadcast_if_small, utf8
+from ledgerline.llm.rows import bound_batches, broadcast_if_small, utf8
 
 ASCII = 128
 SYMBOLS = 160
@@ -125,6 +125,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, spread: float = 6.0) -> Da
     trusted documents takes the quantiles of all.  Null and blank texts score
     as the median and stay, and without any trusted text everything stays.
     """
+    bound_batches(docs)
     spark = docs.sparkSession
     plain = docs.select("doc_id", "lang", "text")
     trusted = trusted_documents(plain, labels)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.sources.tables import SourceTables
 
 BROADCAST_ROWS = 2_000_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,6 +23,14 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def bound_batches(df: DataFrame) -> None:
+    """Hand texts to Python 8 MB at a time in this session, unless it has a
+    setting of its own; Spark's default of 64 MB is held several times over."""
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_SETTING) == "67108864b":
+        conf.set(BATCH_SETTING, "8m")
+
+
 def table_of(columns: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(columns[f.name], f.type) for f in schema], schema=schema)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.automata import FormatAutomaton
-from ledgerline.llm.rows import per_text, utf8
+from ledgerline.llm.rows import bound_batches, per_text, utf8
 from ledgerline.session import materialize
 
 #: (kind, pattern, group that is measured, least characters); letters of an
@@ -89,6 +89,7 @@ def scan_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = N
     by MARGIN a character.  Without ``formats`` they are learned from the
     credentials that the patterns find in ``docs``.  Null texts are empty.
     """
+    bound_batches(docs)
     if formats is None:
         formats = learn_formats(materialize(labelled_values(docs)))
 

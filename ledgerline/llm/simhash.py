@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.llm.components import connected_components, merge_labels
-from ledgerline.llm.rows import broadcast_if_small, per_text, utf8
+from ledgerline.llm.rows import bound_batches, broadcast_if_small, per_text, utf8
 from ledgerline.session import materialize
 
 SEED = 42
@@ -50,6 +50,7 @@ def fingerprint(text: bytes, shingle_words: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """(doc_id, fp) for every row of ``docs`` (doc_id, text)."""
+    bound_batches(docs)
     schema = pa.schema([("doc_id", pa.int64()), ("fp", pa.int64())])
     return docs.select(F.col("doc_id").cast("long"), utf8("text")).mapInArrow(
         per_text(lambda text: (fingerprint(text, shingle_words),), schema), "doc_id long, fp long")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.rows import broadcast_if_small, table_of, utf8
+from ledgerline.llm.rows import bound_batches, broadcast_if_small, table_of, utf8
 from ledgerline.session import checkpoint_root, materialize
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -175,6 +175,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     A task writes as many archives as its rows fill.  Names are new for each
     attempt, and only those of tasks that ended well are returned.
     """
+    bound_batches(pages)
     schema = pa.schema([("name", pa.string()), ("records", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
