@@ -14,7 +14,6 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -200,12 +199,6 @@ class BytePairCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def codec(definition: str) -> BytePairCodec:
-    """One codec for each definition in a process: it keeps what it has seen."""
-    return BytePairCodec(definition)
-
-
 def _definition(docs: DataFrame, tokenizer: str):
     bound_batches(docs)
     with open(tokenizer, encoding="utf-8") as file:  # a vocabulary, so of bounded size
@@ -218,11 +211,12 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     definition = _definition(docs, tokenizer)
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        encode = codec(definition.value).encode_all
-        found = encode([t.decode("utf-8", "replace") for t in texts.to_pylist()])
-        pa.default_memory_pool().release_unused()  # the process outlives the task
-        return found
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = None  # lives as long as the task: the process goes on to other work
+        for texts in batches:
+            codec = codec or BytePairCodec(definition.value)
+            yield codec.encode_all([t.decode("utf-8", "replace") for t in texts.to_pylist()])
+            pa.default_memory_pool().release_unused()
 
     return docs.select(*[c for c in docs.columns if c != "ids"], ids(utf8("text")).alias("ids"))
 
@@ -232,9 +226,11 @@ def decode_texts(encoded: DataFrame, tokenizer: str) -> DataFrame:
     definition = _definition(encoded, tokenizer)
 
     @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        decode, numbers = codec(definition.value).decode, ids.values.to_numpy(zero_copy_only=False)
-        ends = ids.offsets.to_numpy()
-        return pa.array([decode(numbers[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = None
+        for ids in batches:
+            codec = codec or BytePairCodec(definition.value)
+            numbers, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+            yield pa.array([codec.decode(numbers[a:b].tolist()) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
 
     return encoded.select(*[c for c in encoded.columns if c != "decoded"], text("ids").alias("decoded"))
