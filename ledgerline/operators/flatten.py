@@ -1,6 +1,6 @@
 """Payload flatteners: parsed responses -> typed rows.
 
-Inputs carry the parsed body in a variant column ``v`` (see
+Inputs carry the parsed body in a struct column ``v`` (see
 ``ledgerline.sources.payloads``).  Objects keyed by data (dates of a price
 series, concepts, units) are read as maps, so the plan has a fixed size no
 matter how many distinct keys the data holds, and explodes run inside the
@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import strict_date, to_double, to_long
-from ledgerline.sources.payloads import json_path
+from ledgerline.sources.payloads import ALL_FORM_ARRAYS, json_path, last_of_each_key
+
+def member_text(v: Column, member: str) -> Column:
+    """A member of a parsed object as text."""
+    return F.try_variant_get(v.getField(member), "$", "string")
+
 
 # ---------------------------------------------------------------- tickers
 
@@ -38,18 +43,17 @@ def flatten_ticker_lines(directory: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- prices
 
 BAR_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
-BAR_TYPE = "map<string, struct<" + ", ".join(f"`{f}`: string" for f in BAR_FIELDS) + ">>"
-SERIES_PATH = json_path("Time Series (Daily)")
-SYMBOL_PATH = json_path("Meta Data", "2. Symbol")
+BAR_TYPE = "struct<" + ", ".join(f"`{f}`: string" for f in BAR_FIELDS) + ">"
 
 
 def price_symbol(v: Column) -> Column:
-    return F.try_variant_get(v, SYMBOL_PATH, "string")
+    return member_text(v.getField("Meta Data"), "2. Symbol")
 
 
 def price_series(v: Column) -> Column:
     """The daily series as a map of date text -> bar of five text fields."""
-    return F.try_variant_get(v, SERIES_PATH, BAR_TYPE)
+    return F.transform_values(last_of_each_key(v.getField("Time Series (Daily)")),
+                              lambda _, bar: F.try_variant_get(bar, "$", BAR_TYPE))
 
 
 def price_bar_texts(bodies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -87,18 +91,8 @@ def flatten_prices(bodies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 # Arrays of filings.recent read by the silver filing table, in output order.
 FORM_ARRAYS = ("accessionNumber", "filingDate", "reportDate", "form", "primaryDocument",
                "isXBRL", "isInlineXBRL")
-# Every parallel array of filings.recent, in output order.
-ALL_FORM_ARRAYS = ("accessionNumber", "filingDate", "reportDate", "acceptanceDateTime", "act",
-                   "form", "fileNumber", "items", "size", "isXBRL", "isInlineXBRL",
-                   "primaryDocument", "primaryDocDescription")
 # Arrays holding whole numbers; the rest hold text.
 WHOLE_NUMBER_ARRAYS = ("size", "isXBRL", "isInlineXBRL")
-RECENT_PATH = json_path("filings", "recent")
-
-
-def _recent_type(names: tuple[str, ...]) -> str:
-    return "struct<" + ", ".join(f"`{n}`: array<string>" for n in names) + ">"
-
 
 def flatten_recent_filings(bodies: DataFrame, names: tuple[str, ...] = FORM_ARRAYS,
                            carry: tuple[str, ...] = ()) -> DataFrame:
@@ -107,13 +101,14 @@ def flatten_recent_filings(bodies: DataFrame, names: tuple[str, ...] = FORM_ARRA
     past its end and a missing array counts as empty; payloads without
     filings.recent give no rows.  Whole-number arrays become longs (null for
     anything that isn't a whole number); the rest stay text as given."""
-    recent = F.try_variant_get(F.col("v"), RECENT_PATH, _recent_type(names))
-    cik = F.try_variant_get(F.col("v"), json_path("cik"), "string")
+    recent = F.col("v.filings.recent")
     arrays = [
-        F.coalesce(F.col("recent").getField(n), F.array().cast("array<string>")).alias(n)
+        F.coalesce(F.try_variant_get(F.col("recent").getField(n), "$", "array<string>"),
+                   F.array().cast("array<string>")).alias(n)
         for n in names
     ]
-    zipped = bodies.select("processing_date", "request_key", *carry, cik.alias("cik"),
+    zipped = bodies.select("processing_date", "request_key", *carry,
+                           member_text(F.col("v"), "cik").alias("cik"),
                            recent.alias("recent")).where(F.col("recent").isNotNull())
     rows = zipped.select("processing_date", "request_key", *carry, "cik",
                          F.inline(F.arrays_zip(*arrays)))
@@ -130,10 +125,10 @@ def company_profile(bodies: DataFrame) -> DataFrame:
     v = F.col("v")
 
     def text(member: str) -> Column:
-        return F.try_variant_get(v, json_path(member), "string").alias(member)
+        return member_text(v, member).alias(member)
 
-    tickers = F.try_variant_get(v, json_path("tickers"), "array<string>")
-    exchanges = F.try_variant_get(v, json_path("exchanges"), "array<string>")
+    tickers = F.try_variant_get(v.getField("tickers"), "$", "array<string>")
+    exchanges = F.try_variant_get(v.getField("exchanges"), "$", "array<string>")
     return bodies.select(
         "processing_date", "request_key", text("cik"), text("name"), text("sic"),
         text("sicDescription"), text("fiscalYearEnd"),
@@ -144,7 +139,7 @@ def company_profile(bodies: DataFrame) -> DataFrame:
 
 OBS_TYPE = ("array<struct<start: string, `end`: string, val: variant, accn: string, fy: int, "
             "fp: string, form: string, filed: string, frame: string>>")
-CONCEPT_TYPE = f"map<string, struct<label: string, units: map<string, {OBS_TYPE}>>>"
+CONCEPT_TYPE = f"struct<label: string, units: map<string, {OBS_TYPE}>>"
 NUMERIC_VARIANT = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 FACT_DECIMAL = "decimal(38,9)"
 
@@ -158,13 +153,23 @@ def exact_decimal(val: Column) -> Column:
 
 def fact_root(v: Column) -> list[Column]:
     """cik (a whole JSON number or digit text, as long) and entityName."""
-    cik_text = F.try_variant_get(v, json_path("cik"), "string")
+    cik_text = member_text(v, "cik")
     cik = F.when(cik_text.rlike("^[0-9]+$"), cik_text.try_cast("bigint"))
-    return [cik.alias("cik"), F.try_variant_get(v, json_path("entityName"), "string").alias("entityName")]
+    return [cik.alias("cik"), member_text(v, "entityName").alias("entityName")]
+
+
+def _concepts(v: Column, taxonomy: str) -> Column:
+    return last_of_each_key(v.getField("facts").getField(taxonomy))
+
+
+def concept_names(v: Column, taxonomy: str = "us-gaap") -> Column:
+    return F.map_keys(_concepts(v, taxonomy))
 
 
 def taxonomy_concepts(v: Column, taxonomy: str = "us-gaap") -> Column:
-    return F.try_variant_get(v, json_path("facts", taxonomy), CONCEPT_TYPE)
+    """Concept name -> label and observations by unit, for one of TAXONOMIES."""
+    return F.transform_values(_concepts(v, taxonomy),
+                              lambda _, concept: F.try_variant_get(concept, "$", CONCEPT_TYPE))
 
 
 def fact_observations(bodies: DataFrame, taxonomy: str = "us-gaap",
@@ -192,8 +197,10 @@ def fact_observations(bodies: DataFrame, taxonomy: str = "us-gaap",
 def concept_unit_values(v: Column, concept: str, unit: str, taxonomy: str = "us-gaap") -> Column:
     """The array of observations of one concept and unit (null when either
     level is absent)."""
-    return F.try_variant_get(v, json_path("facts", taxonomy, concept, "units", unit), OBS_TYPE)
+    return F.try_variant_get(F.try_element_at(_concepts(v, taxonomy), F.lit(concept)),
+                             json_path("units", unit), OBS_TYPE)
 
 
 def concept_label(v: Column, concept: str, taxonomy: str = "us-gaap") -> Column:
-    return F.try_variant_get(v, json_path("facts", taxonomy, concept, "label"), "string")
+    return F.try_variant_get(F.try_element_at(_concepts(v, taxonomy), F.lit(concept)),
+                             json_path("label"), "string")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import digits_to_long, strict_date
 from ledgerline.operators.flatten import (
-    company_profile, concept_label, concept_unit_values, exact_decimal, fact_observations,
-    fact_root, flatten_recent_filings, taxonomy_concepts, ALL_FORM_ARRAYS)
+    company_profile, concept_label, concept_names, concept_unit_values, exact_decimal,
+    fact_observations, fact_root, flatten_recent_filings, taxonomy_concepts, ALL_FORM_ARRAYS)
 from ledgerline.operators.gate import NullGate
 from ledgerline.plans.silver import source_silver_rows
 from ledgerline.sources.payloads import VALID_BODIES_SQL, valid_bodies
@@ -121,7 +121,7 @@ def fact_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
     report it (concepts without observations count too)."""
     bodies = fact_bodies(SourceTables(spark, tables_dir))
     concepts = bodies.select("processing_date", *fact_root(F.col("v")),
-                             F.explode(F.map_keys(taxonomy_concepts(F.col("v")))).alias("fact_name"))
+                             F.explode(concept_names(F.col("v"))).alias("fact_name"))
     return concepts.groupBy("processing_date", "fact_name").agg(
         F.count_distinct("cik").alias("companies"))
 

@@ -22,7 +22,7 @@ from ledgerline.plans.concurrency import run_side_by_side
 from ledgerline.plans.ingest import bronze_path
 from ledgerline.operators.flatten import fact_observations, flatten_prices, flatten_recent_filings
 from ledgerline.operators.gate import FACT_GATE, FORM_GATE, PRICE_GATE, NullGate
-from ledgerline.sources.payloads import parsed, valid_bodies
+from ledgerline.sources.payloads import parsed_bodies, valid_bodies
 from ledgerline.session import materialize
 from ledgerline.sources.storage import Warehouse, register_snapshot_view
 from ledgerline.sources.tables import PAYLOAD_SOURCES, SourceTables
@@ -169,8 +169,7 @@ def bronze_bodies(wh: Warehouse, source: str, dates: list[_dt.date]) -> DataFram
     bronze = wh.spark.read.format(wh.fmt).schema(
         "request_key string, fetched_at timestamp, payload string, processing_date date").load(
         bronze_path(wh, source))
-    return bronze.where(F.col("processing_date").isin(dates)).select(
-        "request_key", "processing_date", "fetched_at", "payload", parsed("payload").alias("v"))
+    return parsed_bodies(bronze.where(F.col("processing_date").isin(dates)), source).drop("is_json")
 
 
 def silver_from_bronze(spark: SparkSession, root: str, source: str,

@@ -2,8 +2,10 @@
 
 A payload row is one fetched API response: ``request_key``,
 ``processing_date``, ``fetched_at`` and the response body as text.  The body is
-parsed once into a variant column; every later extraction is a typed
-``try_variant_get`` on it, so malformed values null only themselves.
+parsed once into a struct of the members that this library reads.  Its leaves
+are variants (a concept, an array of filings, a daily bar), so malformed values
+null only themselves and a body may be as long as a text can be; a single leaf
+is bound by the size limit of a variant.
 """
 
 from __future__ import annotations
@@ -17,6 +19,30 @@ INVALID_STRUCTURE = "INVALID_JSON_STRUCTURE"
 
 PAYLOAD_COLUMNS = ["request_key", "processing_date", "fetched_at", "payload"]
 
+# Every parallel array of filings.recent, in output order.
+ALL_FORM_ARRAYS = ("accessionNumber", "filingDate", "reportDate", "acceptanceDateTime", "act",
+                   "form", "fileNumber", "items", "size", "isXBRL", "isInlineXBRL",
+                   "primaryDocument", "primaryDocDescription")
+# The taxonomies of reported facts.
+TAXONOMIES = ("us-gaap", "dei", "ifrs-full", "srt", "invest")
+
+
+def _members(names: tuple[str, ...], kind: str) -> str:
+    return ", ".join(f"`{n}`: {kind}" for n in names)
+
+
+# Payload source name -> the members that are read.
+BODY_TYPES = {
+    "company_forms": "struct<" + _members(
+        ("cik", "name", "sic", "sicDescription", "fiscalYearEnd", "tickers", "exchanges"), "variant")
+    + f", filings: struct<recent: struct<{_members(ALL_FORM_ARRAYS, 'variant')}>>>",
+    "company_facts": "struct<cik: variant, entityName: variant, "
+    f"facts: struct<{_members(TAXONOMIES, 'map<string, variant>')}>>",
+    "alpha_vantage": "struct<`Meta Data`: struct<`2. Symbol`: variant>, "
+    "`Time Series (Daily)`: map<string, variant>>",
+}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def json_path(*members: str) -> str:
     """A variant path selecting nested object members by exact name."""
@@ -27,16 +53,29 @@ def _quote(member: str) -> str:
     return "'" + member.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def parsed(payload: str | Column = "payload") -> Column:
-    """The body parsed as a variant; null when the text is not JSON."""
-    return F.try_parse_json(F.col(payload) if isinstance(payload, str) else payload)
+def parsed_bodies(payloads: DataFrame, source: str) -> DataFrame:
+    """The payload columns with the parsed body ``v`` and ``is_json``.
+
+    Of a repeated object key the last value counts, as in most JSON readers.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # A partly read body looks like one with a value of another type, so the
+    # syntax is checked by a pass of its own, which builds nothing.
+    broken = F.from_json("payload", "_corrupt_record string", STRICT_JSON)["_corrupt_record"]
+    # The parsed body comes out of a one-row generator: the optimizer cannot
+    # copy a generator's output into later filters and projections, so each
+    # body is parsed exactly once however often ``v`` is used downstream.
+    return payloads.select(*PAYLOAD_COLUMNS, F.inline(F.array(F.struct(
+        F.from_json("payload", BODY_TYPES[source], STRICT_JSON).alias("v"),
+        broken.isNull().alias("is_json")))))
 
 
-def is_object(variant: Column, *members: str) -> Column:
-    """True when the value at the member path exists and is a JSON object
-    (empty objects included).  Casting to an empty struct succeeds only for
-    objects and reads none of their members."""
-    return F.try_variant_get(variant, json_path(*members), "struct<>").isNotNull()
+def last_of_each_key(entries: Column) -> Column:
+    """A parsed map in which a repeated key keeps its last value only."""
+    keys, values = F.reverse(F.map_keys(entries)), F.reverse(F.map_values(entries))
+    distinct = F.array_distinct(keys)
+    last = F.transform(distinct, lambda k: F.get(values, F.array_position(keys, k).cast("int") - 1))
+    return F.when(F.size(distinct) < F.size(keys), F.map_from_arrays(distinct, last)).otherwise(entries)
 
 
 def ends_as_object(payload: Column) -> Column:
@@ -46,26 +85,21 @@ def ends_as_object(payload: Column) -> Column:
     return F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
 
 
-def structure_ok(source: str, payload: Column, variant: Column) -> Column:
+def structure_ok(source: str) -> Column:
     """A response is structurally valid when it parses as JSON, its root is an
-    object and each required member of its source is an object."""
-    required = PAYLOAD_SOURCES[source][1]
-    cond = variant.isNotNull() & is_object(variant) & ends_as_object(payload)
-    for member in required:
-        cond = cond & is_object(variant, member)
+    object and each required member of its source is an object; a member of
+    another type parses to null."""
+    cond = F.col("is_json") & ends_as_object(F.col("payload"))
+    for member in PAYLOAD_SOURCES[source][1]:
+        cond = cond & F.col("v").getField(member).isNotNull()
     return F.coalesce(cond, F.lit(False))
 
 
 def shape_checked(payloads: DataFrame, source: str) -> DataFrame:
     """Adds ``source``, the parsed body ``v``, ``is_valid`` and
     ``reason_error`` to every payload row (no row is dropped)."""
-    # The parsed body comes out of a one-row generator: the optimizer cannot
-    # copy a generator's output into later filters and projections, so each
-    # body is parsed exactly once however often ``v`` is used downstream.
-    out = payloads.select(*PAYLOAD_COLUMNS, F.inline(F.array(F.struct(
-        parsed("payload").alias("v")))))
-    ok = structure_ok(source, F.col("payload"), F.col("v"))
-    return out.select(
+    ok = structure_ok(source)
+    return parsed_bodies(payloads, source).select(
         F.lit(source).alias("source"),
         *PAYLOAD_COLUMNS,
         "v",

@@ -20,6 +20,7 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[2]")
         .appName("ledgerline-tests")
+        .config("spark.driver.memory", "4g")  # a test reads a body of over 128 MiB
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", "4")

@@ -1,9 +1,11 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import payload_frame
-from ledgerline.sources.payloads import INVALID_STRUCTURE, latest_fetch, shape_checked
+from ledgerline.operators.flatten import fact_observations
+from ledgerline.sources.payloads import INVALID_STRUCTURE, latest_fetch, shape_checked, valid_bodies
 
 D = dt.date(2026, 10, 1)
 T = dt.datetime(2026, 10, 1, 22, 0, tzinfo=dt.timezone.utc)
@@ -57,3 +59,29 @@ def test_latest_fetch_prefers_later_fetch_then_greater_text(spark):
     got = sorted(tuple(r) for r in latest_fetch(payload_frame(spark, rows)).collect())
     assert [(k, d, p) for k, d, _, p in got] == [
         ("a", D, '{"v": 3}'), ("a", D + dt.timedelta(days=1), '{"v": 0}'), ("b", D, '{"v": 9}')]
+
+
+def test_repeated_keys_keep_the_last_value(spark):
+    # Made up for the test: every level of the body repeats a key.
+    obs = '{"val": %s, "accn": "a-1", "end": "2026-06-30", "fy": 2026, "fp": "Q2", "form": "10-Q", "filed": "2026-08-01"}'
+    concept = lambda n: '{"label": "old", "label": "new", "units": {"USD": [' + obs % n + "]}}"
+    body = ('{"cik": 1, "cik": 7, "entityName": "Test Co", "facts": {"us-gaap": {"Cash": ' + concept(1)
+            + ', "Debt": ' + concept(2) + ', "Cash": ' + concept(3) + "}}}")
+    assert _check(spark, "company_facts", [body]) == [(True, None)]
+    bodies = valid_bodies(payload_frame(spark, [("k", D, T, body)]), "company_facts")
+    found = fact_observations(bodies, keep_label=True).select("cik", "fact_name", "label", F.col("val").cast("int"))
+    assert sorted(map(tuple, found.collect())) == [(7, "Cash", "new", 3), (7, "Debt", "new", 2)]
+
+
+def test_bodies_beyond_128_mib_are_read(spark, tmp_path):
+    note = F.repeat(F.concat(F.lit("made up for the test "), "request_key"), 100)
+    concept = lambda name, value: F.concat(
+        F.lit(f'"{name}": {{"units": {{"USD": [{{"val": {value}}}]}}, "notes": ['),
+        F.repeat(F.concat(F.lit('"'), note, F.lit('",')), 32_000), F.lit('""]}'))
+    body = F.concat(F.lit('{"cik": 7, "facts": {"us-gaap": {'), concept("Cash", "1.000000001"), F.lit(","),
+                    concept("Debt", "2"), F.lit("}}}"))
+    payload_frame(spark, [("k", D, T, "")]).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").withColumn("payload", body)
+    assert rows.select(F.length("payload") > 128 * 2 ** 20).first()[0]
+    found = fact_observations(shape_checked(rows, "company_facts").where("is_valid")).select("fact_name", F.col("val").cast("string"))
+    assert sorted(map(tuple, found.collect())) == [("Cash", "1.000000001"), ("Debt", "2.000000000")]

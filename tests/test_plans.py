@@ -106,4 +106,6 @@ def test_latest_fetch_pre_aggregates_before_the_shuffle(spark, tiny):
 
 def test_payload_is_parsed_once(spark, tiny):
     plan = _plan(silver.source_silver_rows(silver.SourceTables(spark, tiny), "company_facts"))
-    assert plan.count("parseJson") == 1
+    # once into its members and once for its syntax, both in one generator
+    assert plan.count("from_json(") == 2, plan
+    assert plan.count("Generate inline(array(struct(v, from_json(") == 1, plan
