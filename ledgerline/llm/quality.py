@@ -1,19 +1,21 @@
 """Text quality from a character n-gram model of trusted documents.
 
-An interpolated modified Kneser-Ney trigram model over characters is counted
-on all trusted text.  A document is scored by its mean surprise per character
-(the logarithm of its perplexity) and rejected if that lies far above what
+An interpolated modified Kneser-Ney model over ORDER characters is counted on
+all trusted text.  A document is scored by its mean surprise per character (the
+logarithm of its perplexity) and rejected if that lies far above what
 trusted documents of its language show.
 
-Characters map to SYMBOLS classes (ASCII characters their own, others by code
-point modulo the remaining classes), so the finished table has at most
-SYMBOLS ** 3 entries, 16 MB, however large the corpus is.  That bound is what
-allows every task to hold it and to score documents where they are read.
+Texts are dealt by hash into FOLDS parts, and each is scored by the trusted
+text of the other parts, so a trusted document never vouches for itself and its
+score compares with that of any other document.
+
+The model grows with the corpus and no task holds all of it.  Chunks of texts
+send the hashes of their distinct n-grams to the buckets that hold the model's
+values for them, and get back those that the model knows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,90 +23,246 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.rows import bound_batches, broadcast_if_small, utf8
+from ledgerline.llm.rows import bound_batches, broadcast_if_small, table_of, utf8
+from ledgerline.session import materialize
 
-ASCII = 128
-SYMBOLS = 160
+ORDER = 5
+FOLDS = 4
+CODE_POINTS = 0x110000
 PRIOR_CHARS = 100
+CHUNK_BYTES = 16 << 20
+BUCKET_BYTES = 32 << 20
+SLICE_BYTES = 1 << 20
+LEAD = "\n" * (ORDER - 1)
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_TURN = np.uint64(29)
+
+COUNTS = pa.schema([("fold", pa.int32()), ("gram", pa.string()), ("n", pa.int64())])
+VALUES = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("value", pa.float32())])
+WANTED = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary())])
+KNOWN = pa.schema([("chunk", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
+SCORES = pa.schema([("h", pa.int64()), ("g", pa.int32()), ("surprise", pa.float64()), ("chars", pa.int64())])
+
+
+def gram_columns(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-gram that ends at each character of the texts, as ORDER columns of
+    code points, and the length of each text; line breaks stand before it."""
+    plain = [text.decode("utf-8", "replace") for text in texts]
+    sizes = np.array([len(text) for text in plain], np.int64)
+    points = np.frombuffer((LEAD + LEAD.join(plain)).encode("utf-32-le"), np.uint32)
+    points = np.maximum(points, 1).astype(np.uint64)  # zero stands for no character
+    own = np.arange(sizes.sum()) + np.repeat(len(LEAD) * np.arange(len(sizes)), sizes)
+    return [points[own + i] for i in range(ORDER)], sizes
+
+
+def hashed(columns: list[np.ndarray]) -> np.ndarray:
+    """A hash of each row of code points; zeros in front do not count."""
+    key = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        key = (key ^ column) * _ODD
+        key ^= key >> _TURN
+    return key
+
+
+def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """The texts in runs of about SLICE_BYTES."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
 
+def _distinct(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The distinct n-grams of texts: sorted hashes, columns and counts."""
+    keys, columns, counts = np.empty(0, np.uint64), [np.empty(0, np.uint64)] * ORDER, np.empty(0, np.int64)
+    for part in _slices(texts):
+        found, _ = gram_columns(part)
+        new, first, n = np.unique(hashed(found), return_index=True, return_counts=True)
+        both = np.concatenate([keys, new])
+        keys, at, inverse = np.unique(both, return_index=True, return_inverse=True)
+        columns = [np.concatenate([a, b[first]])[at] for a, b in zip(columns, found, strict=True)]
+        counts = np.bincount(inverse, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+    return keys, columns, counts
 
-def trigrams(text: bytes) -> np.ndarray:
-    """The codes of a text's character trigrams, one for each character; two
-    line breaks stand before the first."""
-    points = np.frombuffer(b"\n\0\0\0\n\0\0\0" + text.decode("utf-8", "replace").encode("utf-32-le", "replace"), np.uint32)
-    classes = np.where(points < ASCII, points, ASCII + points % (SYMBOLS - ASCII)).astype(np.int32)
-    return (classes[:-2] * SYMBOLS + classes[1:-1]) * SYMBOLS + classes[2:]
 
+def _lookups(columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order from one character up, the keys of the n-grams and of
+    their contexts."""
+    none = np.zeros(len(columns[0]), np.uint64)
+    for order in range(1, ORDER + 1):
+        tail = columns[ORDER - order:]
+        yield hashed(tail), hashed([*tail[:-1], none])
 
-def count_trigrams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over the whole of all texts (text); tasks add up their own
-    texts before the shuffle."""
-    schema = pa.schema([("gram", pa.int32()), ("n", pa.int64())])
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """(fold, gram, n) over the whole of all texts (fold, text), added up in
+    each task before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** 3, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                grams, n = np.unique(trigrams(text.as_py()), return_counts=True)
-                total[grams] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], schema=schema)
+            folds, texts = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
+            for fold in np.unique(folds):
+                _, columns, n = _distinct(texts.filter(pa.array(folds == fold)).to_pylist())
+                text = np.stack(columns, axis=1).astype("<u4").tobytes().decode("utf-32-le")
+                grams = [text[i:i + ORDER] for i in range(0, len(text), ORDER)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), fold, np.int32)), pa.array(grams, pa.string()), pa.array(n)], schema=COUNTS)
+
+    return (texts.select("fold", utf8("text")).mapInArrow(run, "fold int, gram string, n long")
+            .groupBy("fold", "gram").agg(F.sum("n").alias("n")))
+
+
+def model_values(counts: DataFrame) -> DataFrame:
+    """(fold, gram, value) of the model that scores each fold, from the counts
+    (fold, gram, n) of all.
 
-    return (texts.select(utf8("text")).mapInArrow(run, "gram int, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    An n-gram's value is its discounted share of its context.  A context, with
+    a zero character in place of the next, has the share that is left to the
+    shorter context.  Lower orders count the distinct characters that precede,
+    not occurrences.
+    """
+    others = [F.struct(F.lit(f).alias("fold"), (F.sum("n") - F.sum(F.when(F.col("fold") == f, F.col("n")).otherwise(0))).alias("n"))
+              for f in range(FOLDS)]
+    level = counts.groupBy("gram").agg(F.array(*others).alias("of")).select("gram", F.inline("of")).where("n > 0").select("fold", "gram", "n")
+    levels = level
+    for _ in range(ORDER - 1):
+        level = level.groupBy("fold", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        levels = levels.union(level)
+    levels = materialize(levels.withColumn("size", F.char_length("gram")))
+    seen = {(r["fold"], r["size"]): r["of"] for r in levels.groupBy("fold", "size").agg(
+        F.array(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).alias("of")).collect()}
+    cuts = [cut for fold in range(FOLDS) for size in range(1, ORDER + 1) for cut in _discounts(seen.get((fold, size), [0] * 4))]
+    place = (F.col("fold") * ORDER + F.col("size") - 1) * 3 + F.least("n", F.lit(3))
+    context = F.concat(F.expr("substring(gram, 1, size - 1)"), F.lit("\0"))
+    return (levels.withColumn("cut", F.element_at(F.array(*[F.lit(c) for c in cuts]), place.cast("int")))
+            .groupBy("fold", context.alias("context"))
+            .agg(F.sum("n").alias("total"), F.sum("cut").alias("spare"),
+                 F.collect_list(F.struct("gram", (F.col("n") - F.col("cut")).alias("value"))).alias("next"))
+            .select("fold", "total", F.inline(F.concat(F.array(F.struct(F.col("context").alias("gram"), F.col("spare").alias("value"))), F.col("next"))))
+            .select("fold", "gram", (F.col("value") / F.col("total")).cast("float").alias("value")))
 
 
-def _smoothed(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """One order of interpolated modified Kneser-Ney: counts[..., next] over a
-    context, backed by the probabilities of the shorter context."""
-    of = [float((counts == k).sum()) for k in range(1, 5)]
+def _discounts(of: list[int]) -> list[float]:
+    """What n-grams seen once, twice and more often give up, from how many were
+    seen one to four times."""
     base = of[0] / max(of[0] + 2 * of[1], 1)
-    cuts = np.array([0.0] + [min(max(k - (k + 1) * base * of[k] / of[k - 1], 0.1), k - 0.1) if of[k - 1] else 0.5 * k
-                             for k in (1, 2, 3)], np.float32)
-    cut = cuts[np.minimum(counts, 3)]
-    total = counts.sum(axis=-1, keepdims=True).astype(np.float32)
-    spare = cut.sum(axis=-1, keepdims=True)
-    seen = np.maximum(total, 1)
-    return np.where(total > 0, (counts - cut) / seen + spare / seen * lower, lower).astype(np.float32)
+    return [float(min(max(k - (k + 1) * base * of[k] / of[k - 1], 0.1), k - 0.1)) if of[k - 1] else 0.5 * k for k in (1, 2, 3)]
 
 
-def surprise_table(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """-log P(third | first two) for every trigram code, from the counts.
+def _bucketed(keys: np.ndarray, fold, bits: int) -> np.ndarray:
+    return ((keys >> np.uint64(64 - bits)).astype(np.int32) * FOLDS + fold).astype(np.int32)
+
+
+def gram_keys(grams: list[str]) -> np.ndarray:
+    """The hashes of n-grams and contexts of up to ORDER characters."""
+    text = "".join(gram.rjust(ORDER, "\0") for gram in grams)
+    return hashed(list(np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(-1, ORDER).astype(np.uint64).T))
 
-    Lower orders count the distinct characters that precede, not occurrences;
-    the lowest is backed by the uniform distribution.
-    """
-    counts = np.zeros(SYMBOLS ** 3, np.int64)
-    counts[grams] = n
-    counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-    pairs = (counts > 0).sum(axis=0)
-    singles = (pairs > 0).sum(axis=0)
-    one = _smoothed(singles, np.float32(1 / SYMBOLS))
-    two = _smoothed(pairs, one)
-    return -np.log(_smoothed(counts, two)).reshape(-1)
 
+def _keyed(bits: int):
+    """A ``mapInArrow`` function from (fold, gram, value) to VALUES."""
 
-class QualityModel:
-    """The fitted table and the limits by language."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = gram_keys(batch.column(1).to_pylist())
+            part = _bucketed(keys, batch.column(0).to_numpy(), bits)
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys.view(np.int64)), batch.column(2)], schema=VALUES)
+
+    return run
+
+
+def _wanted(bits: int):
+    """The keys that a chunk of texts needs, by bucket."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        chunk = rows.column("chunk")[0].as_py()
+        _, columns, _ = _distinct(rows.column("text").to_pylist())
+        keys = np.unique(np.concatenate([np.unique(k) for pair in _lookups(columns) for k in pair]))
+        part = _bucketed(keys, chunk % FOLDS, bits)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        return pa.Table.from_batches([table_of(
+            {"part": part[cuts].tolist(), "chunk": [chunk] * len(cuts),
+             "keys": [k.tobytes() for k in np.split(keys, cuts[1:])] if len(cuts) else []}, WANTED)])
+
+    return run
+
+
+def _found(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in ``ordered``, and whether it does."""
+    at = np.minimum(np.searchsorted(ordered, keys), max(len(ordered) - 1, 0))
+    return at, ordered[at] == keys if len(ordered) else np.zeros(len(keys), bool)
 
-    def __init__(self, spark, table: np.ndarray) -> None:
-        self._table = spark.sparkContext.broadcast(table)
 
-    def scored(self, docs: DataFrame, keep: list[str]) -> DataFrame:
-        """``keep`` columns of ``docs`` with surprise (sum over the text) and
-        chars; scored where the documents are read, without a shuffle."""
-        table = self._table
+def _answered(wanted: pa.Table, values: pa.Table) -> pa.Table:
+    """What one bucket of the model knows of the keys that chunks want."""
+    keys, value = values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy()
+    order = np.argsort(keys)
+    keys, value = keys[order], value[order]
+    out: dict[str, list] = {name: [] for name in KNOWN.names}
+    for chunk, asked in zip(wanted.column("chunk").to_pylist(), wanted.column("keys").to_pylist(), strict=True):
+        asked = np.frombuffer(asked, np.uint64)
+        at, known = _found(asked, keys)
+        out["chunk"].append(chunk)
+        out["keys"].append(asked[known].tobytes())
+        out["values"].append(value[at[known]].tobytes() if len(keys) else b"")
+    return pa.Table.from_batches([table_of(out, KNOWN)])
 
-        @F.arrow_udf("surprise double, chars long")
-        def measure(texts: pa.Array) -> pa.Array:
-            surprise, chars = [], []
-            for text in texts:
-                grams = trigrams(text.as_py())
-                surprise.append(float(table.value[grams].sum(dtype=np.float64)))
-                chars.append(len(grams))
-            return pa.StructArray.from_arrays([pa.array(surprise, pa.float64()), pa.array(chars, pa.int64())], ["surprise", "chars"])
 
-        return docs.select(*keep, measure(utf8("text")).alias("_m")).select(*keep, "_m.surprise", "_m.chars")
+def surprises(columns: list[np.ndarray], keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """-log P(last character | those before) of n-grams, from the model's
+    values by sorted key; an unknown context leaves all to the shorter one."""
+    chance = np.full(len(columns[0]), 1 / CODE_POINTS)
+    if not len(keys):
+        return -np.log(chance)
+    for grams, contexts in _lookups(columns):
+        at, known = _found(contexts, keys)
+        chance *= np.where(known, values[at], 1)
+        at, known = _found(grams, keys)
+        chance += np.where(known, values[at], 0)
+    return -np.log(chance)
+
+
+def _scored(rows: pa.Table, known: pa.Table) -> pa.Table:
+    """Surprise and length of each text of a chunk."""
+    joined = lambda name, kind: np.frombuffer(b"".join(known.column(name).to_pylist()), kind)
+    keys, values = joined("keys", np.uint64), joined("values", np.float32)
+    order = np.argsort(keys)
+    texts = rows.column("text").to_pylist()
+    grams, columns, _ = _distinct(texts)
+    each = surprises(columns, keys[order], values[order])
+    surprise, chars = [], []
+    for part in _slices(texts):
+        found, sizes = gram_columns(part)
+        sums = np.concatenate([[0.0], np.cumsum(each[np.searchsorted(grams, hashed(found))])])
+        ends = np.cumsum(sizes)
+        surprise.append(sums[ends] - sums[ends - sizes])
+        chars.append(sizes)
+    return pa.table([rows.column("h"), rows.column("g"), pa.array(np.concatenate(surprise)) if surprise else pa.array([], pa.float64()),
+                     pa.array(np.concatenate(chars)) if chars else pa.array([], pa.int64())], schema=SCORES)
+
+
+def text_surprise(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(h, g, surprise, chars) of every distinct text of ``docs`` (doc_id,
+    text), named by its two hashes; surprise is the sum over the text."""
+    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
+    chunks = -(-size // (CHUNK_BYTES * FOLDS)) or 1
+    bits = max(int(size) // BUCKET_BYTES, 1).bit_length()
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
+    model = model_values(count_grams(trusted.select(fold.alias("fold"), "text"))).mapInArrow(_keyed(bits), "part int, key long, value float")
+    texts = docs.select((F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)) * FOLDS + fold).cast("int").alias("chunk"),
+                        *_names(), utf8("text").alias("text"))
+    known = (texts.groupBy("chunk").applyInArrow(_wanted(bits), "part int, chunk int, keys binary")
+             .groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answered, "chunk int, keys binary, values binary"))
+    scores = texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_scored, "h long, g int, surprise double, chars long")
+    return scores.groupBy("h", "g").agg(F.first("surprise").alias("surprise"), F.first("chars").alias("chars"))
+
+
+def _names() -> list:
+    return [F.xxhash64("text").alias("h"), F.hash("text").alias("g")]
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,27 +280,34 @@ def score_quality(docs: DataFrame, labels: DataFrame, spread: float = 6.0) -> Da
     times the distance from the median to the 90 % quantile (at least 0.05).
     The score of a short text is drawn towards the median, as if it had
     PRIOR_CHARS further characters of median surprise.  A language without
-    trusted documents takes the quantiles of all.  Null and blank texts score
-    as the median and stay, and without any trusted text everything stays.
+    trusted documents takes the quantiles of all.  Null texts and those too
+    short for an n-gram score as the median and stay, and without any trusted
+    text everything stays.
     """
     bound_batches(docs)
-    spark = docs.sparkSession
     plain = docs.select("doc_id", "lang", "text")
     trusted = trusted_documents(plain, labels)
-    counts = count_trigrams(trusted).toPandas()  # at most SYMBOLS ** 3 rows
-    model = QualityModel(spark, surprise_table(counts["gram"].to_numpy(), counts["n"].to_numpy()))
-    rate = F.col("surprise") / F.col("chars")
-    quantiles = F.percentile_approx(rate, F.array(F.lit(0.5), F.lit(0.9)), F.lit(10000))
-    known = model.scored(trusted, ["lang"]).where("chars > 0")
-    limits = known.rollup("lang").agg(quantiles.alias("q"), F.grouping("lang").alias("all")).cache()
-    overall = limits.where("all = 1").first()
-    middle, high = overall["q"] if overall and overall["q"] else (math.inf, math.inf)
-    by_lang = broadcast_if_small(limits.where("all = 0").select(F.col("lang").alias("_lang"), "q"))
+    scores = broadcast_if_small(materialize(text_surprise(plain, trusted)))
+    held = materialize(trusted.select("lang", *_names()).join(scores, ["h", "g"]).where("chars > 0").select("lang", "surprise", "chars"))
+    middles = _by_language(held, F.col("surprise") / F.col("chars"), 0.5, "middle")
+    score = F.when(F.col("chars") < ORDER, F.col("middle")).otherwise(
+        (F.col("surprise") + PRIOR_CHARS * F.col("middle")) / (F.col("chars") + PRIOR_CHARS))
+    highs = _by_language(held, F.col("surprise") / F.col("chars"), 0.9, "high")
     names = [c for c in docs.columns if c not in ("log_perplexity", "limit", "keep")]
-    q = F.coalesce("q", F.array(F.lit(float(middle)), F.lit(float(high))))
-    return (model.scored(docs, names).join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-            .withColumn("q", q)
-            .withColumn("log_perplexity", (F.col("surprise") + PRIOR_CHARS * F.col("q")[0]) / (F.col("chars") + PRIOR_CHARS))
-            .withColumn("limit", F.col("q")[0] + spread * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.05)))
-            .withColumn("keep", F.lit(not math.isfinite(middle)) | (F.col("log_perplexity") <= F.col("limit")))
+    named = docs.select(*names, *[n.alias(f"_{c}") for n, c in zip(_names(), "hg", strict=True)])
+    scored = named.join(scores, (F.col("_h") == F.col("h")) & (F.col("_g") == F.col("g")), "left")
+    return (highs(middles(scored)).withColumn("log_perplexity", score)
+            .withColumn("limit", F.col("middle") + spread * F.greatest(F.col("high") - F.col("middle"), F.lit(0.05)))
+            .withColumn("keep", F.coalesce(F.col("log_perplexity") <= F.col("limit"), F.lit(True)))
             .select(*names, "log_perplexity", "limit", "keep"))
+
+
+def _by_language(rows: DataFrame, value, share: float, name: str):
+    """A function that adds to a frame with lang the quantile ``share`` of
+    ``value`` in that language, or in all ``rows`` if they lack it."""
+    found = materialize(rows.rollup("lang").agg(F.percentile_approx(value, F.lit(share), F.lit(10000)).alias("_q"), F.grouping("lang").alias("_all")))
+    overall = found.where("_all = 1").first()
+    by_lang = broadcast_if_small(found.where("_all = 0").select(F.col("lang").alias("_lang"), "_q"))
+    rest = F.lit(overall["_q"] if overall else None).cast("double")
+    return lambda df: (df.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+                       .withColumn(name, F.coalesce("_q", rest)).drop("_lang", "_q"))

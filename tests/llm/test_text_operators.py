@@ -160,12 +160,30 @@ def test_trusted_style_stays_and_junk_goes(spark):
     assert quality.score_quality(documents(spark, texts).limit(0), labels).count() == 0
 
 
-def test_each_context_sums_to_one():
+def test_each_context_sums_to_one(spark):
     import numpy as np
 
-    grams, n = np.unique(quality.trigrams(prose(1, 400).encode()), return_counts=True)
-    chances = np.exp(-quality.surprise_table(grams, n)).reshape(quality.SYMBOLS, quality.SYMBOLS, quality.SYMBOLS)
-    assert np.allclose(chances.sum(axis=-1), 1, atol=1e-3)
+    texts = spark.createDataFrame([(i % quality.FOLDS, prose(i, 60)) for i in range(12)], "fold int, text string")
+    rows = quality.model_values(quality.count_grams(texts)).where("fold = 0").collect()
+    keys = quality.gram_keys([r.gram for r in rows])
+    order = np.argsort(keys)
+    letters = sorted({r.gram for r in rows if len(r.gram) == 1 and r.gram != "\0"}) + ["Z"]  # Z for all unseen
+    times = np.array([1] * (len(letters) - 1) + [quality.CODE_POINTS - len(letters) + 1])
+    for context in ["lder", "r12 ", "\n\n\n\n", "zzzz", " ced"]:
+        columns = [np.array([ord((context + c)[i]) for c in letters], np.uint64) for i in range(quality.ORDER)]
+        chances = np.exp(-quality.surprises(columns, keys[order], np.array([r.value for r in rows])[order]))
+        assert np.isclose((chances * times).sum(), 1, atol=1e-3)
+
+
+def test_letters_of_a_large_script_are_told_apart(spark):
+    """The texts are made up for the test."""
+    rng = random.Random(5)
+    script = [chr(0x4E00 + 32 * i) for i in range(40)]  # alike in their lowest bits
+    texts = ["".join(script[(start + i) % 40] for i in range(300)) for start in (rng.randrange(40) for _ in range(100))]
+    texts.append("".join(rng.choice(script) for _ in range(300)))
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    rows = {r.doc_id: r for r in quality.score_quality(documents(spark, texts), labels).collect()}
+    assert not rows[100].keep and sum(r.keep for r in rows.values()) >= 95
 
 
 # -- mixing
