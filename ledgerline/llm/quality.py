@@ -2,7 +2,7 @@
 
 An interpolated modified Kneser-Ney model over ORDER characters is counted on
 all trusted text.  A document is scored by its mean surprise per character (the
-logarithm of its perplexity) and rejected if that lies far above what
+logarithm of its perplexity) and rejected if that lies above what nearly all
 trusted documents of its language show.
 
 Texts are dealt by hash into FOLDS parts, and each is scored by the trusted
@@ -273,13 +273,12 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(good), "doc_id", "left_semi")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, spread: float = 6.0) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, trust: float = 0.99) -> DataFrame:
     """``docs`` with log_perplexity, its limit and keep.
 
-    A language's limit is the median of its trusted documents plus ``spread``
-    times the distance from the median to the 90 % quantile (at least 0.05).
-    The score of a short text is drawn towards the median, as if it had
-    PRIOR_CHARS further characters of median surprise.  A language without
+    A language's limit is the ``trust`` quantile of its trusted documents' own
+    scores.  The score of a short text is drawn towards their median, as if it
+    had PRIOR_CHARS further characters of median surprise.  A language without
     trusted documents takes the quantiles of all.  Null texts and those too
     short for an n-gram score as the median and stay, and without any trusted
     text everything stays.
@@ -292,12 +291,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, spread: float = 6.0) -> Da
     middles = _by_language(held, F.col("surprise") / F.col("chars"), 0.5, "middle")
     score = F.when(F.col("chars") < ORDER, F.col("middle")).otherwise(
         (F.col("surprise") + PRIOR_CHARS * F.col("middle")) / (F.col("chars") + PRIOR_CHARS))
-    highs = _by_language(held, F.col("surprise") / F.col("chars"), 0.9, "high")
+    limits = _by_language(middles(held), score, trust, "limit")
     names = [c for c in docs.columns if c not in ("log_perplexity", "limit", "keep")]
     named = docs.select(*names, *[n.alias(f"_{c}") for n, c in zip(_names(), "hg", strict=True)])
     scored = named.join(scores, (F.col("_h") == F.col("h")) & (F.col("_g") == F.col("g")), "left")
-    return (highs(middles(scored)).withColumn("log_perplexity", score)
-            .withColumn("limit", F.col("middle") + spread * F.greatest(F.col("high") - F.col("middle"), F.lit(0.05)))
+    return (limits(middles(scored)).withColumn("log_perplexity", score)
             .withColumn("keep", F.coalesce(F.col("log_perplexity") <= F.col("limit"), F.lit(True)))
             .select(*names, "log_perplexity", "limit", "keep"))
 

@@ -186,6 +186,14 @@ def test_letters_of_a_large_script_are_told_apart(spark):
     assert not rows[100].keep and sum(r.keep for r in rows.values()) >= 95
 
 
+def test_limit_is_what_trusted_documents_reach(spark):
+    docs = documents(spark, [prose(s, 80) for s in range(120)])
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(120)], "doc_id long, quality int, toxic int")
+    rows = quality.score_quality(docs, labels).collect()
+    assert rows[0].limit <= max(r.log_perplexity for r in rows) + 1e-9
+    assert sum(r.keep for r in rows) >= 118
+
+
 # -- mixing
 
 def waterfill(sizes, weights, most):
