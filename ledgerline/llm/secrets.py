@@ -3,14 +3,17 @@
 The patterns find credentials that their surroundings or prefixes give away.
 Their values, as labelled examples, train one probabilistic automaton for each
 kind, and every other token that could be a credential is scored by how likely
-the automata make its format against plain letters and digits.
+the automata make its format against the way the corpus's ordinary words are
+spelled.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +30,14 @@ PATTERNS = (
     ("hex", re.compile(r"[0-9a-f]{32,}"), 0, 32),
 )
 KINDS = tuple(p[0] for p in PATTERNS)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+LEAST_CHARS = 16
 MAX_EXAMPLES = 1000
 MARGIN = 0.3
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+SYMBOLS = len(ALPHABET) + 1
+_SYMBOL = np.zeros(256, np.int64)
+_SYMBOL[list(ALPHABET.encode())] = np.arange(1, SYMBOLS)
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 SPANS_SQL = "array<struct<kind: string, start: long, end: long>>"
@@ -45,12 +53,42 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, str]]:
     return [(start, end, kind, value) for start, _, end, kind, value in sorted(found)]
 
 
-def plain_log_likelihood(token: str) -> float:
-    """Of a token as ordinary text: each character drawn evenly from the sorts
-    of character that the token uses."""
-    size = (10 * bool(re.search(r"[0-9]", token)) + 26 * bool(re.search(r"[a-z]", token))
-            + 26 * bool(re.search(r"[A-Z]", token)) + 5 * bool(re.search(r"[^A-Za-z0-9]", token)))
-    return -len(token) * math.log(size)
+def count_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each character of ALPHABET follows another, or the start (0),
+    in the words of ``docs`` that are too short for a credential."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SYMBOLS ** 2, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                symbols = _SYMBOL[np.frombuffer(b" " + text.as_py() + b" ", np.uint8)]
+                gaps = np.flatnonzero(symbols == 0)
+                sizes = np.diff(gaps)
+                short = np.repeat(sizes <= LEAST_CHARS, sizes) & (symbols[1:] > 0)
+                total += np.bincount((symbols[:-1] * SYMBOLS + symbols[1:])[short], minlength=SYMBOLS ** 2)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["pair", "n"])
+
+    rows = docs.select(utf8("text")).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
+    counts = np.zeros(SYMBOLS ** 2, np.int64)
+    counts[[r["pair"] for r in rows]] = [r["n"] for r in rows]
+    return counts.reshape(SYMBOLS, SYMBOLS)
+
+
+class OrdinaryWords:
+    """How likely the spelling of ordinary words makes a token."""
+
+    def __init__(self, pairs: np.ndarray) -> None:
+        single = (pairs.sum(axis=0) + 1) / (pairs.sum() + SYMBOLS)
+        self._logs = np.log((pairs + SYMBOLS * single) / (pairs.sum(axis=1, keepdims=True) + SYMBOLS))
+
+    def log_likelihood(self, token: str) -> float:
+        """Of each character given the one before.  Capitals throughout are
+        spelled like small letters, and a number may have any digits."""
+        if token.isdecimal():
+            return -len(token) * math.log(10)
+        symbols = _SYMBOL[np.frombuffer(b" " + (token.lower() if token.isupper() else token).encode(), np.uint8)]
+        return float(self._logs[symbols[:-1], symbols[1:]].sum())
 
 
 def learn_formats(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict[str, FormatAutomaton]:
@@ -84,14 +122,15 @@ def scan_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = N
     """``docs`` with patterns and learned, the spans (kind, start, end) found
     in the whole text, in code points with the end exclusive.
 
-    learned holds tokens of 16 characters or more with a digit that no pattern
-    covers and whose format one of ``formats`` makes likelier than plain text,
-    by MARGIN a character.  Without ``formats`` they are learned from the
+    learned holds tokens of LEAST_CHARS characters or more that no pattern
+    covers and whose format one of ``formats`` makes likelier than the spelling
+    of ordinary words in ``docs``, by MARGIN a character.  Without ``formats`` they are learned from the
     credentials that the patterns find in ``docs``.  Null texts are empty.
     """
     bound_batches(docs)
     if formats is None:
         formats = learn_formats(materialize(labelled_values(docs)))
+    ordinary = OrdinaryWords(count_pairs(docs))
 
     def spans(text: bytes) -> tuple:
         text = text.decode("utf-8", "replace")
@@ -102,7 +141,7 @@ def scan_secrets(docs: DataFrame, formats: dict[str, FormatAutomaton] | None = N
             if any(a < end and start < b for a, b, *_ in known):
                 continue
             score, kind = max(((f.log_likelihood(token), k) for k, f in formats.items()), default=(-math.inf, ""))
-            if score > plain_log_likelihood(token) + MARGIN * len(token):
+            if score > ordinary.log_likelihood(token) + MARGIN * len(token):
                 learned.append({"kind": kind, "start": start, "end": end})
         return [{"kind": kind, "start": a, "end": b} for a, b, kind, _ in known], learned
 

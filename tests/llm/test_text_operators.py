@@ -141,6 +141,17 @@ def test_patterns_and_learned_formats(spark):
     assert spans(rows[63], "patterns") == [("assign", 0, 18), ("assign", 19, 36)]
 
 
+def test_bare_keys_of_mixed_letters_are_learned(spark):
+    rng = random.Random(4)
+    key = lambda letters: "".join(rng.choice(letters) for _ in range(40))
+    mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    texts = [f"{prose(i, 20)} secret={key(mixed + '0123456789')}" for i in range(300)]
+    bare = [key(mixed + "0123456789"), key(mixed)]
+    texts += [f"the {k} key" for k in bare] + ["alderbirchcedardogwood ALDERBIRCHCEDARHAZEL juniper-hazel-gorse-elm 4785380592391139"]
+    rows = secrets.scan_secrets(documents(spark, texts)).where("doc_id >= 300").orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.learned] for r in rows] == [[(4, 44)], [(4, 44)], []]
+
+
 def test_redaction_leaves_other_text_alone(spark):
     docs = documents(spark, ["é password=abcdefgh1 é", "nothing here", None, "secret=0123456789 secret=9876543210"])
     clean = secrets.redact(docs)
