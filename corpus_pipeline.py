@@ -43,8 +43,13 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of each document."""
-    ids = bpe.encode_texts(docs.select("doc_id", "source", "text"), tokenizer_file()).drop("text")
+    """Token ids of each document, with its place in training order.
+
+    ``docs`` is read from the files of the mix, which are numbered in that
+    order; a scan takes them in another, so order_file and order_row carry it.
+    """
+    placed = docs.select("doc_id", "source", "text", F.col("_metadata.file_name").alias("order_file"), F.col("_metadata.row_index").alias("order_row"))
+    ids = bpe.encode_texts(placed, tokenizer_file()).drop("text")
     return ids.withColumn("n_tokens", F.size("ids"))
 
 
@@ -58,7 +63,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the last result."""
+    """Apply all stages to the documents table and return the last result;
+    sorted by order_file and order_row it is in training order."""
     docs = read_table(spark, tables_dir, "documents")
     folder = f"{checkpoint_root(spark)}/corpus/{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):

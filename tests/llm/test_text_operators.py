@@ -269,3 +269,16 @@ def test_automata_of_many_formats_are_complete():
         automaton = FormatAutomaton(examples)
         assert len(automaton.visits) < 60 or size == 1
         assert all(automaton.log_likelihood(e) > automaton.log_likelihood("!" * len(e)) for e in examples)
+
+
+# -- training order
+
+def test_encoded_documents_keep_training_order(spark, tmp_path):
+    import corpus_pipeline
+
+    path = str(tmp_path / "mix")
+    docs = spark.createDataFrame([(i * 7 % 40, "s", "word " * (1 + 50 * i), i) for i in range(40)], "doc_id long, source string, text string, place int")
+    docs.repartitionByRange(4, "place").sortWithinPartitions("place").drop("place").write.parquet(path)
+    rows = corpus_pipeline.encode(spark, spark.read.parquet(path), "").orderBy("order_file", "order_row").collect()
+    assert len({r.order_file for r in rows}) > 1
+    assert [r.doc_id for r in rows] == [i * 7 % 40 for i in range(40)]
