@@ -6,12 +6,14 @@ Each function takes (spark, tables_dir) and returns a DataFrame.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import ball_tree, bpe, chat, hnsw, mixing, quality, repeats, secrets, simhash, warc
+from ledgerline.llm import ball_tree, bpe, chat, digests, hnsw, mixing, phrases, quality, repeats, secrets, simhash, spelling, warc
 from ledgerline.llm.rows import read_table
+from ledgerline.session import checkpoint_root
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -106,3 +108,20 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words of each language."""
+    return phrases.top_collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stands for each text, over a new digest index."""
+    index = digests.DigestIndex(spark, f"{checkpoint_root(spark)}/digests/{uuid.uuid4().hex}")
+    found = digests.find_copies(read_table(spark, tables_dir, "documents").select("doc_id", "text"), index)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words and the more frequent spellings that they vary."""
+    return spelling.spelling_variants(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
