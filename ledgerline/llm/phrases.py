@@ -27,7 +27,7 @@ from ledgerline.session import materialize
 
 LONGEST = 4
 STRETCH = 1 << 20
-HELD_PHRASES = 300_000
+HELD_PHRASES = 200_000
 MOST_BITS = 1 << 27
 BITMAP_BITS = 32768  # of one row of Spark's bitmap functions
 PIECE = re.compile(r"[^.,;:!?\x0A-\x0D]+")
@@ -61,29 +61,27 @@ def _counted(count: Callable[[Counter, str, list[str], int], None]):
         held: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                own = held[lang]
                 for words, starts in word_runs(text.as_py().lower().decode("utf-8", "replace")):
-                    count(own, lang, words, starts)
-                    if len(own) > HELD_PHRASES:
-                        yield _batch(lang, own)
-                        own.clear()
-        for lang, own in held.items():
-            yield _batch(lang, own)
+                    count(held[lang], lang, words, starts)
+                    if sum(map(len, held.values())) > HELD_PHRASES:
+                        yield from map(_batch, held, held.values())
+                        held.clear()
+        yield from map(_batch, held, held.values())
 
     return run
 
 
 def _batch(lang: str, counts: Counter) -> pa.RecordBatch:
-    phrases = [" ".join(words) for words in counts]
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(list(counts.values()), pa.int64())], schema=COUNTS)
+        [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], schema=COUNTS)
 
 
 def _short(counts: Counter, lang: str, words: list[str], starts: int) -> None:
     """Counts words, pairs and, as the empty phrase, all words together."""
-    counts[()] += starts
-    counts.update(zip(words[:starts]))
-    counts.update(zip(words[:starts], words[1:]))
+    counts[""] += starts
+    own = words if starts == len(words) else words[:starts]
+    counts.update(own)
+    counts.update([f"{a} {b}" for a, b in zip(own, words[1:])])
 
 
 def _long(bitmap: np.ndarray):
@@ -91,13 +89,14 @@ def _long(bitmap: np.ndarray):
     bits, last = bitmap.tobytes(), len(bitmap) * 8 - 1
 
     def count(counts: Counter, lang: str, words: list[str], starts: int) -> None:
-        places = [zlib.crc32(f"{lang} {a} {b}".encode()) & last for a, b in zip(words, words[1:])]
+        seed = zlib.crc32(f"{lang} ".encode())
+        places = [zlib.crc32(f"{a} {b}".encode(), seed) & last for a, b in zip(words, words[1:])]
         good = [bits[place >> 3] >> (place & 7) & 1 for place in places]
-        for i in range(min(starts, len(good) - 1)):
-            if good[i] and good[i + 1]:
-                counts[tuple(words[i:i + 3])] += 1
+        for i, pair in enumerate(zip(good[:starts], good[1:])):
+            if pair == (1, 1):
+                counts[" ".join(words[i:i + 3])] += 1
                 if i + 2 < len(good) and good[i + 2]:
-                    counts[tuple(words[i:i + 4])] += 1
+                    counts[" ".join(words[i:i + 4])] += 1
 
     return count
 
