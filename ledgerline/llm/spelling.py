@@ -1,7 +1,7 @@
 """Spelling variants: frequent words that differ by one edit.
 
 Two words of one edit agree on all but one stretch of their characters.  Words are
-therefore dealt into groups by what surrounds a stretch, at first one half of the
+therefore dealt into groups by what surrounds a stretch, at first one third of the
 word, and each group is a sorted list.  A word scans the list with the edit matrix
 against it, of which three diagonals matter.  Neighbours in the list share the rows
 of their common prefix, and a prefix of more than one edit skips all words with it.
@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,34 +84,48 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
 
 
-def _next_row(row: tuple[int, int, int], query: str, depth: int, char: str) -> tuple[int, int, int]:
-    """The edit matrix's next row, for a candidate's character at ``depth``:
-    distances to the first depth, depth + 1 and depth + 2 characters of the query."""
-    before, same, after = row
-    size = len(query)
-    short = min(before + (depth < 1 or depth > size or query[depth - 1] != char), same + 1)
-    even = min(same + (query[depth] != char), after + 1, short + 1) if depth < size else 2
-    long = min(after + (query[depth + 1] != char), even + 1) if depth + 1 < size else 2
-    return short, even, long
+def _next_rows() -> dict[tuple[int, int, int], list[tuple[int, int, int]]]:
+    """The row of the edit matrix that follows each row, by which of three
+    characters of the query equal the word's next one (1, 2 and 4 added up).
 
-
-def one_edit_away(query: str, words: list[str], shared: list[int]) -> Iterator[int]:
-    """Where in sorted ``words`` those stand that differ from ``query`` by exactly
-    one character inserted, deleted or replaced.  ``shared`` holds the length of
-    the prefix that each word shares with the one before."""
+    Row d holds the distances of a word's first d characters to the query's first
+    d - 1, d and d + 1.  Above one edit all distances count as two.
+    """
+    after: dict = {}
+    for row in product(range(3), repeat=3):
+        after[row] = []
+        for equal in range(8):
+            short = min(row[0] + 1 - (equal & 1), row[1] + 1, 2)
+            even = min(row[1] + 1 - (equal >> 1 & 1), row[2] + 1, short + 1, 2)
+            after[row].append((short, even, min(row[2] + 1 - (equal >> 2), even + 1, 2)))
+    return after
+
+
+NEXT_ROWS = _next_rows()
+TOO_FAR = (2, 2, 2)
+
+
+def one_edit_away(query: str, words: list[str], shared: list[int], at: int = 0) -> Iterator[int]:
+    """Where in sorted ``words``, from ``at`` on, those stand that differ from
+    ``query`` by exactly one character inserted, deleted or replaced.  ``shared``
+    holds the length of the prefix that each word shares with the one before."""
+    none, this, ahead = f"\0{query}", f"{query}\0", f"{query[1:]}\0\0"
+    longest = len(query) + 1
     rows = [(2, 0, 1)]
-    at = 0
     while at < len(words):
         word = words[at]
         del rows[shared[at] + 1:]
-        for depth in range(len(rows) - 1, len(word)):
-            rows.append(_next_row(rows[-1], query, depth, word[depth]))
-            if min(rows[-1]) > 1:
+        row = rows[-1]
+        for depth in range(len(rows) - 1, min(len(word), longest)):
+            char = word[depth]
+            row = NEXT_ROWS[row][(none[depth] == char) + 2 * (this[depth] == char) + 4 * (ahead[depth] == char)]
+            rows.append(row)
+            if row == TOO_FAR:
                 at = bisect_left(words, word[:depth + 1] + "\uffff", at + 1)
                 break
         else:
             gap = len(query) - len(word)
-            if -1 <= gap <= 1 and rows[-1][gap + 1] == 1:
+            if -1 <= gap <= 1 and row[gap + 1] == 1:
                 yield at
             at += 1
 
@@ -126,11 +141,12 @@ def _pairs(words: list[str], counts: list[int], size: int, start: int, end: int)
     """Near pairs of one group, in both directions.  A pair belongs to the stretch
     of its first difference, and two words of the larger size to another group."""
     shared = [0] + [common_prefix(a, b) for a, b in zip(words, words[1:])]
-    for query in words:
-        for i in one_edit_away(query, words, shared):
-            first = common_prefix(query, words[i])
-            if min(len(query), len(words[i])) == size and start <= first and (first < end or end == size):
-                yield query, words[i], counts[i]
+    for i, query in enumerate(words):
+        for j in one_edit_away(query, words, shared, i + 1):
+            first = common_prefix(query, words[j])
+            if min(len(query), len(words[j])) == size and start <= first and (first < end or end == size):
+                yield query, words[j], counts[j]
+                yield words[j], query, counts[i]
 
 
 def _scan_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,10 +182,9 @@ def _keyed(rows: DataFrame) -> DataFrame:
 def near_words(words: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
     """(word, near, near_n) for every two of ``words`` (word, n) that are one edit
     apart, in both directions."""
-    half = F.expr("size div 2")
+    third = lambda i: F.floor(F.col("size") * i / 3).cast("int")
     todo = (words.withColumn("size", F.explode(F.array(F.char_length("word"), F.char_length("word") - 1)))
-            .withColumn("cut", F.explode(F.array(F.struct(F.lit(0).alias("start"), half.cast("int").alias("end")),
-                                                 F.struct(half.cast("int").alias("start"), F.col("size").alias("end")))))
+            .withColumn("cut", F.explode(F.array(*[F.struct(third(i).alias("start"), third(i + 1).alias("end")) for i in range(3)])))
             .select("size", "cut.start", "cut.end", "word", "n"))
     group = ["size", "start", "end", "key"]
     ready = None
