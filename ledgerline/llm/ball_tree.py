@@ -97,5 +97,6 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
 
 
 def quantized(vector: str, scale: int = 1024):
-    """Each component x as floor(scale * x), a whole number."""
-    return F.transform(F.col(vector).cast("array<double>"), lambda x: F.floor(x * scale).cast("double"))
+    """Each component x as floor(scale * x), a whole number; null for a vector
+    with a component that is null, infinite or not a number."""
+    return F.when(finite(vector), F.transform(F.col(vector).cast("array<double>"), lambda x: F.floor(x * scale).cast("double")))

@@ -30,7 +30,8 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A space before a sign starts a new piece, so texts part there first, unless
 #: they hold a space that white space or the end follows.
 PHRASE_GAP = re.compile(r" (?:\s|\Z)")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 150_000
+SLICE_BYTES = 1 << 20
 CACHED_PAIRS = 500_000
 
 
@@ -199,6 +200,18 @@ class BytePairCodec:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in runs of about SLICE_BYTES, which bounds what a task holds."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py().decode("utf-8", "replace"))
+        size += len(held[-1])
+        if size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    yield held
+
+
 def _definition(docs: DataFrame, tokenizer: str):
     bound_batches(docs)
     with open(tokenizer, encoding="utf-8") as file:  # a vocabulary, so of bounded size
@@ -215,7 +228,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         codec = None  # lives as long as the task: the process goes on to other work
         for texts in batches:
             codec = codec or BytePairCodec(definition.value)
-            yield codec.encode_all([t.decode("utf-8", "replace") for t in texts.to_pylist()])
+            yield pa.concat_arrays(list(map(codec.encode_all, _slices(texts))))
             pa.default_memory_pool().release_unused()
 
     return docs.select(*[c for c in docs.columns if c != "ids"], ids(utf8("text")).alias("ids"))

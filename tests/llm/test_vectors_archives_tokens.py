@@ -101,3 +101,11 @@ def test_ids_are_those_of_the_tokenizers_library(spark, tiny):
     for r in bpe.decode_texts(bpe.encode_texts(docs, tokenizer_file()), tokenizer_file()).collect():
         assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == (r.text or "")
+
+
+def test_vectors_with_non_finite_components_are_not_rounded_into_the_search(spark):
+    nan, inf = float("nan"), float("inf")
+    rows = spark.createDataFrame([(0, [1.0, 1.0]), (1, [nan, 5.0]), (2, [inf, 5.0]), (3, [None, 5.0]), (4, None), (5, [0.5, 0.0004])],
+                                 "id long, raw array<double>").select("id", ball_tree.quantized("raw").alias("vector"))
+    found = ball_tree.top_inner_products(rows, rows.where("id < 4")).collect()
+    assert [(r.query_id, r.id, r.score) for r in found] == [(0, 5, 512 * 1024)]
