@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import strict_date
 from ledgerline.operators.bars import close_as_of, consolidate_bars
 from ledgerline.operators.flatten import concept_unit_values, exact_decimal, fact_root
-from ledgerline.plans.dimensions import filing_rows_with_dates, ticker_snapshot_rows
+from ledgerline.plans.dimensions import filing_rows_with_dates, latest_input_date, ticker_snapshot_rows
 from ledgerline.plans.facts import fact_bodies, latest_valid_facts
 from ledgerline.plans.prices import valid_price_bars
 from ledgerline.sources.storage import materialize
@@ -18,7 +18,7 @@ from ledgerline.sources.tables import SourceTables
 def latest_symbols(tables: SourceTables) -> DataFrame:
     """(cik, symbol) of the staged listings of the latest directory snapshot."""
     listings = ticker_snapshot_rows(tables)
-    latest = listings.agg(F.max("processing_date")).collect()[0][0]
+    latest = latest_input_date(tables, "ticker")
     return listings.where((F.col("processing_date") == F.lit(latest)) & F.col("ticker").isNotNull()
                           & F.col("cik").isNotNull()).select(
         "cik", F.col("ticker").alias("symbol")).distinct()
@@ -36,7 +36,7 @@ def filing_price_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     by an equi join."""
     tables = SourceTables(spark, tables_dir)
     rows = filing_rows_with_dates(tables)
-    latest = rows.agg(F.max("processing_date")).collect()[0][0]
+    latest = latest_input_date(tables, "filing")
     filings = rows.where(F.col("processing_date") == F.lit(latest)).select(
         "cik", "accession_number", "form_type", F.col("filing_date").alias("filing_text")).distinct()
     filings = filings.select("*", strict_date("filing_text").alias("filing_date")).where(
@@ -76,7 +76,7 @@ def market_value_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     shares outstanding times each bar's close."""
     tables = SourceTables(spark, tables_dir)
     bodies = fact_bodies(tables)
-    latest = bodies.agg(F.max("processing_date")).collect()[0][0]
+    latest = latest_input_date(tables, "company")
     taxonomy, concept, unit = SHARES_CONCEPT
     obs = bodies.where(F.col("processing_date") == F.lit(latest)).select(
         fact_root(F.col("v"))[0],

@@ -145,14 +145,17 @@ def dense_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def price_bar_on_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bar keyed by each valid payload's own processing date, as text."""
+    """The bar keyed by each valid payload's own processing date, as text; a bar
+    that is not an object has no fields, so they are null."""
     bodies = _valid_price_bodies(SourceTables(spark, tables_dir))
-    bar = F.try_element_at(price_series(F.col("v")), F.date_format("processing_date", "yyyy-MM-dd"))
-    picked = bodies.select("processing_date", "request_key",
+    day = F.date_format("processing_date", "yyyy-MM-dd")
+    bar = F.try_element_at(price_series(F.col("v")), day)
+    listed = F.map_contains_key(F.col("v").getField("Time Series (Daily)"), day)
+    picked = bodies.where(listed).select("processing_date", "request_key",
                            price_symbol(F.col("v")).alias("symbol"), bar.alias("bar"))
     names = {"1. open": "open", "2. high": "high", "3. low": "low", "4. close": "close",
              "5. volume": "volume"}
-    return picked.where(F.col("bar").isNotNull()).select(
+    return picked.select(
         "processing_date", "request_key", "symbol",
         *[F.col("bar").getField(k).alias(v) for k, v in names.items()])
 
@@ -176,7 +179,7 @@ SELECT processing_date, request_key, symbol,
        json_extract_string(bar, '$."3. low"') AS low,
        json_extract_string(bar, '$."4. close"') AS close,
        json_extract_string(bar, '$."5. volume"') AS volume
-FROM b WHERE json_type(bar) = 'OBJECT'
+FROM b WHERE bar IS NOT NULL
 """
 
 

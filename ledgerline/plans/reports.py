@@ -10,7 +10,7 @@ from ledgerline.operators.flatten import (
     flatten_recent_filings, flatten_ticker_lines, price_series, price_symbol)
 from ledgerline.operators.gate import NullGate
 from ledgerline.operators.ranking import number_within
-from ledgerline.plans.dimensions import filing_rows_with_dates
+from ledgerline.plans.dimensions import filing_rows_with_dates, latest_input_date
 from ledgerline.plans.facts import form_bodies
 from ledgerline.plans.ingest import staged_listings
 from ledgerline.plans.silver import source_silver_rows
@@ -110,11 +110,12 @@ def non_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of every input table."""
     tables = SourceTables(spark, tables_dir)
-    parts = [tables.table(t).select(F.lit(t).alias("table_name")) for t in INPUT_TABLES]
+    parts = [tables.table(t).agg(F.count("*").alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+             for t in INPUT_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.groupBy("table_name").agg(F.count("*").alias("rows"))
+    return out
 
 
 # ------------------------------------------------------------ payloads
@@ -266,8 +267,9 @@ def invalid_date_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filings_by_form_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filings per form type and filing month in the latest valid filing
     lists, amendments counted apart."""
-    rows = filing_rows_with_dates(SourceTables(spark, tables_dir))
-    latest = rows.agg(F.max("processing_date")).collect()[0][0]
+    tables = SourceTables(spark, tables_dir)
+    rows = filing_rows_with_dates(tables)
+    latest = latest_input_date(tables, "filing")
     filings = rows.where(F.col("processing_date") == F.lit(latest)).select(
         "cik", "accession_number", "form_type", "filing_date", "is_amendment").distinct()
     return filings.groupBy("form_type", F.substring("filing_date", 1, 7).alias("month")).agg(
