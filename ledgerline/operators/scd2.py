@@ -7,7 +7,8 @@ A load applies one full snapshot to a dimension state:
 - a key with no open version gets one; a key whose open version equals the
   snapshot is left alone; otherwise its open versions are closed and a new
   one is opened;
-- open versions of keys absent from the snapshot are closed.
+- open versions of keys absent from the snapshot are closed, unless the caller
+  wants to keep what the snapshot is merely missing.
 
 The snapshot is first reduced to one row per key (a partial aggregate, so a
 key repeated in a third of the rows costs one row per map task).  Then the
@@ -99,7 +100,7 @@ def reduce_snapshot(snapshot: DataFrame, spec: DimensionSpec, batch_col: str) ->
 
 
 def decide(open_versions: DataFrame, reduced: DataFrame, spec: DimensionSpec,
-           batch_col: str) -> DataFrame:
+           batch_col: str, close_missing: bool = True) -> DataFrame:
     """Annotate the union of open versions and reduced snapshot keys.
 
     Output columns: batch, keys, ``kind`` ('open' or 'snap'), ``attrs``,
@@ -132,7 +133,7 @@ def decide(open_versions: DataFrame, reduced: DataFrame, spec: DimensionSpec,
     unchanged = F.coalesce(F.col("any_equal"), F.lit(False))
     action = (
         F.when(F.col("kind") == "open",
-               F.when(~in_snap, F.lit("DELETE"))
+               F.when(~in_snap, F.lit("DELETE" if close_missing else None))
                .when(accepted & ~unchanged, F.lit("UPDATE")))
         .otherwise(F.when(accepted & ~unchanged, F.lit("INSERT")))
     )
@@ -189,12 +190,13 @@ def state_bounds(state: DataFrame, spec: DimensionSpec) -> tuple[int, _dt.date |
 def apply_snapshot(state: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
                    as_of: _dt.date, clock: _dt.datetime,
                    bounds: tuple[int, _dt.date | None] | None = None,
-                   check_empty: bool = True) -> LoadResult:
+                   check_empty: bool = True, close_missing: bool = True) -> LoadResult:
     """Apply one date's snapshot to the state; returns the whole new state,
     the inserted versions, the rejected keys and the change set.
 
     ``bounds`` (largest id, latest valid_from_date) may be passed when the
-    caller already knows them, sparing a scan of the state."""
+    caller already knows them, sparing a scan of the state.  Without
+    ``close_missing``, keys absent from the snapshot keep their open versions."""
     max_id, latest_from = bounds if bounds is not None else state_bounds(state, spec)
     if latest_from is not None and as_of < latest_from:
         raise ValueError(f"as_of {as_of} is before the latest state date {latest_from}")
@@ -202,7 +204,7 @@ def apply_snapshot(state: DataFrame, snapshot: DataFrame, spec: DimensionSpec,
     snap = snapshot.select(F.lit(as_of).alias(batch), *spec.keys, *spec.tracked)
     reduced = reduce_snapshot(snap, spec, batch)
     opened = state.where(F.col("is_current")).select(F.lit(as_of).alias(batch), *spec.columns)
-    decided = decide(opened, reduced, spec, batch).persist()
+    decided = decide(opened, reduced, spec, batch, close_missing).persist()
     closed_history = state.where(~F.col("is_current")).select(*spec.columns)
     open_rows = decided.where(F.col("kind") == "open").select(F.col("version.*"), "action")
     closing = F.col("action").isNotNull()

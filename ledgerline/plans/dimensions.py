@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.columns import OPEN_END, amendment_flag, digits_to_long
 from ledgerline.operators.gate import NullGate
 from ledgerline.operators.scd2 import (
-    COMPANY, DIMENSIONS, FILING, DimensionSpec, apply_snapshot, reduce_snapshot, state_bounds)
+    COMPANY, DIMENSIONS, FILING, DimensionSpec, LoadResult, apply_snapshot, reduce_snapshot, state_bounds)
 from ledgerline.plans.concurrency import run_side_by_side
 from ledgerline.plans.ingest import staged_listings
 from ledgerline.plans.silver import source_silver_rows
@@ -31,13 +31,19 @@ HISTORY_TABLE = {"company": "company_history", "ticker": "listing_history",
 
 def company_snapshot_rows(tables: SourceTables) -> DataFrame:
     """Distinct (processing_date, cik, company_name) of valid reported facts."""
-    facts = NullGate.valid(source_silver_rows(tables, "company_facts"))
+    return company_rows(NullGate.valid(source_silver_rows(tables, "company_facts")))
+
+
+def company_rows(facts: DataFrame) -> DataFrame:
     return facts.select("processing_date", "cik", F.col("entityName").alias("company_name")).distinct()
 
 
 def ticker_snapshot_rows(tables: SourceTables) -> DataFrame:
     """Staged listings as dimension input, one row per staged line."""
-    staged = staged_listings(tables.ticker_directory, tables.watchlist)
+    return listing_rows(staged_listings(tables.ticker_directory, tables.watchlist))
+
+
+def listing_rows(staged: DataFrame) -> DataFrame:
     return staged.select(F.col("snapshot_date").alias("processing_date"),
                          digits_to_long("cik").alias("cik"), "ticker", "exchange")
 
@@ -49,7 +55,10 @@ def filing_snapshot_rows(tables: SourceTables) -> DataFrame:
 
 
 def filing_rows_with_dates(tables: SourceTables) -> DataFrame:
-    forms = NullGate.valid(source_silver_rows(tables, "company_forms"))
+    return filing_rows(NullGate.valid(source_silver_rows(tables, "company_forms")))
+
+
+def filing_rows(forms: DataFrame) -> DataFrame:
     return forms.select(
         "processing_date", digits_to_long("cik").alias("cik"),
         F.col("accessionNumber").alias("accession_number"), F.col("form").alias("form_type"),
@@ -110,8 +119,9 @@ def load_dimension(spark: SparkSession, tables_dir: str, name: str,
                    as_of: _dt.date | None = None, clock: _dt.datetime | None = None,
                    root: str | None = None, state: DataFrame | None = None) -> DataFrame:
     """Apply the snapshot of ``as_of`` (default: the latest date) to the
-    stored history and write the new state and the rejected keys for that
-    date.  Returns the new state as written."""
+    stored history.  Writes the versions that are open afterwards, those that
+    this load closed and the rejected keys; versions closed earlier are neither
+    read nor written again.  Returns the whole new state."""
     spec = DIMENSIONS[name]
     tables = SourceTables(spark, tables_dir)
     rows = SNAPSHOT_ROWS[name](tables)
@@ -121,26 +131,35 @@ def load_dimension(spark: SparkSession, tables_dir: str, name: str,
     result = apply_snapshot(state, snapshot, spec, as_of, clock or default_clock(as_of))
     wh = Warehouse.for_tables(spark, tables_dir, root)
     try:
-        path = write_state(wh, spec, result.state, as_of)
-        result.rejected.write.mode("overwrite").format(wh.fmt).save(
-            wh.path(*state_parts(name + "_rejected"), f"as_of={as_of.isoformat()}"))
+        path = write_load(wh, state_parts(name), spec, result, as_of)
     finally:
         result.release()
-    return spark.read.format(wh.fmt).load(path).select(*spec.columns)
-
-
-def write_state(wh: Warehouse, spec: DimensionSpec, state: DataFrame, as_of: _dt.date) -> str:
-    path = wh.path(*state_parts(spec.name), f"as_of={as_of.isoformat()}")
+    written = spark.read.format(wh.fmt).load(path).select(*spec.columns)
+    return state.where(~F.col("is_current")).select(*spec.columns).unionByName(written)
+
+
+def write_load(wh: Warehouse, parts: tuple[str, ...], spec: DimensionSpec, result: LoadResult,
+               as_of: _dt.date) -> str:
+    """Write what a load changed as a new version of its date, next to the
+    state it read: ``segment=open``, the versions open after it, and
+    ``segment=closed``, those that it closed.  The rejected keys are written
+    first, so a complete version has them too."""
+    day = f"as_of={as_of.isoformat()}"
+    result.rejected.write.mode("overwrite").format(wh.fmt).save(
+        wh.path(*parts[:-1], parts[-1] + "_rejected", day))
+    rows = result.closed_now.select("*", F.lit("closed").alias("segment")).unionByName(
+        result.open_after.select("*", F.lit("open").alias("segment")))
     if spec.cluster_by:
         # Range-clustered by cik so readers skip files by min/max statistics.
         # The range also covers the rest of the key, so an issuer holding a
         # large share of the rows spreads over several files.
         n = max(1, wh.spark.sparkContext.defaultParallelism)
         order = [spec.cluster_by, *[k for k in spec.keys if k != spec.cluster_by]]
-        state = state.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        rows = rows.repartitionByRange(n, *order).sortWithinPartitions("segment", *order)
     else:
-        state = state.hint("rebalance")
-    state.select(*spec.columns).write.mode("overwrite").format(wh.fmt).save(path)
+        rows = rows.hint("rebalance")
+    path = wh.new_version(*parts, day)
+    rows.write.partitionBy("segment").format(wh.fmt).save(path)
     return path
 
 
@@ -382,15 +401,17 @@ _STATS_SCHEMA = ("dimension string, processing_date date, inserted long, closed
 
 # ------------------------------------------------------------------- audits
 
+NATURAL_KEY = {"company": "company_name", "ticker": "ticker", "filing": "accession_number"}
+
+
 def current_dimension_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The open versions of the three stored dimensions in one shape."""
     tables = SourceTables(spark, tables_dir)
-    natural = {"company": "company_name", "ticker": "ticker", "filing": "accession_number"}
     parts = []
     for name, spec in DIMENSIONS.items():
         parts.append(tables.table(HISTORY_TABLE[name]).where(F.col("is_current")).select(
             F.lit(name).alias("dimension"), F.col(spec.id_col).alias("dwh_id"), "cik",
-            F.col(natural[name]).alias("natural_key"), "valid_from_date", "valid_to_date"))
+            F.col(NATURAL_KEY[name]).alias("natural_key"), "valid_from_date", "valid_to_date"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

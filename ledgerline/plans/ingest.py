@@ -170,10 +170,15 @@ def ingest_ticker_directory(spark: SparkSession, tables_dir: str,
     dates, and returns the staged rows as stored."""
     wh = Warehouse.for_tables(spark, tables_dir, root)
     tables = SourceTables(spark, tables_dir)
-    directory = tables.ticker_directory
+    return land_directory(wh, tables.ticker_directory, tables.watchlist)
+
+
+def land_directory(wh: Warehouse, directory: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Write directory snapshots and the listings of watched companies in
+    them; returns the staged listings of these snapshots as stored."""
     wh.write_dated(directory.select("fields", "data", "snapshot_date"),
                    ("bronze", TICKER_SOURCE), date_col="snapshot_date")
-    staged = staged_listings(directory, tables.watchlist)
+    staged = staged_listings(directory, watchlist)
     dates = [r[0] for r in directory.select("snapshot_date").distinct().collect()]
     have = {r[0] for r in staged.select("snapshot_date").distinct().collect()}
     wh.write_dated(staged, ("staging", TICKER_SOURCE), date_col="snapshot_date",

@@ -69,6 +69,19 @@ class Warehouse:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+    # ---- versions --------------------------------------------------------
+    def latest_version(self, *parts: str) -> str | None:
+        """The newest completely written version in a folder of versions.  A
+        version is a folder of its own, so readers see all of it or none."""
+        done = [v for v in self.list_dirs(*parts)
+                if v.startswith("version=") and self.exists(*parts, v, "_SUCCESS")]
+        return self.path(*parts, done[-1]) if done else None
+
+    def new_version(self, *parts: str) -> str:
+        """The path of the version after all that were begun."""
+        begun = [int(v.split("=", 1)[1]) for v in self.list_dirs(*parts) if v.startswith("version=")]
+        return self.path(*parts, f"version={max(begun, default=0) + 1:06d}")
+
     # ---- dated tables ----------------------------------------------------
     def write_dated(self, df: DataFrame, parts: tuple[str, ...], date_col: str = "processing_date",
                     empty_dates: tuple[_dt.date, ...] = ()) -> None:
