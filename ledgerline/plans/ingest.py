@@ -44,10 +44,19 @@ LANDING_SCHEMA = ("source string, request_key string, fetched_at timestamp, payl
                   "reason_error string, raw_data string")
 
 
-def land_payloads(wh: Warehouse, payloads: DataFrame, source: str) -> DataFrame:
+def land_payloads(wh: Warehouse, payloads: DataFrame, source: str, covered: tuple = ()) -> DataFrame:
     """Shape-check the latest fetch per key and date, write bronze and the
     dead-letter table, and return the per-fetch report."""
-    return land_tagged(wh, tagged_fetches(payloads, source).drop("v"), source)
+    return land_tagged(wh, tagged_fetches(payloads, source).drop("v"), source, covered)
+
+
+def landed_fetches(wh: Warehouse, source: str, dates: list) -> DataFrame:
+    """The stored fetches of ``dates``, bronze and dead letters alike: the
+    payload columns and destination."""
+    stored = wh.spark.read.format(wh.fmt).schema(
+        LANDING_SCHEMA + ", destination string, processing_date date").load(wh.path(*landing_parts(source)))
+    return stored.where(F.col("processing_date").isin(dates)).select(
+        "request_key", "processing_date", "fetched_at", F.coalesce("payload", "raw_data").alias("payload"), "destination")
 
 
 def ingest_fetched(spark: SparkSession, keys: DataFrame, transport, source: str,
@@ -60,23 +69,34 @@ def ingest_fetched(spark: SparkSession, keys: DataFrame, transport, source: str,
     ever repeated by a retried stage."""
     fetched = materialize(fetch_payloads(keys, transport, processing_date, tasks,
                                          requests_per_second))
-    checked = shape_checked(fetched.select(*PAYLOAD_COLUMNS), source).drop("v")
-    errors = fetched.select("request_key", "fetch_error")
-    tagged = checked.join(errors, "request_key").select(
-        "source", *PAYLOAD_COLUMNS,
-        (F.col("is_valid") & F.col("fetch_error").isNull()).alias("is_valid"),
-        F.when(F.col("fetch_error").isNotNull(), F.lit(FETCH_FAILED))
-        .otherwise(F.col("reason_error")).alias("reason_error"))
-    return land_tagged(Warehouse.of(spark, root), tagged, source)
-
-
-def land_tagged(wh: Warehouse, tagged: DataFrame, source: str) -> DataFrame:
+    return land_fetched(Warehouse.of(spark, root), fetched, source)
+
+
+def land_fetched(wh: Warehouse, fetched: DataFrame, source: str, covered: tuple = ()) -> DataFrame:
+    """Land the answers to requests: those that pass the source's shape check
+    to bronze, malformed ones and failed requests to the dead-letter table.  An
+    answer of the ticker directory is landed as it is."""
+    failed = F.col("fetch_error").isNotNull()
+    answered = fetched.where(~failed)
+    if source == TICKER_SOURCE:
+        checked = answered.select(F.lit(source).alias("source"), *PAYLOAD_COLUMNS, F.lit(True).alias("is_valid"),
+                                  F.lit(None).cast("string").alias("reason_error"))
+    else:
+        checked = shape_checked(answered, source).drop("v")
+    rejected = fetched.where(failed).select(
+        F.lit(source).alias("source"), *PAYLOAD_COLUMNS, F.lit(False).alias("is_valid"),
+        F.lit(FETCH_FAILED).alias("reason_error"))
+    return land_tagged(wh, checked.unionByName(rejected), source, covered)
+
+
+def land_tagged(wh: Warehouse, tagged: DataFrame, source: str, covered: tuple = ()) -> DataFrame:
     """Write shape-checked fetches (one per key and date) in one pass: valid
     bodies to the bronze batch and the rest, with their reason, to the
     dead-letter table, both replacing the dates they cover.  The dates each
     destination received are observed during that same write, so no fetch
     is cached or read twice.  A destination without rows for a date gets no
-    partition; one that an earlier run of that date left there is emptied.
+    partition; one that an earlier run of that date left there is emptied.  So
+    are those of ``covered`` dates, which may have no fetch at all.
     Dead letters keep the body as ``raw_data``, bronze rows as ``payload``.
     Returns the report of what was stored."""
     rows = tagged.select(
@@ -97,7 +117,7 @@ def land_tagged(wh: Warehouse, tagged: DataFrame, source: str) -> DataFrame:
         .partitionBy("destination", "processing_date").format(wh.fmt).save(path))
     # One entry per batch date: the observed sets are bounded by the dates.
     written = {k: set(v or []) for k, v in seen.get.items()}
-    dates = sorted(written["bronze"] | written["dlq"])
+    dates = sorted(written["bronze"] | written["dlq"] | set(covered))
     empty = wh.spark.createDataFrame([], LANDING_SCHEMA)
     for destination, have in written.items():
         for d in dates:

@@ -75,10 +75,11 @@ def transform_dlq_parts(source: str) -> tuple[str, ...]:
     return ("dlq", "transformation", source)
 
 
-def write_silver(wh: Warehouse, tagged: DataFrame, source: str,
-                 dates: list[_dt.date]) -> dict[_dt.date, tuple[int, int]]:
+def write_silver(wh: Warehouse, tagged: DataFrame, source: str, dates: list[_dt.date],
+                 keep_last_good: bool = True) -> dict[_dt.date, tuple[int, int]]:
     """Write valid rows as the dates' silver partitions (a date with no valid
-    row keeps no new silver output) and rejects as the dates' dead-letter
+    row gets no new silver output; what an earlier run left there stays, or is
+    emptied without ``keep_last_good``) and rejects as the dates' dead-letter
     rows, replacing them even when empty.  Audit columns ``processed_at`` and
     ``processing_date`` are added to written rows.  Returns valid and
     rejected counts per date."""
@@ -94,7 +95,10 @@ def write_silver(wh: Warehouse, tagged: DataFrame, source: str,
             counts.setdefault(d, (0, 0))
         stamp = F.current_timestamp().alias("processed_at")
         valid = NullGate.valid(tagged).drop("error_reason").select("*", stamp)
-        wh.write_dated(valid, silver_parts(source))
+        stale = () if keep_last_good else tuple(
+            d for d, (good, _) in counts.items()
+            if not good and wh.exists(*silver_parts(source), f"processing_date={d.isoformat()}"))
+        wh.write_dated(valid, silver_parts(source), empty_dates=stale)
         rejected = NullGate.rejected(tagged).select("*", stamp)
         wh.write_dated(rejected, transform_dlq_parts(source),
                        empty_dates=tuple(d for d, (_, rej) in counts.items() if rej == 0))
