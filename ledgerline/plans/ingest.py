@@ -9,6 +9,7 @@ written, so it always describes the stored outcome.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +117,7 @@ def land_tagged(wh: Warehouse, tagged: DataFrame, source: str, covered: tuple =
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("destination", "processing_date").format(wh.fmt).save(path))
     # One entry per batch date: the observed sets are bounded by the dates.
-    written = {k: set(v or []) for k, v in seen.get.items()}
+    written = {k: set(_observed(seen).get(k) or []) for k in ("bronze", "dlq")}
     dates = sorted(written["bronze"] | written["dlq"] | set(covered))
     empty = wh.spark.createDataFrame([], LANDING_SCHEMA)
     for destination, have in written.items():
@@ -128,6 +129,15 @@ def land_tagged(wh: Warehouse, tagged: DataFrame, source: str, covered: tuple =
     return ingest_report(wh, source, dates)
 
 
+def _observed(seen: Observation) -> dict:
+    """The observed metrics of a finished write.  Spark removes the observation
+    together with an input that turns out to be empty, and then has none to give."""
+    try:
+        return seen.get
+    except Py4JJavaError:
+        return {}
+
+
 def ingest_report(wh: Warehouse, source: str, dates: list) -> DataFrame:
     """The stored outcome of a landing run over ``dates``: the landing table
     read without its payload column."""
