@@ -11,7 +11,8 @@ score compares with that of any other document.
 
 The model grows with the corpus and no task holds all of it.  Chunks of texts
 send the hashes of their distinct n-grams to the buckets that hold the model's
-values for them, and get back those that the model knows.
+values for them, and get the values back in the same order.  Texts travel
+compressed, many together.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ _TURN = np.uint64(29)
 COUNTS = pa.schema([("fold", pa.int32()), ("gram", pa.string()), ("n", pa.int64())])
 VALUES = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("value", pa.float32())])
 WANTED = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary())])
-KNOWN = pa.schema([("chunk", pa.int32()), ("keys", pa.binary()), ("values", pa.binary())])
+KNOWN = pa.schema([("chunk", pa.int32()), ("part", pa.int32()), ("values", pa.binary())])
+PACKED = pa.schema([("chunk", pa.int32()), ("h", pa.binary()), ("g", pa.binary()), ("sizes", pa.binary()), ("texts", pa.binary())])
 SCORES = pa.schema([("h", pa.int64()), ("g", pa.int32()), ("surprise", pa.float64()), ("chars", pa.int64())])
 
 
@@ -100,8 +102,8 @@ def _lookups(columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """(fold, gram, n) over the whole of all texts (fold, text), added up in
-    each task before the shuffle."""
+    """(gram, n) over the whole of all texts (fold, text), n holding the count in
+    each fold; added up in each task before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,22 +114,23 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 grams = [text[i:i + ORDER] for i in range(0, len(text), ORDER)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), fold, np.int32)), pa.array(grams, pa.string()), pa.array(n)], schema=COUNTS)
 
+    sums = [F.sum(F.when(F.col("fold") == fold, F.col("n")).otherwise(0)) for fold in range(FOLDS)]
     return (texts.select("fold", utf8("text")).mapInArrow(run, "fold int, gram string, n long")
-            .groupBy("fold", "gram").agg(F.sum("n").alias("n")))
+            .groupBy("gram").agg(F.array(*sums).alias("n")))
 
 
 def model_values(counts: DataFrame) -> DataFrame:
     """(fold, gram, value) of the model that scores each fold, from the counts
-    (fold, gram, n) of all.
+    (gram, n) of ``count_grams``.
 
     An n-gram's value is its discounted share of its context.  A context, with
     a zero character in place of the next, has the share that is left to the
     shorter context.  Lower orders count the distinct characters that precede,
     not occurrences.
     """
-    others = [F.struct(F.lit(f).alias("fold"), (F.sum("n") - F.sum(F.when(F.col("fold") == f, F.col("n")).otherwise(0))).alias("n"))
-              for f in range(FOLDS)]
-    level = counts.groupBy("gram").agg(F.array(*others).alias("of")).select("gram", F.inline("of")).where("n > 0").select("fold", "gram", "n")
+    in_fold = [F.col("n")[fold] for fold in range(FOLDS)]
+    others = [F.struct(F.lit(f).alias("fold"), (sum(in_fold, F.lit(0)) - n).alias("n")) for f, n in enumerate(in_fold)]
+    level = counts.select("gram", F.inline(F.array(*others))).where("n > 0").select("fold", "gram", "n")
     levels = level
     for _ in range(ORDER - 1):
         level = level.groupBy("fold", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
@@ -175,13 +178,41 @@ def _keyed(bits: int):
     return run
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (chunk, h, g, text) as one compressed row for each chunk in a batch."""
+    codec = pa.Codec("zstd", compression_level=7)
+    for batch in batches:
+        chunks = batch.column(0).to_numpy()
+        for chunk in np.unique(chunks):
+            own = batch.filter(pa.array(chunks == chunk))
+            texts = own.column(3).to_pylist()
+            yield table_of({
+                "chunk": [chunk], "h": [own.column(1).to_numpy().tobytes()], "g": [own.column(2).to_numpy().tobytes()],
+                "sizes": [np.array([len(t) for t in texts], np.int64).tobytes()],
+                "texts": [codec.compress(b"".join(texts), asbytes=True)]}, PACKED)
+
+
+def _unpacked(rows: pa.Table) -> list[bytes]:
+    texts = []
+    for sizes, packed in zip(rows.column("sizes").to_pylist(), rows.column("texts").to_pylist(), strict=True):
+        ends = np.cumsum(np.frombuffer(sizes, np.int64)).tolist()
+        joined = pa.decompress(packed, ends[-1], "zstd", asbytes=True) if ends[-1] else b""
+        texts += [joined[a:b] for a, b in zip([0, *ends], ends)]
+    return texts
+
+
+def _keys_of(columns: list[np.ndarray]) -> np.ndarray:
+    """The sorted keys of all n-grams and contexts that scoring looks up."""
+    return np.unique(np.concatenate([np.unique(k) for pair in _lookups(columns) for k in pair]))
+
+
 def _wanted(bits: int):
     """The keys that a chunk of texts needs, by bucket."""
 
     def run(rows: pa.Table) -> pa.Table:
         chunk = rows.column("chunk")[0].as_py()
-        _, columns, _ = _distinct(rows.column("text").to_pylist())
-        keys = np.unique(np.concatenate([np.unique(k) for pair in _lookups(columns) for k in pair]))
+        _, columns, _ = _distinct(_unpacked(rows))
+        keys = _keys_of(columns)
         part = _bucketed(keys, chunk % FOLDS, bits)
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         return pa.Table.from_batches([table_of(
@@ -198,17 +229,19 @@ def _found(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _answered(wanted: pa.Table, values: pa.Table) -> pa.Table:
-    """What one bucket of the model knows of the keys that chunks want."""
+    """One bucket's value for each key that a chunk wants; what the model does not
+    know is not a number."""
     keys, value = values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy()
     order = np.argsort(keys)
     keys, value = keys[order], value[order]
     out: dict[str, list] = {name: [] for name in KNOWN.names}
-    for chunk, asked in zip(wanted.column("chunk").to_pylist(), wanted.column("keys").to_pylist(), strict=True):
-        asked = np.frombuffer(asked, np.uint64)
-        at, known = _found(asked, keys)
+    for part, chunk, asked in zip(*[wanted.column(c).to_pylist() for c in ("part", "chunk", "keys")], strict=True):
+        at, known = _found(np.frombuffer(asked, np.uint64), keys)
+        values = np.full(len(at), np.nan, np.float32)
+        values[known] = value[at[known]]
         out["chunk"].append(chunk)
-        out["keys"].append(asked[known].tobytes())
-        out["values"].append(value[at[known]].tobytes() if len(keys) else b"")
+        out["part"].append(part)
+        out["values"].append(values.tobytes())
     return pa.Table.from_batches([table_of(out, KNOWN)])
 
 
@@ -228,12 +261,12 @@ def surprises(columns: list[np.ndarray], keys: np.ndarray, values: np.ndarray) -
 
 def _scored(rows: pa.Table, known: pa.Table) -> pa.Table:
     """Surprise and length of each text of a chunk."""
-    joined = lambda name, kind: np.frombuffer(b"".join(known.column(name).to_pylist()), kind)
-    keys, values = joined("keys", np.uint64), joined("values", np.float32)
-    order = np.argsort(keys)
-    texts = rows.column("text").to_pylist()
+    texts = _unpacked(rows)
     grams, columns, _ = _distinct(texts)
-    each = surprises(columns, keys[order], values[order])
+    # Buckets follow the order of the keys.
+    values = np.frombuffer(b"".join(known.sort_by("part").column("values").to_pylist()), np.float32)
+    found = ~np.isnan(values)
+    each = surprises(columns, _keys_of(columns)[found], values[found])
     surprise, chars = [], []
     for part in _slices(texts):
         found, sizes = gram_columns(part)
@@ -241,7 +274,8 @@ def _scored(rows: pa.Table, known: pa.Table) -> pa.Table:
         ends = np.cumsum(sizes)
         surprise.append(sums[ends] - sums[ends - sizes])
         chars.append(sizes)
-    return pa.table([rows.column("h"), rows.column("g"), pa.array(np.concatenate(surprise)) if surprise else pa.array([], pa.float64()),
+    names = [pa.array(np.frombuffer(b"".join(rows.column(c).to_pylist()), kind)) for c, kind in (("h", np.int64), ("g", np.int32))]
+    return pa.table([*names, pa.array(np.concatenate(surprise)) if surprise else pa.array([], pa.float64()),
                      pa.array(np.concatenate(chars)) if chars else pa.array([], pa.int64())], schema=SCORES)
 
 
@@ -254,9 +288,9 @@ def text_surprise(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
     model = model_values(count_grams(trusted.select(fold.alias("fold"), "text"))).mapInArrow(_keyed(bits), "part int, key long, value float")
     texts = docs.select((F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)) * FOLDS + fold).cast("int").alias("chunk"),
-                        *_names(), utf8("text").alias("text"))
+                        *_names(), utf8("text").alias("text")).mapInArrow(_pack, "chunk int, h binary, g binary, sizes binary, texts binary")
     known = (texts.groupBy("chunk").applyInArrow(_wanted(bits), "part int, chunk int, keys binary")
-             .groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answered, "chunk int, keys binary, values binary"))
+             .groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answered, "chunk int, part int, values binary"))
     scores = texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_scored, "h long, g int, surprise double, chars long")
     return scores.groupBy("h", "g").agg(F.first("surprise").alias("surprise"), F.first("chars").alias("chars"))
 
