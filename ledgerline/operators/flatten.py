@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import strict_date, to_double, to_long
-from ledgerline.sources.payloads import ALL_FORM_ARRAYS, json_path, last_of_each_key
+from ledgerline.sources.payloads import ALL_FORM_ARRAYS, last_of_each_key
 
 def member_text(v: Column, member: str) -> Column:
     """A member of a parsed object as text."""
@@ -103,8 +103,7 @@ def flatten_recent_filings(bodies: DataFrame, names: tuple[str, ...] = FORM_ARRA
     anything that isn't a whole number); the rest stay text as given."""
     recent = F.col("v.filings.recent")
     arrays = [
-        F.coalesce(F.try_variant_get(F.col("recent").getField(n), "$", "array<string>"),
-                   F.array().cast("array<string>")).alias(n)
+        F.coalesce(F.col("recent").getField(n), F.array().cast("array<string>")).alias(n)
         for n in names
     ]
     zipped = bodies.select("processing_date", "request_key", *carry,
@@ -137,9 +136,6 @@ def company_profile(bodies: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ facts
 
-OBS_TYPE = ("array<struct<start: string, `end`: string, val: variant, accn: string, fy: int, "
-            "fp: string, form: string, filed: string, frame: string>>")
-CONCEPT_TYPE = f"struct<label: string, units: map<string, {OBS_TYPE}>>"
 NUMERIC_VARIANT = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 FACT_DECIMAL = "decimal(38,9)"
 
@@ -158,18 +154,13 @@ def fact_root(v: Column) -> list[Column]:
     return [cik.alias("cik"), member_text(v, "entityName").alias("entityName")]
 
 
-def _concepts(v: Column, taxonomy: str) -> Column:
-    return last_of_each_key(v.getField("facts").getField(taxonomy))
-
-
 def concept_names(v: Column, taxonomy: str = "us-gaap") -> Column:
-    return F.map_keys(_concepts(v, taxonomy))
+    return F.map_keys(taxonomy_concepts(v, taxonomy))
 
 
 def taxonomy_concepts(v: Column, taxonomy: str = "us-gaap") -> Column:
     """Concept name -> label and observations by unit, for one of TAXONOMIES."""
-    return F.transform_values(_concepts(v, taxonomy),
-                              lambda _, concept: F.try_variant_get(concept, "$", CONCEPT_TYPE))
+    return last_of_each_key(v.getField("facts").getField(taxonomy))
 
 
 def fact_observations(bodies: DataFrame, taxonomy: str = "us-gaap",
@@ -184,7 +175,7 @@ def fact_observations(bodies: DataFrame, taxonomy: str = "us-gaap",
     units = concepts.select(
         "processing_date", "cik", "entityName", "fact_name",
         F.col("concept.label").alias("label"),
-        F.explode(F.col("concept.units")).alias("unit_name", "obs"))
+        F.explode(last_of_each_key(F.col("concept.units"))).alias("unit_name", "obs"))
     obs = units.select("processing_date", "cik", "entityName", "fact_name", "label", "unit_name",
                        F.inline("obs"))
     label = [F.col("label")] if keep_label else []
@@ -197,10 +188,9 @@ def fact_observations(bodies: DataFrame, taxonomy: str = "us-gaap",
 def concept_unit_values(v: Column, concept: str, unit: str, taxonomy: str = "us-gaap") -> Column:
     """The array of observations of one concept and unit (null when either
     level is absent)."""
-    return F.try_variant_get(F.try_element_at(_concepts(v, taxonomy), F.lit(concept)),
-                             json_path("units", unit), OBS_TYPE)
+    units = F.try_element_at(taxonomy_concepts(v, taxonomy), F.lit(concept)).getField("units")
+    return F.try_element_at(last_of_each_key(units), F.lit(unit))
 
 
 def concept_label(v: Column, concept: str, taxonomy: str = "us-gaap") -> Column:
-    return F.try_variant_get(F.try_element_at(_concepts(v, taxonomy), F.lit(concept)),
-                             json_path("label"), "string")
+    return F.try_element_at(taxonomy_concepts(v, taxonomy), F.lit(concept)).getField("label")

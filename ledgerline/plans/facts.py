@@ -11,7 +11,7 @@ from ledgerline.operators.flatten import (
     fact_observations, fact_root, flatten_recent_filings, taxonomy_concepts, ALL_FORM_ARRAYS)
 from ledgerline.operators.gate import NullGate
 from ledgerline.plans.silver import source_silver_rows
-from ledgerline.sources.payloads import VALID_BODIES_SQL, valid_bodies
+from ledgerline.sources.payloads import VALID_BODIES_SQL, last_of_each_key, valid_bodies
 from ledgerline.sources.storage import materialize
 from ledgerline.sources.tables import SourceTables
 
@@ -129,7 +129,7 @@ def fact_concepts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _usd_duration(bodies: DataFrame) -> DataFrame:
     concepts = bodies.select("processing_date",
                              F.explode(taxonomy_concepts(F.col("v"))).alias("fact_name", "c"))
-    usd = F.try_element_at(F.col("c.units"), F.lit("USD"))
+    usd = F.try_element_at(last_of_each_key(F.col("c.units")), F.lit("USD"))
     return concepts.where(F.exists(usd, lambda o: o.getField("start").isNotNull())).select(
         "processing_date", "fact_name").distinct()
 

@@ -173,7 +173,7 @@ def bronze_bodies(wh: Warehouse, source: str, dates: list[_dt.date]) -> DataFram
     bronze = wh.spark.read.format(wh.fmt).schema(
         "request_key string, fetched_at timestamp, payload string, processing_date date").load(
         bronze_path(wh, source))
-    return parsed_bodies(bronze.where(F.col("processing_date").isin(dates)), source).drop("is_json")
+    return parsed_bodies(bronze.where(F.col("processing_date").isin(dates)), source).drop("has_shape")
 
 
 def silver_from_bronze(spark: SparkSession, root: str, source: str,

@@ -2,10 +2,10 @@
 
 A payload row is one fetched API response: ``request_key``,
 ``processing_date``, ``fetched_at`` and the response body as text.  The body is
-parsed once into a struct of the members that this library reads.  Its leaves
-are variants (a concept, an array of filings, a daily bar), so malformed values
-null only themselves and a body may be as long as a text can be; a single leaf
-is bound by the size limit of a variant.
+parsed once into a struct of the members that this library reads, so that a
+body, and any concept or array in it, may be as long as a text can be.  Whether
+a body is valid is decided by a pass of its own, never by how well its members
+could be read.
 """
 
 from __future__ import annotations
@@ -27,47 +27,76 @@ ALL_FORM_ARRAYS = ("accessionNumber", "filingDate", "reportDate", "acceptanceDat
 TAXONOMIES = ("us-gaap", "dei", "ifrs-full", "srt", "invest")
 
 
+# The observations of a concept in one unit, and a concept.
+OBS_TYPE = ("array<struct<start: string, `end`: string, val: variant, accn: string, fy: int, "
+            "fp: string, form: string, filed: string, frame: string>>")
+CONCEPT_TYPE = f"struct<label: string, units: map<string, {OBS_TYPE}>>"
+
+
 def _members(names: tuple[str, ...], kind: str) -> str:
     return ", ".join(f"`{n}`: {kind}" for n in names)
 
 
+def _facts_type(concept: str) -> str:
+    return ("cik: variant, entityName: variant, "
+            f"facts: struct<{_members(TAXONOMIES, f'map<string, {concept}>')}>")
+
+
 # Payload source name -> the members that are read.
 BODY_TYPES = {
     "company_forms": "struct<" + _members(
         ("cik", "name", "sic", "sicDescription", "fiscalYearEnd", "tickers", "exchanges"), "variant")
-    + f", filings: struct<recent: struct<{_members(ALL_FORM_ARRAYS, 'variant')}>>>",
-    "company_facts": "struct<cik: variant, entityName: variant, "
-    f"facts: struct<{_members(TAXONOMIES, 'map<string, variant>')}>>",
+    + f", filings: struct<recent: struct<{_members(ALL_FORM_ARRAYS, 'array<string>')}>>>",
+    "company_facts": f"struct<{_facts_type(CONCEPT_TYPE)}, _corrupt_record: string>",
     "alpha_vantage": "struct<`Meta Data`: struct<`2. Symbol`: variant>, "
     "`Time Series (Daily)`: map<string, variant>>",
 }
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_path(*members: str) -> str:
-    """A variant path selecting nested object members by exact name."""
-    return "$" + "".join("[" + _quote(m) + "]" for m in members)
-
-
-def _quote(member: str) -> str:
-    return "'" + member.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def parsed_bodies(payloads: DataFrame, source: str) -> DataFrame:
-    """The payload columns with the parsed body ``v`` and ``is_json``.
+    """The payload columns with the parsed body ``v`` and ``has_shape``: the
+    text is JSON and each required member of its source is an object.
 
     Of a repeated object key the last value counts, as in most JSON readers.
+    Sets ``spark.sql.variant.allowDuplicateKeys`` in the session, which that
+    needs.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # A partly read body looks like one with a value of another type, so the
-    # syntax is checked by a pass of its own, which builds nothing.
-    broken = F.from_json("payload", "_corrupt_record string", STRICT_JSON)["_corrupt_record"]
+    required = PAYLOAD_SOURCES[source][1]
+    # Reads no member's content; a required member of another type counts as damage.
+    shape = F.from_json("payload", f"struct<_corrupt_record: string, {_members(required, 'struct<`_`: string>')}>",
+                        STRICT_JSON)
     # The parsed body comes out of a one-row generator: the optimizer cannot
     # copy a generator's output into later filters and projections, so each
     # body is parsed exactly once however often ``v`` is used downstream.
-    return payloads.select(*PAYLOAD_COLUMNS, F.inline(F.array(F.struct(
-        F.from_json("payload", BODY_TYPES[source], STRICT_JSON).alias("v"),
-        broken.isNull().alias("is_json")))))
+    parsed = payloads.select(*PAYLOAD_COLUMNS, F.inline(F.array(F.struct(
+        F.from_json("payload", BODY_TYPES[source], STRICT_JSON).alias("v"), shape.alias("shape")))))
+    has_shape = F.col("shape._corrupt_record").isNull()
+    for member in required:
+        has_shape = has_shape & F.col("shape").getField(member).isNotNull()
+    has_shape = F.coalesce(has_shape, F.lit(False))
+    if source != "company_facts":
+        return parsed.select(*PAYLOAD_COLUMNS, "v", has_shape.alias("has_shape"))
+    body = F.when(has_shape & F.col("v._corrupt_record").isNotNull(), _damaged_facts(F.col("payload"))).otherwise(
+        F.struct("v.cik", "v.entityName", "v.facts"))
+    return parsed.select(*PAYLOAD_COLUMNS, F.inline(F.array(F.struct(
+        body.alias("v"), has_shape.alias("has_shape")))))
+
+
+def _damaged_facts(payload: Column) -> Column:
+    """Company facts with a value of a wrong type somewhere, which would null
+    all that stands beside it.  Read through one variant for each concept, it
+    nulls only itself; such a concept is bound by the size of a variant."""
+    def concepts(facts: Column, taxonomy: str) -> Column:
+        return F.transform_values(facts.getField(taxonomy),
+                                  lambda _, c: F.try_variant_get(c, "$", CONCEPT_TYPE)).alias(taxonomy)
+
+    # The one-element array binds the parsed body, so it is parsed once.
+    body = F.array(F.from_json(payload, f"struct<{_facts_type('variant')}>", STRICT_JSON))
+    return F.get(F.transform(body, lambda v: F.struct(
+        v.getField("cik").alias("cik"), v.getField("entityName").alias("entityName"),
+        F.struct(*[concepts(v.getField("facts"), t) for t in TAXONOMIES]).alias("facts"))), 0)
 
 
 def last_of_each_key(entries: Column) -> Column:
@@ -85,20 +114,10 @@ def ends_as_object(payload: Column) -> Column:
     return F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
 
 
-def structure_ok(source: str) -> Column:
-    """A response is structurally valid when it parses as JSON, its root is an
-    object and each required member of its source is an object; a member of
-    another type parses to null."""
-    cond = F.col("is_json") & ends_as_object(F.col("payload"))
-    for member in PAYLOAD_SOURCES[source][1]:
-        cond = cond & F.col("v").getField(member).isNotNull()
-    return F.coalesce(cond, F.lit(False))
-
-
 def shape_checked(payloads: DataFrame, source: str) -> DataFrame:
     """Adds ``source``, the parsed body ``v``, ``is_valid`` and
     ``reason_error`` to every payload row (no row is dropped)."""
-    ok = structure_ok(source)
+    ok = F.col("has_shape") & ends_as_object(F.col("payload"))
     return parsed_bodies(payloads, source).select(
         F.lit(source).alias("source"),
         *PAYLOAD_COLUMNS,

@@ -85,3 +85,32 @@ def test_bodies_beyond_128_mib_are_read(spark, tmp_path):
     assert rows.select(F.length("payload") > 128 * 2 ** 20).first()[0]
     found = fact_observations(shape_checked(rows, "company_facts").where("is_valid")).select("fact_name", F.col("val").cast("string"))
     assert sorted(map(tuple, found.collect())) == [("Cash", "1.000000001"), ("Debt", "2.000000000")]
+
+
+def test_one_concept_beyond_128_mib_is_read(spark, tmp_path):
+    # Made up for the test: a single concept longer than a variant can be.
+    note = F.repeat(F.concat(F.lit("made up for the test "), "request_key"), 100)
+    body = F.concat(
+        F.lit('{"cik": 7, "facts": {"us-gaap": {"Debt": {"units": {"USD": [{"val": 2}]}}, "Cash": {"notes": ['),
+        F.repeat(F.concat(F.lit('"'), note, F.lit('",')), 64_000),
+        F.lit('""], "units": {"USD": [{"val": 1, "fy": 2025}, {"val": 12345678901234567890.123456789}]}}}}}'))
+    payload_frame(spark, [("k", D, T, "")]).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows").withColumn("payload", body)
+    assert rows.select(F.length("payload") > 134 * 10 ** 6).first()[0]
+    found = fact_observations(shape_checked(rows, "company_facts").where("is_valid")).select(
+        "fact_name", F.col("val").cast("string"))
+    assert sorted(map(tuple, found.collect())) == [
+        ("Cash", "1.000000000"), ("Cash", "12345678901234567890.123456789"), ("Debt", "2.000000000")]
+
+
+def test_values_of_wrong_type_null_only_themselves(spark):
+    # Made up for the test: damage at every level of one body.
+    body = """{"cik": 7, "facts": {"dei": [1], "us-gaap": {"Text": "bad", "List": {"units": [1]},
+        "Unit": {"units": {"EUR": "bad", "USD": [{"val": 1}]}},
+        "Row": {"units": {"USD": [5, {"val": 2, "fy": "soon", "accn": "a"}]}},
+        "Whole": {"label": "w", "units": {"USD": [{"val": 3, "fy": 2025}]}}}}}"""
+    bodies = valid_bodies(payload_frame(spark, [("k", D, T, body)]), "company_facts")
+    found = fact_observations(bodies, keep_label=True).where("val is not null").select(
+        "cik", "fact_name", "label", F.col("val").cast("int"), "fy", "accn")
+    assert sorted(map(tuple, found.collect())) == [
+        (7, "Row", None, 2, None, "a"), (7, "Unit", None, 1, None, None), (7, "Whole", "w", 3, 2025, None)]
