@@ -23,7 +23,6 @@ from ledgerline.plans.ingest import bronze_path
 from ledgerline.operators.flatten import fact_observations, flatten_prices, flatten_recent_filings
 from ledgerline.operators.gate import FACT_GATE, FORM_GATE, PRICE_GATE, NullGate
 from ledgerline.sources.payloads import parsed_bodies, valid_bodies
-from ledgerline.session import materialize
 from ledgerline.sources.storage import Warehouse, register_snapshot_view
 from ledgerline.sources.tables import PAYLOAD_SOURCES, SourceTables
 
@@ -97,8 +96,8 @@ def write_silver(wh: Warehouse, tagged: DataFrame, source: str, dates: list[_dt.
         valid = NullGate.valid(tagged).drop("error_reason").select("*", stamp)
         stale = () if keep_last_good else tuple(
             d for d, (good, _) in counts.items()
-            if not good and wh.exists(*silver_parts(source), f"processing_date={d.isoformat()}"))
-        wh.write_dated(valid, silver_parts(source), empty_dates=stale)
+            if not good and wh.has_date(silver_parts(source), d))
+        wh.write_version(valid, silver_parts(source), empty_dates=stale)
         rejected = NullGate.rejected(tagged).select("*", stamp)
         wh.write_dated(rejected, transform_dlq_parts(source),
                        empty_dates=tuple(d for d, (_, rej) in counts.items() if rej == 0))
@@ -278,15 +277,13 @@ def silver_backfill_resume(spark: SparkSession, tables_dir: str,
 def compact_silver(wh: Warehouse, source: str) -> DataFrame | None:
     """Rewrite every date partition of a stored silver table into evenly
     sized files: adaptive rebalancing splits each date into partitions of
-    the advisory size.  The rows are first copied to the checkpoint folder,
-    since a table cannot be overwritten while it is being read.  Returns
-    row counts per date before and after."""
+    the advisory size.  The result is a new version of the table, so readers
+    never meet a partition half rewritten.  Returns each date's row count."""
     stored = wh.read_dated(silver_parts(source))
     if stored is None:
         return None
     before = {r[0]: r[1] for r in stored.groupBy("processing_date").count().collect()}
-    copy = materialize(stored)
-    wh.write_dated(copy, silver_parts(source))
+    wh.write_version(stored, silver_parts(source))
     after = wh.read_dated(silver_parts(source)).groupBy("processing_date").count().collect()
     rows = [(SILVER[source].table, d, n) for d, n in after]
     for d, n in after:

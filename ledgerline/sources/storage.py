@@ -7,6 +7,11 @@ distributed write per table rather than one job per date.  Dates that a run
 processed but that got no rows are replaced by an empty partition where the
 table must be replaced even when empty (the dead-letter tables).
 
+Tables that readers use while they are renewed are written in versions,
+``<table>/version=<n>/<date column>=<d>/``.  A version may hold any dates; for
+each date the newest complete version counts, so a reader sees all of a
+date's old rows or all of its new ones.  Superseded versions stay on disk.
+
 Dimension states are versioned: each load writes ``as_of=<d>/`` next to the
 state it read, so a load never overwrites its own input and a rerun of a day
 replaces only that day's state.
@@ -82,6 +87,39 @@ class Warehouse:
         begun = [int(v.split("=", 1)[1]) for v in self.list_dirs(*parts) if v.startswith("version=")]
         return self.path(*parts, f"version={max(begun, default=0) + 1:06d}")
 
+    def _date_folders(self, parts: tuple[str, ...], date_col: str) -> dict[str, str] | None:
+        """Name of each date's folder -> the folder that counts, for a table
+        written in versions; None for any other.  Dates stored before the first
+        version count as oldest."""
+        inside = self.list_dirs(*parts)
+        versions = [n for n in inside if n.startswith("version=")]
+        if not versions:
+            return None
+        dates = lambda names: [n for n in names if n.startswith(f"{date_col}=")]
+        found = {d: self.path(*parts, d) for d in dates(inside)}
+        for v in versions:
+            if self.exists(*parts, v, "_SUCCESS"):
+                found |= {d: self.path(*parts, v, d) for d in dates(self.list_dirs(*parts, v))}
+        return found
+
+    def has_date(self, parts: tuple[str, ...], d: _dt.date, date_col: str = "processing_date") -> bool:
+        folders = self._date_folders(parts, date_col)
+        name = f"{date_col}={d.isoformat()}"
+        return self.exists(*parts, name) if folders is None else name in folders
+
+    def write_version(self, df: DataFrame, parts: tuple[str, ...], date_col: str = "processing_date",
+                      empty_dates: tuple[_dt.date, ...] = ()) -> None:
+        """Replace the dates in ``df`` and the ``empty_dates`` all at once: readers
+        go on with the rows they had until the last file is in place, also when
+        ``df`` itself reads them.  One writer at a time."""
+        path = self.new_version(*parts)
+        empty = self.spark.createDataFrame([], df.drop(date_col).schema)
+        for d in empty_dates:
+            empty.write.format(self.fmt).save(f"{path}/{date_col}={d.isoformat()}")
+        # The marker of success in the version's own folder comes with this write.
+        (df.hint("rebalance", date_col).write.mode("append").partitionBy(date_col)
+           .format(self.fmt).save(path))
+
     # ---- dated tables ----------------------------------------------------
     def write_dated(self, df: DataFrame, parts: tuple[str, ...], date_col: str = "processing_date",
                     empty_dates: tuple[_dt.date, ...] = ()) -> None:
@@ -106,14 +144,18 @@ class Warehouse:
 
     def read_dated(self, parts: tuple[str, ...], schema: T.StructType | None = None,
                    date_col: str = "processing_date") -> DataFrame | None:
+        """The table as last written, or None; also one written in versions."""
         path = self.path(*parts)
         if not self.exists(*parts):
             return None
+        folders = self._date_folders(parts, date_col)
+        if folders == {}:
+            return None
         reader = self.spark.read.format(self.fmt).option("basePath", path)
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.load(path)
-        return df.withColumn(date_col, F.col(date_col).cast("date"))
+        df = reader.load(path if folders is None else list(folders.values()))
+        return df.drop("version").withColumn(date_col, F.col(date_col).cast("date"))
 
 
 def merge_by_key(wh: Warehouse, parts: tuple[str, ...], updates: DataFrame, keys: list[str],
