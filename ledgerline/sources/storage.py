@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,10 @@ class Warehouse:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         return hpath.getFileSystem(conf), hpath
 
+    def is_folder(self, *parts: str) -> bool:
+        fs, p = self._fs(self.path(*parts))
+        return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
     def exists(self, *parts: str) -> bool:
         fs, p = self._fs(self.path(*parts))
         return bool(fs.exists(p))
@@ -158,23 +163,22 @@ class Warehouse:
         return df.drop("version").withColumn(date_col, F.col(date_col).cast("date"))
 
 
-def merge_by_key(wh: Warehouse, parts: tuple[str, ...], updates: DataFrame, keys: list[str],
-                 part_col: str) -> None:
-    """Upsert rows into a partitioned table: rows of ``updates`` replace the
-    stored rows with the same key, and only partitions holding an update are
-    rewritten.  The merged partitions are checkpointed before the overwrite,
-    since a table cannot be overwritten while it is being read.  Applying the
-    same updates twice gives the same table."""
-    cols = updates.columns
-    if not wh.exists(*parts):
-        merged = updates
-    else:
-        stored = wh.spark.read.format(wh.fmt).schema(updates.schema).load(wh.path(*parts))
-        touched = updates.select(part_col).distinct()
-        kept = (stored.select(*cols).join(touched, part_col, "left_semi")
-                .join(updates.select(*keys), keys, "left_anti"))
-        merged = materialize(updates.unionByName(kept))
-    wh.write_dated(merged, parts, date_col=part_col)
+def merge_into(wh: Warehouse, parts: tuple[str, ...], rows: DataFrame, part_col: str,
+               combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Fold ``rows`` into a partitioned table that is its own state.
+
+    ``combine`` reduces the stored rows of the partitions that ``rows`` touch,
+    together with ``rows``, to those to keep; other partitions stay as they
+    are.  If ``combine`` picks the same rows in whatever order and however often
+    it meets them, so does the table.  ``rows`` should be materialised."""
+    touched = [r[0] for r in rows.select(part_col).distinct().collect()]
+    if not touched:
+        return
+    if wh.exists(*parts):
+        stored = wh.spark.read.format(wh.fmt).schema(rows.schema).load(wh.path(*parts))
+        rows = stored.where(F.col(part_col).isin(touched)).unionByName(rows)
+    # Copied first, since a table cannot be overwritten while it is being read.
+    wh.write_dated(materialize(combine(rows)), parts, date_col=part_col)
 
 
 def read_snapshot(wh: Warehouse, parts: tuple[str, ...], d: _dt.date,

@@ -8,6 +8,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -251,3 +252,35 @@ def test_backfill_redoes_a_day_written_without_its_marker(spark, tiny, root):
     per_day = Counter(r.processing_date for r in dlq.collect())
     counts = {r[0]: r[4] for r in resumed if r[1] == "company_facts"}
     assert {d: per_day.get(d, 0) for d in counts} == counts
+
+
+def test_streamed_filings_do_not_depend_on_arrival(spark, tmp_path):
+    """Made-up fetches in two orders, one file a batch: a correction, a late
+    older fetch, two texts of the same moment, and an exact copy."""
+    def body(form, *accessions):
+        recent = {"accessionNumber": list(accessions), "filingDate": ["2026-09-01"] * len(accessions),
+                  "reportDate": ["2026-06-30"] * len(accessions), "form": [form] * len(accessions),
+                  "primaryDocument": ["a.htm"] * len(accessions), "isXBRL": [1] * len(accessions),
+                  "isInlineXBRL": [0] * len(accessions)}
+        return json.dumps({"cik": "7", "filings": {"recent": recent}})
+
+    day = lambda n, hour: (dt.date(2026, 10, n), dt.datetime(2026, 10, n, hour, tzinfo=dt.timezone.utc))
+    fetches = [(*day(2, 9), body("A", "f-1", "f-2")), (*day(2, 9), body("C", "f-1")),
+               (*day(2, 9), body("B", "f-1", "f-2")), (*day(1, 9), body("Z", "f-1", "f-3")),
+               (*day(2, 9), body("A", "f-1", "f-2")), (*day(3, 9), body("D", "f-3"))]
+    want = {}
+    for d, at, text in sorted(fetches):
+        recent = json.loads(text)["filings"]["recent"]
+        for accession, form in zip(recent["accessionNumber"], recent["form"]):
+            first = want.get(accession, (None, d))[1]
+            want[accession] = (form, first, d)
+    for name, order in (("given", fetches), ("reversed", fetches[::-1])):
+        folder = tmp_path / name / "submission_payloads.parquet"
+        folder.mkdir(parents=True)
+        for n, (d, at, text) in enumerate(order):
+            pq.write_table(pa.table({"request_key": ["7"], "processing_date": pa.array([d], pa.date32()),
+                                     "fetched_at": pa.array([at], pa.timestamp("us", "UTC")), "payload": [text]}),
+                           folder / f"part-{n}.parquet")
+            if n % 2:  # a run for every two files
+                got = streams.stream_filings_upsert(spark, str(tmp_path / name), str(tmp_path / f"{name}-wh")).collect()
+        assert {r.accession_number: (r.form, r.first_seen, r.last_seen) for r in got} == want
