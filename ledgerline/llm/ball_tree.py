@@ -19,8 +19,8 @@ class BallTree:
 
     A query q meets nothing better in a ball than q . centre + |q| * radius.
     Nodes are opened in order of that bound until it falls below the kth score
-    so far, which starts as the one that the query brings from another shard.  Bounds are floating-point with room for rounding; scores are exact
-    integers.
+    so far, which starts as the one that the query brings from another shard.  Bounds are
+    floating-point with room for rounding; scores are exact integers.
     """
 
     def __init__(self, vectors: np.ndarray) -> None:
@@ -93,7 +93,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 10, shar
     A query with fewer candidates gets them all.
     """
     good = lambda rows: rows.select(F.col("id").cast("long"), F.col("vector").cast("array<double>")).where(finite("vector"))
-    return search_shards(good(vectors), good(queries), BallTree, k, shard_rows, smallest=False, score="long")
+    return search_shards(good(vectors), good(queries), BallTree, k, shard_rows, smallest=False, score="long", seeded=True)
 
 
 def quantized(vector: str, scale: int = 1024):

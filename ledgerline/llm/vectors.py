@@ -2,8 +2,9 @@
 
 Equal vectors are searched as one that carries its smallest ids, so a vector
 that a large part of the rows share is no heavier than another and can't cut an
-index in two.  Each task holds one shard of bounded size and lets the queries
-stream past it; every query meets every shard, and the best of all are merged.
+index in two.  Each task holds one shard of bounded size and lets a block of the
+queries stream past it; every query meets every shard, and the best of all are
+merged.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from pyspark.sql.window import Window
 
 from ledgerline.session import materialize
 
+#: Queries that pass one copy of a shard; many, since each copy is indexed anew.
+BLOCK_QUERIES = 65536
+
 #: Takes a matrix of distinct vectors; gives a function from (queries, k, the
 #: kth score that each query already has or None) to arrays (query number,
 #: vector number, score).
@@ -39,20 +43,26 @@ def distinct_vectors(rows: DataFrame, ids: int) -> DataFrame:
 
 
 def search_shards(vectors: DataFrame, queries: DataFrame, build: IndexBuilder, k: int, shard_rows: int,
-                  smallest: bool, score: str = "double") -> DataFrame:
+                  smallest: bool, score: str = "double", seeded: bool = False,
+                  block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """(query_id, rank, id, score): each query's ``k`` best rows by score, ties
     to the smaller id, over all ``vectors`` (id, vector) but those with the
     query's own id.  ``queries`` has the same columns; a query takes part with
     vectors of its own length.  The search within a shard is ``build``'s.
 
-    The first shard is searched ahead of the others, and each query takes the
-    kth score that it finds there along to them.
+    If ``seeded``, each query first meets one shard of its own, spread over all,
+    and takes the kth score that it finds there along to the others.
     """
     known = materialize(distinct_vectors(vectors, k + 1))
     shards = -(-known.count() // shard_rows) or 1
     kind = "array<double>"
+    blocks = -(-queries.count() // block_queries) or 1
+    # A task is one shard and one block of queries.
     shard = F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int")
-    index = known.select(shard.alias("shard"), F.lit(False).alias("asks"), "ids", F.col("vector").cast(kind))
+    index = known.select(F.explode(F.sequence(shard * blocks, shard * blocks + blocks - 1)).alias("task"),
+                         F.lit(False).alias("asks"), "ids", F.col("vector").cast(kind), F.lit(None).cast(score).alias("known"))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    home = F.pmod(F.xxhash64("id", F.lit("home")), F.lit(shards)).cast("int")
     order = F.col("score").asc() if smallest else F.col("score").desc()
     best = Window.partitionBy("query_id").orderBy(order, "id")
     to = pa.int64() if score == "long" else pa.float64()
@@ -81,12 +91,12 @@ def search_shards(vectors: DataFrame, queries: DataFrame, build: IndexBuilder, k
                         yield from answers(*indexes[size], pairs)
                 asking.clear()
 
-            for n, (shard, asks, ids, known) in enumerate(zip(*rows, strict=True)):
+            for n, (task, asks, ids, known) in enumerate(zip(*rows, strict=True)):
                 vector = flat[offsets[n]:offsets[n + 1]]
-                if shard != at:
+                if task != at:
                     if asking:
                         yield from flush()
-                    at, held, indexes = shard, {}, None
+                    at, held, indexes = task, {}, None
                 if not asks:
                     held.setdefault(len(vector), []).append((ids, vector))
                     continue
@@ -98,19 +108,23 @@ def search_shards(vectors: DataFrame, queries: DataFrame, build: IndexBuilder, k
             if asking:
                 yield from flush()
 
-    def search(index: DataFrame, queries: DataFrame, shards: list[int]) -> DataFrame:
-        asked = queries.select(
-            F.explode(F.sequence(F.lit(shards[0]), F.lit(shards[-1]))),
-            F.lit(True), F.array("id"), F.col("vector").cast(kind), "known")
-        return (index.withColumn("known", F.lit(None).cast(score)).union(asked)
-                .repartition(len(shards), "shard").sortWithinPartitions("shard", "asks")
-                .mapInArrow(run, f"query_id long, id long, score {score}")
-                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
-
-    found = materialize(search(index.where("shard = 0"), queries.withColumn("known", F.lit(None).cast(score)), [0]))
-    if shards > 1:
-        kth = found.where(F.col("rank") == k).select(F.col("query_id").alias("_q"), F.col("score").alias("known"))
-        asking = queries.join(kth, F.col("id") == F.col("_q"), "left")
-        found = (found.drop("rank").union(search(index.where("shard > 0"), asking, list(range(1, shards))).drop("rank"))
-                 .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
-    return found.select("query_id", "rank", "id", "score")
+    def search(queries: DataFrame, meets: Column) -> DataFrame:
+        """The answers of the shards in the array ``meets`` of each query."""
+        asked = queries.select(F.explode(meets).alias("shard"), "*").select(
+            F.col("shard") * blocks + block, F.lit(True), F.array("id"), F.col("vector").cast(kind), "known")
+        return (index.union(asked).repartitionById(shards * blocks, F.col("task"))
+                .sortWithinPartitions("task", "asks")
+                .mapInArrow(run, f"query_id long, id long, score {score}"))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+
+    every = F.sequence(F.lit(0), F.lit(shards - 1))
+    fresh = queries.withColumn("known", F.lit(None).cast(score))
+    if not seeded or shards == 1:
+        return ranked(search(fresh, every)).select("query_id", "rank", "id", "score")
+    found = materialize(ranked(search(fresh, F.array(home))))
+    kth = found.where(F.col("rank") == k).select(F.col("query_id").alias("_q"), F.col("score").alias("known"))
+    asking = queries.join(kth, F.col("id") == F.col("_q"), "left")
+    return ranked(found.drop("rank").union(search(asking, F.array_remove(every, home)))).select(
+        "query_id", "rank", "id", "score")

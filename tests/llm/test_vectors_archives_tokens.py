@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from ledgerline.llm import ball_tree, bpe, hnsw, warc
 from ledgerline.llm.queries import tokenizer_file
+from ledgerline.llm.vectors import search_shards
 
 
 def vectors(spark, n=900, hot=300, whole=False):
@@ -109,3 +110,16 @@ def test_vectors_with_non_finite_components_are_not_rounded_into_the_search(spar
                                  "id long, raw array<double>").select("id", ball_tree.quantized("raw").alias("vector"))
     found = ball_tree.top_inner_products(rows, rows.where("id < 4")).collect()
     assert [(r.query_id, r.id, r.score) for r in found] == [(0, 5, 512 * 1024)]
+
+
+@pytest.mark.parametrize("seeded", [False, True])
+def test_blocks_of_queries_give_the_same_answers(spark, seeded):
+    rng = np.random.default_rng(5)
+    points = rng.integers(-9, 9, (300, 4))
+    rows = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "id long, vector array<double>")
+    found = search_shards(rows, rows.where("id % 3 = 0"), ball_tree.BallTree, 5, 40, smallest=False, score="long",
+                          seeded=seeded, block_queries=15).collect()
+    scores = points @ points.T
+    want = {(q, n + 1, i) for q in range(0, 300, 3)
+            for n, i in enumerate(sorted((i for i in range(300) if i != q), key=lambda i: (-scores[q, i], i))[:5])}
+    assert {(r.query_id, r.rank, r.id) for r in found} == want and len(found) == len(want)
