@@ -106,6 +106,11 @@ def test_latest_fetch_pre_aggregates_before_the_shuffle(spark, tiny):
 
 def test_payload_is_parsed_once(spark, tiny):
     plan = _plan(silver.source_silver_rows(silver.SourceTables(spark, tiny), "company_facts"))
-    # once into its members and once for its syntax, both in one generator
-    assert plan.count("from_json(") == 2, plan
-    assert plan.count("Generate inline(array(struct(v, from_json(") == 1, plan
+    # Once into its members and once for its syntax, both in one generator; a
+    # body with values of a wrong type is read once more, behind a condition.
+    again, first = sorted((line for line in plan.splitlines() if "Generate inline" in line and "from_json(" in line),
+                          key=lambda line: line.count("from_json("))
+    assert first.count("from_json(") == 2 and "inline(array(struct(v, from_json(" in first, plan
+    assert plan.count("from_json(") == 3, plan
+    guard, _ = again.split("from_json(")
+    assert "CASE WHEN" in guard and "isnotnull(v" in guard and "_corrupt_record" in guard, plan
