@@ -117,7 +117,7 @@ def land_tagged(wh: Warehouse, tagged: DataFrame, source: str, covered: tuple =
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("destination", "processing_date").format(wh.fmt).save(path))
     # One entry per batch date: the observed sets are bounded by the dates.
-    written = {k: set(_observed(seen).get(k) or []) for k in ("bronze", "dlq")}
+    written = {k: set(observed_metrics(seen).get(k) or []) for k in ("bronze", "dlq")}
     dates = sorted(written["bronze"] | written["dlq"] | set(covered))
     empty = wh.spark.createDataFrame([], LANDING_SCHEMA)
     for destination, have in written.items():
@@ -129,7 +129,7 @@ def land_tagged(wh: Warehouse, tagged: DataFrame, source: str, covered: tuple =
     return ingest_report(wh, source, dates)
 
 
-def _observed(seen: Observation) -> dict:
+def observed_metrics(seen: Observation) -> dict:
     """The observed metrics of a finished write.  Spark removes the observation
     together with an input that turns out to be empty, and then has none to give."""
     try:

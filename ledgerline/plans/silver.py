@@ -3,8 +3,8 @@ dead-letter table.
 
 Each source is described by data: its flattener, its ordered null gate and
 its output columns.  The flatten and the gate are one narrow stage (no
-shuffle); the tagged rows are materialised once, then valid rows replace the
-date's silver partition and rejects replace the date's dead-letter rows.
+shuffle).  One write sends valid rows to the date's silver partition and rejects
+to the date's dead-letter rows, so payloads are parsed once and nothing is cached.
 """
 
 from __future__ import annotations
@@ -13,13 +13,12 @@ import datetime as _dt
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.columns import check_processing_date
 from ledgerline.plans.concurrency import run_side_by_side
-from ledgerline.plans.ingest import bronze_path
+from ledgerline.plans.ingest import bronze_path, observed_metrics
 from ledgerline.operators.flatten import fact_observations, flatten_prices, flatten_recent_filings
 from ledgerline.operators.gate import FACT_GATE, FORM_GATE, PRICE_GATE, NullGate
 from ledgerline.sources.payloads import parsed_bodies, valid_bodies
@@ -66,12 +65,15 @@ def source_silver_rows(tables: SourceTables, source: str) -> DataFrame:
     return silver_rows(valid_bodies(tables.payloads(source), source), source)
 
 
+VALID, REJECTED = "valid", "rejected"
+
+
 def silver_parts(source: str) -> tuple[str, ...]:
-    return ("silver", source)
+    return ("silver", source, f"outcome={VALID}")
 
 
 def transform_dlq_parts(source: str) -> tuple[str, ...]:
-    return ("dlq", "transformation", source)
+    return ("silver", source, f"outcome={REJECTED}")
 
 
 def write_silver(wh: Warehouse, tagged: DataFrame, source: str, dates: list[_dt.date],
@@ -82,28 +84,12 @@ def write_silver(wh: Warehouse, tagged: DataFrame, source: str, dates: list[_dt.
     rows, replacing them even when empty.  Audit columns ``processed_at`` and
     ``processing_date`` are added to written rows.  Returns valid and
     rejected counts per date."""
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {
-            r["processing_date"]: (r["valid"], r["rejected"])
-            for r in tagged.groupBy("processing_date").agg(
-                F.count_if(F.col("error_reason").isNull()).alias("valid"),
-                F.count_if(F.col("error_reason").isNotNull()).alias("rejected")).collect()
-        }
-        for d in dates:
-            counts.setdefault(d, (0, 0))
-        stamp = F.current_timestamp().alias("processed_at")
-        valid = NullGate.valid(tagged).drop("error_reason").select("*", stamp)
-        stale = () if keep_last_good else tuple(
-            d for d, (good, _) in counts.items()
-            if not good and wh.has_date(silver_parts(source), d))
-        wh.write_version(valid, silver_parts(source), empty_dates=stale)
-        rejected = NullGate.rejected(tagged).select("*", stamp)
-        wh.write_dated(rejected, transform_dlq_parts(source),
-                       empty_dates=tuple(d for d, (_, rej) in counts.items() if rej == 0))
-    finally:
-        tagged.unpersist()
-    return counts
+    rows = tagged.select("*", F.current_timestamp().alias("processed_at"),
+                         F.when(F.col("error_reason").isNull(), VALID).otherwise(REJECTED).alias("outcome"))
+    written = wh.write_split(rows, ("silver", source), "outcome", (VALID, REJECTED), dates,
+                             keep=(VALID,) if keep_last_good else ())
+    return {d: (written[VALID].get(d, 0), written[REJECTED].get(d, 0))
+            for d in {*dates, *written[VALID], *written[REJECTED]}}
 
 
 def stored_silver_rows(wh: Warehouse, source: str, counts: dict) -> DataFrame | None:
@@ -201,10 +187,12 @@ def silver_for_dates(spark: SparkSession, wh: Warehouse, tables: SourceTables,
     failing source is logged and reported as failed without stopping the
     others."""
     def run(source: str) -> tuple[set, dict]:
-        bodies = valid_bodies(tables.payloads(source), source).where(
-            F.col("processing_date").isin(dates))
-        loaded = {r[0] for r in bodies.select("processing_date").distinct().collect()}
-        return loaded, write_silver(wh, silver_rows(bodies, source), source, sorted(loaded))
+        payloads = tables.payloads(source).where(F.col("processing_date").isin(dates))
+        # Dates with a valid payload, which may have no rows, are noted in passing.
+        seen = Observation()
+        bodies = valid_bodies(payloads, source).observe(seen, F.collect_set("processing_date").alias("dates"))
+        counts = write_silver(wh, silver_rows(bodies, source), source, dates)
+        return set(observed_metrics(seen).get("dates") or []), counts
 
     outcomes = run_side_by_side({s: (lambda s=s: run(s)) for s in SILVER})
     rows = []

@@ -11,6 +11,8 @@ Tables that readers use while they are renewed are written in versions,
 ``<table>/version=<n>/<date column>=<d>/``.  A version may hold any dates; for
 each date the newest complete version counts, so a reader sees all of a
 date's old rows or all of its new ones.  Superseded versions stay on disk.
+Tables that one job fills from the same rows, such as valid and rejected ones, are
+written in a single pass (``write_split``).
 
 Dimension states are versioned: each load writes ``as_of=<d>/`` next to the
 state it read, so a load never overwrites its own input and a rerun of a day
@@ -87,10 +89,13 @@ class Warehouse:
                 if v.startswith("version=") and self.exists(*parts, v, "_SUCCESS")]
         return self.path(*parts, done[-1]) if done else None
 
+    def _next_number(self, *tables: tuple[str, ...]) -> str:
+        begun = [int(v.split("=", 1)[1]) for parts in tables for v in self.list_dirs(*parts) if v.startswith("version=")]
+        return f"{max(begun, default=0) + 1:06d}"
+
     def new_version(self, *parts: str) -> str:
         """The path of the version after all that were begun."""
-        begun = [int(v.split("=", 1)[1]) for v in self.list_dirs(*parts) if v.startswith("version=")]
-        return self.path(*parts, f"version={max(begun, default=0) + 1:06d}")
+        return self.path(*parts, f"version={self._next_number(parts)}")
 
     def _date_folders(self, parts: tuple[str, ...], date_col: str) -> dict[str, str] | None:
         """Name of each date's folder -> the folder that counts, for a table
@@ -125,6 +130,38 @@ class Warehouse:
         (df.hint("rebalance", date_col).write.mode("append").partitionBy(date_col)
            .format(self.fmt).save(path))
 
+    def write_split(self, df: DataFrame, parts: tuple[str, ...], split_col: str, values: tuple[str, ...],
+                    dates: list[_dt.date], keep: tuple[str, ...] = (),
+                    date_col: str = "processing_date") -> dict[str, dict[_dt.date, int]]:
+        """Write the rows of each of the ``values`` of ``split_col`` as a new version
+        of a table of its own, ``<parts>/<split_col>=<value>``, in one pass over ``df``.
+
+        Of the ``dates`` that the run processed, those without rows in a table are
+        emptied there; the tables named in ``keep`` go on with what they had.
+        Returns each table's row count by date, read from the files written."""
+        tables = {v: (*parts, f"{split_col}={v}") for v in values}
+        version = f"version={self._next_number(*tables.values())}"
+        (df.withColumn("version", F.lit(version.split("=")[1])).hint("rebalance", split_col, date_col)
+           .write.mode("append").partitionBy(split_col, "version", date_col).format(self.fmt).save(self.path(*parts)))
+        schema = df.drop(split_col).schema
+        empty = self.spark.createDataFrame([], df.drop(split_col, date_col).schema)
+        counts = {}
+        for value, table in tables.items():
+            path = self.path(*table, version)
+            written = {}
+            if self.exists(*table, version):
+                stored = self.spark.read.format(self.fmt).schema(schema).load(path)
+                written = {d: n for d, n in stored.groupBy(date_col).count().collect()}
+            stale = [d for d in dates if value not in keep and d not in written and self.has_date(table, d, date_col)]
+            for d in stale:
+                empty.write.format(self.fmt).save(f"{path}/{date_col}={d.isoformat()}")
+            if written or stale:
+                # The write above marked its own folder, which holds all versions.
+                fs, marker = self._fs(f"{path}/_SUCCESS")
+                fs.create(marker, True).close()
+            counts[value] = written
+        return counts
+
     # ---- dated tables ----------------------------------------------------
     def write_dated(self, df: DataFrame, parts: tuple[str, ...], date_col: str = "processing_date",
                     empty_dates: tuple[_dt.date, ...] = ()) -> None:

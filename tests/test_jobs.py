@@ -11,8 +11,10 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import dimensions, ingest, prices, reports, silver
+from ledgerline.sources.storage import Warehouse
 from ledgerline.streaming import jobs as streams
 
 decimal.getcontext().prec = 80
@@ -234,7 +236,6 @@ def test_streams_resume_from_checkpoint_with_new_files(spark, tiny, tmp_path):
 
 
 def test_backfill_redoes_a_day_written_without_its_marker(spark, tiny, root):
-    from ledgerline.sources.storage import Warehouse
     from ledgerline.sources.tables import SourceTables
     tables = SourceTables(spark, tiny)
     dates = silver.payload_dates(tables)
@@ -284,3 +285,34 @@ def test_streamed_filings_do_not_depend_on_arrival(spark, tmp_path):
             if n % 2:  # a run for every two files
                 got = streams.stream_filings_upsert(spark, str(tmp_path / name), str(tmp_path / f"{name}-wh")).collect()
         assert {r.accession_number: (r.form, r.first_seen, r.last_seen) for r in got} == want
+
+
+def test_silver_run_reads_each_body_once(spark, tiny, root, monkeypatch):
+    read, flatten = spark.sparkContext.accumulator(0), silver.silver_rows
+
+    def counted(bodies, source):
+        @F.udf("boolean")
+        def count(key):
+            read.add(1)
+            return True
+        return flatten(bodies.where(count.asNondeterministic()("request_key")), source)
+
+    monkeypatch.setattr(silver, "silver_rows", counted)
+    silver.silver_all_sources(spark, tiny, root).collect()
+    assert read.value == sum(_valid(p, members) is not None for table, members in REQUIRED.values()
+                             for _, p in _latest(_payload_rows(tiny, table)).values())
+
+
+def test_silver_run_keeps_good_rows_and_renews_dead_letters(spark, root):
+    """Made-up rows of two dates, then a second run in which the first date has no
+    valid row and the second no rejected one."""
+    wh, (first, second) = Warehouse.of(spark, root), (dt.date(2026, 10, 1), dt.date(2026, 10, 2))
+    rows = lambda *r: spark.createDataFrame(list(r), "close int, processing_date date, error_reason string")
+    stored = lambda parts: sorted((r.processing_date.day, r.close) for r in wh.read_dated(parts).collect())
+    tables = silver.silver_parts("alpha_vantage"), silver.transform_dlq_parts("alpha_vantage")
+    run = lambda df, **how: silver.write_silver(wh, df, "alpha_vantage", [first, second], **how)
+    assert run(rows((1, first, None), (2, first, "bad"), (3, second, None), (4, second, "bad"))) == {first: (1, 1), second: (1, 1)}
+    assert run(rows((5, first, "bad"), (6, second, None))) == {first: (0, 1), second: (1, 0)}
+    assert [stored(t) for t in tables] == [[(1, 1), (2, 6)], [(1, 5)]]
+    assert run(rows(), keep_last_good=False) == {first: (0, 0), second: (0, 0)}
+    assert [stored(t) for t in tables] == [[], []]
