@@ -24,6 +24,7 @@ from ledgerline.sources.tables import PAYLOAD_SOURCES, TICKER_SOURCE, SourceTabl
 
 REPORT_COLUMNS = ["source", "processing_date", "request_key", "fetched_at", "destination",
                   "reason_error"]
+DATES_PER_WRITE = 31
 
 
 def landing_parts(source: str) -> tuple[str, ...]:
@@ -156,10 +157,39 @@ def _report_schema() -> str:
             "destination string, reason_error string")
 
 
+def fetch_digests(fetches: DataFrame) -> dict:
+    """Date -> number and digest of its fetches, one of each key, without payloads."""
+    rows = fetches.groupBy("processing_date").agg(
+        F.count("*"), F.bit_xor(F.xxhash64("request_key", "fetched_at"))).where("processing_date is not null")
+    return {d: (n, digest) for d, n, digest in rows.collect()}
+
+
+def complete_dates(wh: Warehouse, wanted: dict, source: str) -> set:
+    """Those dates of ``wanted`` (as from ``fetch_digests``) for which exactly these
+    fetches are stored.  The tables themselves tell, so it does not matter which job
+    wrote them or where one stopped.  A fetch is known by its key and moment: a
+    payload changed in place goes unnoticed."""
+    if not wh.exists(*landing_parts(source)):
+        return set()
+    stored = fetch_digests(ingest_report(wh, source, sorted(wanted)))
+    return {d for d, digest in wanted.items() if stored.get(d) == digest}
+
+
 def ingest_source(spark: SparkSession, tables_dir: str, source: str,
-                  root: str | None = None) -> DataFrame:
+                  root: str | None = None, resume: bool = False) -> DataFrame:
+    """Land every date of a source.  With ``resume``, dates whose latest fetches are
+    stored completely are left alone, and the others are written DATES_PER_WRITE at
+    a time, so that a stopped run loses no more than that."""
     wh = Warehouse.for_tables(spark, tables_dir, root)
-    return land_payloads(wh, SourceTables(spark, tables_dir).payloads(source), source)
+    payloads = SourceTables(spark, tables_dir).payloads(source)
+    if not resume:
+        return land_payloads(wh, payloads, source)
+    wanted = fetch_digests(payloads.groupBy("processing_date", "request_key").agg(F.max("fetched_at").alias("fetched_at")))
+    missing = sorted(wanted.keys() - complete_dates(wh, wanted, source))
+    for start in range(0, len(missing), DATES_PER_WRITE):
+        dates = missing[start:start + DATES_PER_WRITE]
+        land_payloads(wh, payloads.where(F.col("processing_date").isin(dates)), source, tuple(dates))
+    return ingest_report(wh, source, sorted(wanted))
 
 
 def ingest_company_forms(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -220,12 +250,12 @@ def land_directory(wh: Warehouse, directory: DataFrame, watchlist: DataFrame) ->
 
 def ingest_all_sources(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Run the four landing jobs side by side and count, per source and
-    date, the keys landed in bronze and those dead-lettered.  A failing
-    source is logged and reported with no rows instead of stopping the
-    others."""
+    date, the keys landed in bronze and those dead-lettered.  A restart lands
+    only dates that are not stored completely.  A failing source is logged and
+    reported with no rows instead of stopping the others."""
     jobs = {TICKER_SOURCE: lambda: ingest_ticker_directory(spark, tables_dir, root)}
     for source in PAYLOAD_SOURCES:
-        jobs[source] = (lambda s=source: ingest_source(spark, tables_dir, s, root))
+        jobs[source] = (lambda s=source: ingest_source(spark, tables_dir, s, root, resume=True))
     outcomes = run_side_by_side(jobs)
     parts = []
     for source, outcome in outcomes.items():

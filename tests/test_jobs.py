@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.plans import dimensions, ingest, prices, reports, silver
 from ledgerline.sources.storage import Warehouse
+from ledgerline.sources.tables import SourceTables
 from ledgerline.streaming import jobs as streams
 
 decimal.getcontext().prec = 80
@@ -236,7 +237,6 @@ def test_streams_resume_from_checkpoint_with_new_files(spark, tiny, tmp_path):
 
 
 def test_backfill_redoes_a_day_written_without_its_marker(spark, tiny, root):
-    from ledgerline.sources.tables import SourceTables
     tables = SourceTables(spark, tiny)
     dates = silver.payload_dates(tables)
     wh = Warehouse.of(spark, root)
@@ -316,3 +316,25 @@ def test_silver_run_keeps_good_rows_and_renews_dead_letters(spark, root):
     assert [stored(t) for t in tables] == [[(1, 1), (2, 6)], [(1, 5)]]
     assert run(rows(), keep_last_good=False) == {first: (0, 0), second: (0, 0)}
     assert [stored(t) for t in tables] == [[], []]
+
+
+def test_a_restarted_ingest_lands_only_incomplete_dates(spark, tiny, root, monkeypatch):
+    want = sorted(map(tuple, ingest.ingest_all_sources(spark, tiny, root).collect()))
+    land, landed = ingest.land_payloads, []
+    payloads = SourceTables(spark, tiny).payloads("company_forms")
+    day, key = payloads.agg(F.max(F.struct("processing_date", "request_key"))).collect()[0][0]
+    # The newest date loses a key, as if its write had stopped.
+    land(Warehouse.of(spark, root), payloads.where((F.col("processing_date") == day) & (F.col("request_key") != key)), "company_forms")
+
+    def noted(wh, fetches, source, covered=()):
+        landed.append((source, covered))
+        return land(wh, fetches, source, covered)
+
+    monkeypatch.setattr(ingest, "land_payloads", noted)
+    for again in ([("company_forms", (day,))], []):
+        landed.clear()
+        assert sorted(map(tuple, ingest.ingest_all_sources(spark, tiny, root).collect())) == want
+        assert landed == again
+    monkeypatch.setattr(ingest, "DATES_PER_WRITE", 2)
+    assert sorted(map(tuple, ingest.ingest_all_sources(spark, tiny, root + "-small").collect())) == want
+    assert len(landed) > 3 and max(len(dates) for _, dates in landed) == 2
