@@ -1,7 +1,8 @@
 """Web archives compressed with Zstandard (.warc.zst).
 
-An archive begins with a skippable frame that holds the dictionary, followed by
-one frame for each WARC record, so that a reader can start at any record.
+An archive begins with a skippable frame that holds the dictionary, which may
+itself be compressed, followed by one frame for each WARC record, so that a reader
+can start at any record.
 Archives are files of bounded size in shared storage; Spark reads them as
 binary files, and each is decoded record by record.
 """
@@ -117,12 +118,19 @@ def decode_archive(archive: bytes | memoryview) -> Iterator[dict]:
     last row says so."""
     data = memoryview(archive)
     at, options = 0, {}
+    empty = dict.fromkeys(RECORDS.names)
     if len(data) >= 8 and struct.unpack("<I", data[:4])[0] == DICTIONARY_FRAME:
         at = 8 + struct.unpack("<I", data[4:8])[0]
         if at > 8:
-            options["dict_data"] = zstandard.ZstdCompressionDict(bytes(data[8:at]))
+            dictionary = bytes(data[8:at])
+            if dictionary.startswith(zstandard.FRAME_HEADER):
+                try:
+                    dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
+                except zstandard.ZstdError as fault:
+                    yield empty | {"error": f"dictionary: {fault}"}
+                    return
+            options["dict_data"] = zstandard.ZstdCompressionDict(dictionary)
     decoder = zstandard.ZstdDecompressor(**options)
-    empty = dict.fromkeys(RECORDS.names)
     while at < len(data):
         frame, parts, step = decoder.decompressobj(), [], 4096
         try:

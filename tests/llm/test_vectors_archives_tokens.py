@@ -94,6 +94,18 @@ def test_faulty_records_are_reported():
     assert [r["payload"] for r in warc.decode_archive(zstandard.compress(good))] == [b"payload"]
 
 
+def test_the_dictionary_may_be_compressed():
+    records = [warc.write_record(str(i), f"u{i}", b"<p>made up for the test</p> %d" % (i * i), None, "2020-01-01T00:00:00Z") for i in range(300)]
+    archive = warc.archive_frames(records)
+    end = 8 + int.from_bytes(archive[4:8], "little")
+    for size in (True, False):
+        packed = zstandard.ZstdCompressor(write_content_size=size).compress(archive[8:end])
+        head = archive[:4] + len(packed).to_bytes(4, "little")
+        found = list(warc.decode_archive(head + packed + archive[end:]))
+        assert found == list(warc.decode_archive(archive)) and [r["record_id"] for r in found] == [str(i) for i in range(300)]
+    assert [r["error"][:10] for r in warc.decode_archive(head + packed[:4] + b"\xff" * (len(packed) - 4) + archive[end:])] == ["dictionary"]
+
+
 def test_ids_are_those_of_the_tokenizers_library(spark, tiny):
     library = Tokenizer.from_file(tokenizer_file())
     odd = [None, "", " ", "a" * 3000, " " * 500 + "b", "it's  we'll\n\n x<|endoftext|> y", "١٢ ½ 한국어 🎉́\x1c \x85z", "naïve Ünïcode, sí."]
