@@ -338,3 +338,16 @@ def test_a_restarted_ingest_lands_only_incomplete_dates(spark, tiny, root, monke
     monkeypatch.setattr(ingest, "DATES_PER_WRITE", 2)
     assert sorted(map(tuple, ingest.ingest_all_sources(spark, tiny, root + "-small").collect())) == want
     assert len(landed) > 3 and max(len(dates) for _, dates in landed) == 2
+
+
+def test_compaction_and_snapshot_view_hold_the_valid_silver_rows(spark, tiny, root):
+    valid = {(silver.SILVER[r.source].table, r.processing_date): r.valid_rows
+             for r in silver.silver_all_sources(spark, tiny, root + "-plain").collect() if r.valid_rows}
+    assert {(r.table_name, r.processing_date): r.rows
+            for r in silver.compact_silver_tables(spark, tiny, root).collect()} == valid
+    facts = silver.silver_facts(spark, tiny, root + "-facts").where("error_reason is null").drop("error_reason")
+    latest = facts.agg(F.max("processing_date")).collect()[0][0]
+    view = silver.silver_snapshot_view(spark, tiny, root)
+    assert view.columns == facts.columns
+    assert Counter(map(tuple, view.collect())) == Counter(map(tuple, facts.where(F.col("processing_date") == latest).collect()))
+    assert spark.table(silver.SNAPSHOT_VIEW).count() == view.count() > 0
