@@ -132,6 +132,9 @@ def dense_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     symbols = series.select("processing_date", "symbol").distinct()
     keys = present.select("processing_date", "date_key").distinct()
     grid = symbols.join(keys, "processing_date")
+    # Spark can't estimate how many keys come out of a payload, and would take
+    # those of every symbol for few enough to copy to each executor.
+    present = present.hint("merge")
     missing = grid.join(present, [grid.processing_date == present.processing_date,
                                   grid.symbol.eqNullSafe(present.symbol),
                                   grid.date_key == present.date_key], "left_anti")

@@ -85,6 +85,16 @@ def test_plan_stays_distributed_and_in_the_jvm(spark, tiny, name):
     assert _single_partition_misuse(plan) == []
 
 
+# Joins whose both sides grow with the payloads: the query and a key of the join.
+LARGE_JOINS = {"date_key": prices.dense_price_bars}
+
+
+@pytest.mark.parametrize("key", sorted(LARGE_JOINS))
+def test_large_sides_are_not_broadcast(spark, tiny, key):
+    joins = [line for line in _plan(LARGE_JOINS[key](spark, tiny)).splitlines() if "Join [" in line and f"{key}#" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line], joins
+
+
 def test_directory_scan_reads_only_needed_columns(spark, tiny):
     plan = _plan(reports.non_null_counts(spark, tiny))
     assert "ReadSchema: struct<snapshot_date:date,fields:array<string>,data:array<string>>" in plan
