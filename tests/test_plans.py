@@ -86,7 +86,7 @@ def test_plan_stays_distributed_and_in_the_jvm(spark, tiny, name):
 
 
 # Joins whose both sides grow with the payloads: the query and a key of the join.
-LARGE_JOINS = {"date_key": prices.dense_price_bars}
+LARGE_JOINS = {"date_key": prices.dense_price_bars, "accn": facts.facts_with_filing}
 
 
 @pytest.mark.parametrize("key", sorted(LARGE_JOINS))
