@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerline.plans import dimensions, facts, market, prices, reports, silver
+from ledgerline.plans import dimensions, facts, market, models, prices, reports, silver
 
 PURE = {
     "stage_company_snapshot": dimensions.stage_company_snapshot,
@@ -86,7 +86,7 @@ def test_plan_stays_distributed_and_in_the_jvm(spark, tiny, name):
 
 
 # Joins whose both sides grow with the payloads: the query and a key of the join.
-LARGE_JOINS = {"date_key": prices.dense_price_bars, "accn": facts.facts_with_filing}
+LARGE_JOINS = {"date_key": prices.dense_price_bars, "accn": facts.facts_with_filing, "cik": models.fact_anomaly_detection}
 
 
 @pytest.mark.parametrize("key", sorted(LARGE_JOINS))
