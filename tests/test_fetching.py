@@ -130,3 +130,24 @@ def test_a_date_can_lose_its_last_valid_payload(spark, root):
     kept = stored(wh, "alpha_vantage")
     assert [r[1] for r in kept["landed"]] == [D1, D2, D1]
     assert [r[-1] for r in kept[silver_parts("alpha_vantage")]] == [D2]
+
+
+def test_late_fetches_leave_other_keys_as_they_lie(spark, root, monkeypatch):
+    """Made-up answers: one request failed, and only another key gets a late fetch."""
+    wh, source = Warehouse.of(spark, root), "company_facts"
+    at = lambda hour: dt.datetime(D1.year, D1.month, D1.day, hour, tzinfo=dt.timezone.utc)
+    answers = spark.createDataFrame(
+        [("1", D1, at(1), '{"facts": {}}', None), ("2", D1, at(1), None, "timeout"), ("3", D1, at(1), "[]", None)],
+        "request_key string, processing_date date, fetched_at timestamp, payload string, fetch_error string")
+    ingest.land_fetched(wh, answers, source)
+    check, checked = ingest.tagged_fetches, []
+
+    def noted(payloads, name):
+        checked.extend(sorted(r.request_key for r in payloads.collect()))
+        return check(payloads, name)
+
+    monkeypatch.setattr(ingest, "tagged_fetches", noted)
+    late_fetches.apply_fetches(wh, payload_frame(spark, [("3", D1, at(2), '{"facts": {}}')]), source)
+    assert checked == ["3", "3"]
+    assert sorted((r.request_key, r.destination, r.reason_error) for r in ingest.landed_fetches(wh, source, [D1]).collect()) == [
+        ("1", "bronze", None), ("2", "dlq", "FETCH_FAILED"), ("3", "bronze", None)]
