@@ -130,7 +130,7 @@ def shape_check_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored response of the three payload sources, structurally
     valid or not, with the reason."""
     tables = SourceTables(spark, tables_dir)
-    parts = [shape_checked(tables.payloads(s), s).select(
+    parts = [shape_checked(tables.payloads(s), s, bodies=False).select(
         "source", "request_key", "processing_date", "fetched_at", "is_valid", "reason_error")
         for s in PAYLOAD_SOURCES]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

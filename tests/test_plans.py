@@ -2,11 +2,15 @@
 exchange, no Cartesian or nested-loop join, and scans that read only the
 columns a report needs."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from ledgerline.plans import dimensions, facts, market, models, prices, reports, silver
+from ledgerline.plans.ingest import land_payloads
+from ledgerline.sources.payloads import tagged_fetches
+from ledgerline.sources.storage import Warehouse
 
 PURE = {
     "stage_company_snapshot": dimensions.stage_company_snapshot,
@@ -124,3 +128,14 @@ def test_payload_is_parsed_once(spark, tiny):
     assert plan.count("from_json(") == 3, plan
     guard, _ = again.split("from_json(")
     assert "CASE WHEN" in guard and "isnotnull(v" in guard and "_corrupt_record" in guard, plan
+
+
+def test_bodies_are_read_once_between_landing_and_silver(spark, tiny, root):
+    """Landing checks the syntax of a body, and silver made from bronze reads its members."""
+    payloads = silver.SourceTables(spark, tiny).price_payloads
+    landed = tagged_fetches(payloads, "alpha_vantage")
+    assert _plan(landed).count("from_json(") == 1
+    wh = Warehouse.of(spark, root)
+    land_payloads(wh, payloads, "alpha_vantage")
+    plan = _plan(silver.silver_rows(silver.bronze_bodies(wh, "alpha_vantage", [dt.date(2026, 10, 8)]), "alpha_vantage"))
+    assert plan.count("from_json(") == 1 and "Exchange" not in plan, plan
