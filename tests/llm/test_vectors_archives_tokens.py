@@ -3,6 +3,7 @@ or an exact round trip, over small rows made up for the tests."""
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -116,6 +117,33 @@ def test_ids_are_those_of_the_tokenizers_library(spark, tiny):
         assert r.decoded == (r.text or "")
 
 
+def test_words_that_keep_occurring_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_PHRASES", 50)
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        encoder = bpe.BytePairEncoder(file.read())
+    library, encode, encoded = Tokenizer.from_file(tokenizer_file()), encoder._encode_pieces, []
+    monkeypatch.setattr(encoder, "_encode_pieces", lambda pieces: encoded.extend(pieces) or encode(pieces))
+    for i in range(40):
+        texts = ["so often " + " ".join(f"w{chr(97 + i % 26)}{chr(97 + k)}é" for k in range(20)), "", "=" * i]
+        assert encoder.encode_all(texts).to_pylist() == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoded.count(" often") == 1
+
+
+def test_answers_are_remembered_until_the_table_is_half_full():
+    asked = []
+    memo = bpe.Memo(lambda n: asked.append(n) or n % 1000, 4)
+    for numbers in ([5, 5, 21], [21, 5], range(7), range(100), range(100)):
+        assert memo(np.array(numbers, np.int64)).tolist() == [n % 1000 for n in numbers]
+    assert asked[:7] == [5, 21, 0, 1, 2, 3, 4] and len(asked) == 8 + 100
+
+
+def test_ids_that_are_no_text_decode_with_marks(spark):
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        of = bpe.token_bytes(json.loads(file.read()))
+    rows = spark.createDataFrame([(0, [of.index(b"\xc3"), of.index(b"a")]), (1, []), (2, None)], "i int, ids array<int>")
+    assert [r.decoded for r in bpe.decode_texts(rows, tokenizer_file()).orderBy("i").collect()] == ["\ufffda", "", ""]
+
+
 def test_vectors_with_non_finite_components_are_not_rounded_into_the_search(spark):
     nan, inf = float("nan"), float("inf")
     rows = spark.createDataFrame([(0, [1.0, 1.0]), (1, [nan, 5.0]), (2, [inf, 5.0]), (3, [None, 5.0]), (4, None), (5, [0.5, 0.0004])],
