@@ -11,17 +11,18 @@ score compares with that of any other document.
 
 The model grows with the corpus and no task holds all of it.  Chunks of texts
 send the hashes of their distinct n-grams to the buckets that hold the model's
-values for them, and get the values back in the same order.  Texts travel
-compressed, many together.
+values for them, and get the values back in the same order.  A chunk holds texts
+of one language, or of few, as these share most n-grams.  Texts travel compressed,
+many together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.rows import bound_batches, broadcast_if_small, table_of, utf8
@@ -34,6 +35,8 @@ PRIOR_CHARS = 100
 CHUNK_BYTES = 16 << 20
 BUCKET_BYTES = 32 << 20
 SLICE_BYTES = 1 << 20
+MERGE_GRAMS = 1 << 21
+LANGUAGE_SLOTS = 64
 LEAD = "\n" * (ORDER - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _TURN = np.uint64(29)
@@ -52,7 +55,7 @@ def gram_columns(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
     plain = [text.decode("utf-8", "replace") for text in texts]
     sizes = np.array([len(text) for text in plain], np.int64)
     points = np.frombuffer((LEAD + LEAD.join(plain)).encode("utf-32-le"), np.uint32)
-    points = np.maximum(points, 1).astype(np.uint64)  # zero stands for no character
+    points = np.maximum(points, 1)  # zero stands for no character
     own = np.arange(sizes.sum()) + np.repeat(len(LEAD) * np.arange(len(sizes)), sizes)
     return [points[own + i] for i in range(ORDER)], sizes
 
@@ -79,17 +82,58 @@ def _slices(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield held
 
 
+def _finder(ordered: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function that tells where keys stand in ``ordered``, and whether they do.
+
+    Keys are hashes, so few share the leading bits at whose first key the search
+    begins, and nearly all are found at once.
+    """
+    shift = np.uint64(63 - len(ordered).bit_length())
+    starts = np.searchsorted(ordered, np.arange(1 << (64 - int(shift)), dtype=np.uint64) << shift)
+    ended = np.append(ordered, ~np.uint64(0))
+
+    def find(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = starts[keys >> shift]
+        behind = np.flatnonzero(ended[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[ended[at[behind]] < keys[behind]]
+        return at, (ended[at] == keys) & (at < len(ordered))
+
+    return find
+
+
+def _sorted_set(keys: np.ndarray) -> np.ndarray:
+    """What ``np.unique`` returns, by sorting, which is faster for hashes."""
+    keys = np.sort(keys)
+    return keys[np.append(True, keys[1:] != keys[:-1])[:len(keys)]]
+
+
+def _united(keys: np.ndarray, columns: list[np.ndarray], counts: np.ndarray | None = None
+            ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The distinct n-grams among rows of them, sorted by hash, with their sums
+    of ``counts`` or their numbers of rows."""
+    distinct = _sorted_set(keys)
+    at, _ = _finder(distinct)(keys)
+    row = np.empty(len(distinct), np.int64)
+    row[at] = np.arange(len(keys))
+    return distinct, [c[row] for c in columns], np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
 def _distinct(texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
     """The distinct n-grams of texts: sorted hashes, columns and counts."""
-    keys, columns, counts = np.empty(0, np.uint64), [np.empty(0, np.uint64)] * ORDER, np.empty(0, np.int64)
+    held = [(np.empty(0, np.uint64), [np.empty(0, np.uint32)] * ORDER, np.empty(0, np.int64))]
+
+    def merged() -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        keys, columns, counts = zip(*held, strict=True)
+        return _united(np.concatenate(keys), [np.concatenate(c) for c in zip(*columns, strict=True)], np.concatenate(counts))
+
     for part in _slices(texts):
         found, _ = gram_columns(part)
-        new, first, n = np.unique(hashed(found), return_index=True, return_counts=True)
-        both = np.concatenate([keys, new])
-        keys, at, inverse = np.unique(both, return_index=True, return_inverse=True)
-        columns = [np.concatenate([a, b[first]])[at] for a, b in zip(columns, found, strict=True)]
-        counts = np.bincount(inverse, np.concatenate([counts, n]), len(keys)).astype(np.int64)
-    return keys, columns, counts
+        held.append(_united(hashed(found), found))
+        if sum(len(keys) for keys, _, _ in held) > MERGE_GRAMS:
+            held = [merged()]
+    return merged()
 
 
 def _lookups(columns: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -203,7 +247,7 @@ def _unpacked(rows: pa.Table) -> list[bytes]:
 
 def _keys_of(columns: list[np.ndarray]) -> np.ndarray:
     """The sorted keys of all n-grams and contexts that scoring looks up."""
-    return np.unique(np.concatenate([np.unique(k) for pair in _lookups(columns) for k in pair]))
+    return _sorted_set(np.concatenate([_sorted_set(k) for pair in _lookups(columns) for k in pair]))
 
 
 def _wanted(bits: int):
@@ -223,7 +267,7 @@ def _wanted(bits: int):
 
 
 def _found(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in ``ordered``, and whether it does."""
+    """Where each of the sorted keys stands in ``ordered``, and whether it does."""
     at = np.minimum(np.searchsorted(ordered, keys), max(len(ordered) - 1, 0))
     return at, ordered[at] == keys if len(ordered) else np.zeros(len(keys), bool)
 
@@ -251,10 +295,11 @@ def surprises(columns: list[np.ndarray], keys: np.ndarray, values: np.ndarray) -
     chance = np.full(len(columns[0]), 1 / CODE_POINTS)
     if not len(keys):
         return -np.log(chance)
+    find, values = _finder(keys), np.append(values, values[:1])
     for grams, contexts in _lookups(columns):
-        at, known = _found(contexts, keys)
+        at, known = find(contexts)
         chance *= np.where(known, values[at], 1)
-        at, known = _found(grams, keys)
+        at, known = find(grams)
         chance += np.where(known, values[at], 0)
     return -np.log(chance)
 
@@ -267,10 +312,10 @@ def _scored(rows: pa.Table, known: pa.Table) -> pa.Table:
     values = np.frombuffer(b"".join(known.sort_by("part").column("values").to_pylist()), np.float32)
     found = ~np.isnan(values)
     each = surprises(columns, _keys_of(columns)[found], values[found])
-    surprise, chars = [], []
+    surprise, chars, find = [], [], _finder(grams)
     for part in _slices(texts):
         found, sizes = gram_columns(part)
-        sums = np.concatenate([[0.0], np.cumsum(each[np.searchsorted(grams, hashed(found))])])
+        sums = np.concatenate([[0.0], np.cumsum(each[find(hashed(found))[0]])])
         ends = np.cumsum(sizes)
         surprise.append(sums[ends] - sums[ends - sizes])
         chars.append(sizes)
@@ -279,15 +324,27 @@ def _scored(rows: pa.Table, known: pa.Table) -> pa.Table:
                      pa.array(np.concatenate(chars)) if chars else pa.array([], pa.int64())], schema=SCORES)
 
 
+def _line_of_languages(docs: DataFrame) -> tuple[int, Column]:
+    """The size of all texts, and a place from 0 to 1 for each: a language's
+    texts lie together, evenly spread over its share of the whole size."""
+    slot = F.pmod(F.hash("lang"), F.lit(LANGUAGE_SLOTS))
+    sizes = {r["slot"]: r["bytes"] or 0 for r in docs.groupBy(slot.alias("slot")).agg(F.sum(F.octet_length("text")).alias("bytes")).collect()}
+    size = sum(sizes.values())
+    shares = np.array([sizes.get(i, 0) for i in range(LANGUAGE_SLOTS)]) / max(size, 1)
+    of_slot = lambda values: F.get(F.array(*[F.lit(float(v)) for v in values]), slot)
+    within = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return size, of_slot(np.cumsum(shares) - shares) + of_slot(shares) * within
+
+
 def text_surprise(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """(h, g, surprise, chars) of every distinct text of ``docs`` (doc_id,
+    """(h, g, surprise, chars) of every distinct text of ``docs`` (doc_id, lang,
     text), named by its two hashes; surprise is the sum over the text."""
-    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
+    size, place = _line_of_languages(docs)
     chunks = -(-size // (CHUNK_BYTES * FOLDS)) or 1
     bits = max(int(size) // BUCKET_BYTES, 1).bit_length()
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
     model = model_values(count_grams(trusted.select(fold.alias("fold"), "text"))).mapInArrow(_keyed(bits), "part int, key long, value float")
-    texts = docs.select((F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)) * FOLDS + fold).cast("int").alias("chunk"),
+    texts = docs.select((F.least(F.floor(place * chunks), F.lit(chunks - 1)) * FOLDS + fold).cast("int").alias("chunk"),
                         *_names(), utf8("text").alias("text")).mapInArrow(_pack, "chunk int, h binary, g binary, sizes binary, texts binary")
     known = (texts.groupBy("chunk").applyInArrow(_wanted(bits), "part int, chunk int, keys binary")
              .groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answered, "chunk int, part int, values binary"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 import xxhash
@@ -186,6 +187,29 @@ def test_each_context_sums_to_one(spark):
         assert np.isclose((chances * times).sum(), 1, atol=1e-3)
 
 
+def test_distinct_grams_are_those_of_a_plain_count(monkeypatch):
+    monkeypatch.setattr(quality, "SLICE_BYTES", 500)
+    monkeypatch.setattr(quality, "MERGE_GRAMS", 300)
+    texts = [*[prose(i, 30) for i in range(20)], "", "é", "漢字" * 9]
+    keys, columns, counts = quality._distinct([t.encode() for t in texts])
+    found = {"".join(map(chr, gram)): n for *gram, n in zip(*columns, counts.tolist(), strict=True)}
+    assert found == Counter((quality.LEAD + t)[i:i + quality.ORDER] for t in texts for i in range(len(t)))
+    assert keys.tolist() == sorted(quality.hashed(columns).tolist())
+    at, known = quality._finder(keys[::2])(keys)
+    assert known.tolist() == [i % 2 == 0 for i in range(len(keys))] and at[::2].tolist() == list(range(len(keys[::2])))
+    assert not quality._finder(keys[:0])(keys)[1].any()
+
+
+def test_chunks_hold_texts_of_one_language(spark):
+    """Texts of a language share n-grams, so that fewer have to be looked up."""
+    docs = spark.createDataFrame([(i, ["en", "de", "fr", None][i % 4], prose(i, 40)) for i in range(400)], "doc_id long, lang string, text string")
+    size, place = quality._line_of_languages(docs)
+    assert size == docs.agg(F.sum(F.octet_length("text"))).first()[0]
+    order = [r.lang for r in docs.withColumn("place", place).where("place between 0 and 1").orderBy("place").collect()]
+    assert len(order) == 400 and sum(a != b for a, b in zip(order, order[1:])) == 3
+    assert quality._line_of_languages(docs.limit(0))[0] == 0
+
+
 def test_letters_of_a_large_script_are_told_apart(spark):
     """The texts are made up for the test."""
     rng = random.Random(5)
