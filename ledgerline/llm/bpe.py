@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.rows import bound_batches, utf8
+from ledgerline.llm.rows import bound_batches, return_memory, utf8
 
 #: The split of byte-level vocabularies: contractions, letters, numbers, other
 #: signs, each with a space before it, and white space.
@@ -308,7 +308,9 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         for texts in batches:
             encoder = encoder or BytePairEncoder(definition.value)
             yield pa.concat_arrays(list(map(encoder.encode_all, _slices(texts))))
-            pa.default_memory_pool().release_unused()
+            return_memory()
+        del encoder
+        return_memory()
 
     return docs.select(*[c for c in docs.columns if c != "ids"], ids(utf8("text")).alias("ids"))
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.rows import bound_batches, broadcast_if_small, table_of, utf8
+from ledgerline.llm.rows import bound_batches, broadcast_if_small, lean, return_memory, table_of, utf8
 from ledgerline.session import materialize
 
 ORDER = 5
@@ -157,6 +157,8 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 text = np.stack(columns, axis=1).astype("<u4").tobytes().decode("utf-32-le")
                 grams = [text[i:i + ORDER] for i in range(0, len(text), ORDER)]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), fold, np.int32)), pa.array(grams, pa.string()), pa.array(n)], schema=COUNTS)
+                del columns, n, text, grams
+            return_memory()
 
     sums = [F.sum(F.when(F.col("fold") == fold, F.col("n")).otherwise(0)) for fold in range(FOLDS)]
     return (texts.select("fold", utf8("text")).mapInArrow(run, "fold int, gram string, n long")
@@ -346,9 +348,9 @@ def text_surprise(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     model = model_values(count_grams(trusted.select(fold.alias("fold"), "text"))).mapInArrow(_keyed(bits), "part int, key long, value float")
     texts = docs.select((F.least(F.floor(place * chunks), F.lit(chunks - 1)) * FOLDS + fold).cast("int").alias("chunk"),
                         *_names(), utf8("text").alias("text")).mapInArrow(_pack, "chunk int, h binary, g binary, sizes binary, texts binary")
-    known = (texts.groupBy("chunk").applyInArrow(_wanted(bits), "part int, chunk int, keys binary")
-             .groupBy("part").cogroup(model.groupBy("part")).applyInArrow(_answered, "chunk int, part int, values binary"))
-    scores = texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(_scored, "h long, g int, surprise double, chars long")
+    known = (texts.groupBy("chunk").applyInArrow(lambda rows: lean(_wanted(bits), rows), "part int, chunk int, keys binary")
+             .groupBy("part").cogroup(model.groupBy("part")).applyInArrow(lambda wanted, values: lean(_answered, wanted, values), "chunk int, part int, values binary"))
+    scores = texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(lambda rows, known: lean(_scored, rows, known), "h long, g int, surprise double, chars long")
     return scores.groupBy("h", "g").agg(F.first("surprise").alias("surprise"), F.first("chars").alias("chars"))
 
 
