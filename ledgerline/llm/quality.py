@@ -33,7 +33,7 @@ FOLDS = 4
 CODE_POINTS = 0x110000
 PRIOR_CHARS = 100
 CHUNK_BYTES = 16 << 20
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 16 << 20
 SLICE_BYTES = 1 << 20
 MERGE_GRAMS = 1 << 21
 LANGUAGE_SLOTS = 64
@@ -42,7 +42,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _TURN = np.uint64(29)
 
 COUNTS = pa.schema([("fold", pa.int32()), ("gram", pa.string()), ("n", pa.int64())])
-VALUES = pa.schema([("part", pa.int32()), ("key", pa.int64()), ("value", pa.float32())])
+VALUES = pa.schema([("part", pa.int32()), ("key", pa.int64()), *[(f"value{fold}", pa.float32()) for fold in range(FOLDS)]])
+VALUES_SQL = "part int, key long, " + ", ".join(f"value{fold} float" for fold in range(FOLDS))
 WANTED = pa.schema([("part", pa.int32()), ("chunk", pa.int32()), ("keys", pa.binary())])
 KNOWN = pa.schema([("chunk", pa.int32()), ("part", pa.int32()), ("values", pa.binary())])
 PACKED = pa.schema([("chunk", pa.int32()), ("h", pa.binary()), ("g", pa.binary()), ("sizes", pa.binary()), ("texts", pa.binary())])
@@ -165,34 +166,44 @@ def count_grams(texts: DataFrame) -> DataFrame:
             .groupBy("gram").agg(F.array(*sums).alias("n")))
 
 
-def model_values(counts: DataFrame) -> DataFrame:
-    """(fold, gram, value) of the model that scores each fold, from the counts
-    (gram, n) of ``count_grams``.
+def model_shares(counts: DataFrame) -> DataFrame:
+    """(gram, shares) from the counts (gram, n) of ``count_grams``; shares holds
+    the n-gram's value in the model that scores each fold, null if it is unknown
+    there.
 
     An n-gram's value is its discounted share of its context.  A context, with
     a zero character in place of the next, has the share that is left to the
     shorter context.  Lower orders count the distinct characters that precede,
     not occurrences.
     """
-    in_fold = [F.col("n")[fold] for fold in range(FOLDS)]
-    others = [F.struct(F.lit(f).alias("fold"), (sum(in_fold, F.lit(0)) - n).alias("n")) for f, n in enumerate(in_fold)]
-    level = counts.select("gram", F.inline(F.array(*others))).where("n > 0").select("fold", "gram", "n")
+    folds = range(FOLDS)
+    n = [F.col("n")[fold] for fold in folds]
+    level = counts.select("gram", F.array(*[sum(n, F.lit(0)) - own for own in n]).alias("n"))
     levels = level
     for _ in range(ORDER - 1):
-        level = level.groupBy("fold", F.expr("substring(gram, 2)").alias("gram")).agg(F.count("*").alias("n"))
+        level = level.groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.array(*[F.count_if(own > 0) for own in n]).alias("n"))
         levels = levels.union(level)
     levels = materialize(levels.withColumn("size", F.char_length("gram")))
-    seen = {(r["fold"], r["size"]): r["of"] for r in levels.groupBy("fold", "size").agg(
-        F.array(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).alias("of")).collect()}
-    cuts = [cut for fold in range(FOLDS) for size in range(1, ORDER + 1) for cut in _discounts(seen.get((fold, size), [0] * 4))]
-    place = (F.col("fold") * ORDER + F.col("size") - 1) * 3 + F.least("n", F.lit(3))
+    seen = {r["size"]: r["of"] for r in levels.groupBy("size").agg(
+        F.array(*[F.array(*[F.count_if(own == k) for k in range(1, 5)]) for own in n]).alias("of")).collect()}
+    cuts = [F.array(*[F.lit(cut) for size in range(1, ORDER + 1) for cut in _discounts(seen[size][fold] if size in seen else [0] * 4)])
+            for fold in folds]
+    place = [((F.col("size") - 1) * 3 + F.least(own, F.lit(3))).cast("int") for own in n]
+    cut = [F.when(n[fold] > 0, F.element_at(cuts[fold], place[fold])) for fold in folds]
     context = F.concat(F.expr("substring(gram, 1, size - 1)"), F.lit("\0"))
-    return (levels.withColumn("cut", F.element_at(F.array(*[F.lit(c) for c in cuts]), place.cast("int")))
-            .groupBy("fold", context.alias("context"))
-            .agg(F.sum("n").alias("total"), F.sum("cut").alias("spare"),
-                 F.collect_list(F.struct("gram", (F.col("n") - F.col("cut")).alias("value"))).alias("next"))
-            .select("fold", "total", F.inline(F.concat(F.array(F.struct(F.col("context").alias("gram"), F.col("spare").alias("value"))), F.col("next"))))
-            .select("fold", "gram", (F.col("value") / F.col("total")).cast("float").alias("value")))
+    total = [F.col("total")[fold] for fold in folds]
+    shares = lambda values: F.array(*[(values[fold] / total[fold]).cast("float") for fold in folds])
+    return (levels.groupBy(context.alias("context"))
+            .agg(F.array(*[F.sum(F.when(own > 0, own)) for own in n]).alias("total"), F.array(*[F.sum(c) for c in cut]).alias("spare"),
+                 F.collect_list(F.struct("gram", F.array(*[own - c for own, c in zip(n, cut, strict=True)]).alias("value"))).alias("next"))
+            .select("total", F.inline(F.concat(F.array(F.struct(F.col("context").alias("gram"), F.col("spare").alias("value"))), F.col("next"))))
+            .select("gram", shares(F.col("value")).alias("shares")))
+
+
+def model_values(counts: DataFrame) -> DataFrame:
+    """(fold, gram, value) of all that each fold's model knows, one row each."""
+    return (model_shares(counts).select("gram", F.posexplode("shares").alias("fold", "value"))
+            .where("value is not null").select("fold", "gram", "value"))
 
 
 def _discounts(of: list[int]) -> list[float]:
@@ -202,8 +213,19 @@ def _discounts(of: list[int]) -> list[float]:
     return [float(min(max(k - (k + 1) * base * of[k] / of[k - 1], 0.1), k - 0.1)) if of[k - 1] else 0.5 * k for k in (1, 2, 3)]
 
 
-def _bucketed(keys: np.ndarray, fold, bits: int) -> np.ndarray:
-    return ((keys >> np.uint64(64 - bits)).astype(np.int32) * FOLDS + fold).astype(np.int32)
+def _bucketed(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the steps between them, all first bytes before all second
+    ones and so on: the leading bytes are mostly zero and compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T)
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def gram_keys(grams: list[str]) -> np.ndarray:
@@ -213,13 +235,14 @@ def gram_keys(grams: list[str]) -> np.ndarray:
 
 
 def _keyed(bits: int):
-    """A ``mapInArrow`` function from (fold, gram, value) to VALUES."""
+    """A ``mapInArrow`` function from (gram, shares) to VALUES."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = gram_keys(batch.column(1).to_pylist())
-            part = _bucketed(keys, batch.column(0).to_numpy(), bits)
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(keys.view(np.int64)), batch.column(2)], schema=VALUES)
+            keys = gram_keys(batch.column(0).to_pylist())
+            shares = batch.column(1).flatten()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(_bucketed(keys, bits)), pa.array(keys.view(np.int64)), *[shares[fold::FOLDS] for fold in range(FOLDS)]], schema=VALUES)
 
     return run
 
@@ -259,11 +282,11 @@ def _wanted(bits: int):
         chunk = rows.column("chunk")[0].as_py()
         _, columns, _ = _distinct(_unpacked(rows))
         keys = _keys_of(columns)
-        part = _bucketed(keys, chunk % FOLDS, bits)
+        part = _bucketed(keys, bits)
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         return pa.Table.from_batches([table_of(
             {"part": part[cuts].tolist(), "chunk": [chunk] * len(cuts),
-             "keys": [k.tobytes() for k in np.split(keys, cuts[1:])] if len(cuts) else []}, WANTED)])
+             "keys": [pack_keys(k) for k in np.split(keys, cuts[1:])] if len(cuts) else []}, WANTED)])
 
     return run
 
@@ -277,14 +300,14 @@ def _found(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _answered(wanted: pa.Table, values: pa.Table) -> pa.Table:
     """One bucket's value for each key that a chunk wants; what the model does not
     know is not a number."""
-    keys, value = values.column("key").to_numpy().view(np.uint64), values.column("value").to_numpy()
+    keys = values.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    keys, value = keys[order], value[order]
+    keys, of_fold = keys[order], [values.column(f"value{fold}").to_numpy()[order] for fold in range(FOLDS)]
     out: dict[str, list] = {name: [] for name in KNOWN.names}
     for part, chunk, asked in zip(*[wanted.column(c).to_pylist() for c in ("part", "chunk", "keys")], strict=True):
-        at, known = _found(np.frombuffer(asked, np.uint64), keys)
+        at, known = _found(unpack_keys(asked), keys)
         values = np.full(len(at), np.nan, np.float32)
-        values[known] = value[at[known]]
+        values[known] = of_fold[chunk % FOLDS][at[known]]
         out["chunk"].append(chunk)
         out["part"].append(part)
         out["values"].append(values.tobytes())
@@ -345,7 +368,7 @@ def text_surprise(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     chunks = -(-size // (CHUNK_BYTES * FOLDS)) or 1
     bits = max(int(size) // BUCKET_BYTES, 1).bit_length()
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
-    model = model_values(count_grams(trusted.select(fold.alias("fold"), "text"))).mapInArrow(_keyed(bits), "part int, key long, value float")
+    model = model_shares(count_grams(trusted.select(fold.alias("fold"), "text"))).mapInArrow(_keyed(bits), VALUES_SQL)
     texts = docs.select((F.least(F.floor(place * chunks), F.lit(chunks - 1)) * FOLDS + fold).cast("int").alias("chunk"),
                         *_names(), utf8("text").alias("text")).mapInArrow(_pack, "chunk int, h binary, g binary, sizes binary, texts binary")
     known = (texts.groupBy("chunk").applyInArrow(lambda rows: lean(_wanted(bits), rows), "part int, chunk int, keys binary")

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -187,6 +188,28 @@ def test_each_context_sums_to_one(spark):
         assert np.isclose((chances * times).sum(), 1, atol=1e-3)
 
 
+def test_model_travels_as_one_row_an_n_gram(spark):
+    texts = spark.createDataFrame([(i % 3, prose(i, 60)) for i in range(12)] + [(3, "only here")], "fold int, text string")
+    counts = quality.count_grams(texts)
+    shares = {r.gram: r.shares for r in quality.model_shares(counts).collect()}
+    assert len(shares) == quality.model_shares(counts).count()
+    assert shares["ly he"][3] is None and None not in shares["ly he"][:3]  # a fold doesn't know what only it holds
+    rows = quality.model_values(counts).collect()
+    assert {(r.fold, r.gram): r.value for r in rows} == {
+        (fold, gram): value for gram, values in shares.items() for fold, value in enumerate(values) if value is not None}
+
+
+def test_sorted_keys_travel_in_less_than_their_size():
+    import numpy as np
+
+    # as in a bucket, whose keys share their leading bits
+    keys = np.sort(np.random.default_rng(1).integers(1 << 63, (1 << 63) + (1 << 59), 10_000, np.uint64))
+    packed = quality.pack_keys(keys)
+    assert quality.unpack_keys(packed).tolist() == keys.tolist()
+    assert pa.Codec("lz4").compress(packed).size < 0.85 * pa.Codec("lz4").compress(keys.tobytes()).size
+    assert len(quality.unpack_keys(quality.pack_keys(keys[:0]))) == 0
+
+
 def test_distinct_grams_are_those_of_a_plain_count(monkeypatch):
     monkeypatch.setattr(quality, "SLICE_BYTES", 500)
     monkeypatch.setattr(quality, "MERGE_GRAMS", 300)
